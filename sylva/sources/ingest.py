@@ -8,13 +8,17 @@ A file that does not parse contributes no quads and one reject row.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.session import scratch_path
+from sylva.sources import turtle
+from sylva.sources.turtle import TurtleError, parse_turtle
 
 PARSED_SCHEMA = ("doc_id STRING, s STRING, p STRING, o STRING, o_kind STRING, o_datatype STRING, "
                  "o_lang STRING, status STRING, detail STRING")
@@ -23,8 +27,6 @@ _FLUSH_ROWS = 50_000
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from sylva.sources.turtle import TurtleError, parse_turtle
-
     names = QUAD_COLUMNS + ["status", "detail"]
     out: dict[str, list] = {n: [] for n in names}
 
@@ -108,3 +110,31 @@ def read_turtle_folder(spark: SparkSession, folder: str, manifest: DataFrame | N
     if manifest is not None:
         files = files.join(manifest.select("doc_id"), "doc_id", "left_semi")
     return files.select("doc_id", "path", "content")
+
+
+def _status_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, status, detail = [], [], []
+        for doc_id, content in zip(batch.column("doc_id").to_pylist(), batch.column("content").to_pylist()):
+            ids.append(doc_id)
+            try:
+                parse_turtle(content or "")
+                status.append("ok")
+                detail.append(None)
+            except (TurtleError, RecursionError) as exc:
+                status.append("parse_error")
+                detail.append(str(exc)[:200])
+        yield pa.RecordBatch.from_pydict({"doc_id": ids, "status": status, "detail": detail})
+
+
+def file_status(files: DataFrame) -> DataFrame:
+    """``(doc_id, status, detail)`` per file: ``ok`` or ``parse_error``, without
+    materialising the triples."""
+    return files.select("doc_id", "content").mapInArrow(
+        _status_batches, "doc_id STRING, status STRING, detail STRING")
+
+
+# The task-side functions travel with the job (pickled by value), so executors
+# need nothing installed beyond PySpark and PyArrow.
+cloudpickle.register_pickle_by_value(turtle)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
