@@ -174,19 +174,19 @@ def known_dois(known: DataFrame) -> DataFrame:
             .agg(lowest_qid("qid").alias("known_qid"), F.count(F.lit(1)).alias("n_cache_rows")))
 
 
-def resolve_publications(quads: DataFrame, records: DataFrame, known: DataFrame,
+def resolve_publications(pubs: DataFrame, records: DataFrame, known: DataFrame,
                          kb_statements: DataFrame, kb_entities: DataFrame, registry: DataFrame,
-                         vocab: Vocab = DEFAULT, use_known: bool = True,
-                         use_title: bool = True) -> DataFrame:
+                         use_known: bool = True, use_title: bool = True) -> DataFrame:
     """Each document's publication item and the route that found it.
 
-    Routes in order: ``known`` (cache), ``doi`` (KB DOI statement), ``registry``
-    (a registry record, minted as ``new:article:md5(doi_key)``), ``title`` (one KB
-    label match), ``ambiguous`` (several), ``created`` (minted from the title as
-    ``new:article:md5(title)``) or ``no_article`` (no title to create from).
+    ``pubs`` has ``doc_id, publication``. Routes in order: ``known`` (cache),
+    ``doi`` (KB DOI statement), ``registry`` (a registry record, minted as
+    ``new:article:md5(doi_key)``), ``title`` (one KB label match), ``ambiguous``
+    (several), ``created`` (minted from the title as ``new:article:md5(title)``)
+    or ``no_article`` (no title to create from). Without the title routes an
+    unmatched DOI is ``unresolved``.
     """
-    pubs = (document_publications(quads, vocab)
-            .withColumn("doi_key", F.upper(clean_doi("publication"))))
+    pubs = pubs.withColumn("doi_key", F.upper(clean_doi("publication")))
     by_doi = match_publications_by_doi(pubs, kb_statements, registry).select(
         "doi_key", F.col("qid").alias("doi_qid"), F.col("status").alias("doi_status"))
     out = pubs.join(by_doi, "doi_key", "left")

@@ -51,16 +51,16 @@ def match_journals(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) ->
 
 def resolve_publications(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> DataFrame:
     t = Tables(spark, folder)
-    return rc.resolve_publications(t.quads, art.article_records(t.quads, vocab), t.known_publications,
-                                   t.kb_statements, t.kb_entities, t.doi_registry, vocab) \
+    return rc.resolve_publications(g.document_publications(t.quads, vocab), art.article_records(t.quads, vocab),
+                                   t.known_publications, t.kb_statements, t.kb_entities, t.doi_registry) \
         .select("doc_id", "doi_key", "publication_qid", "route")
 
 
 def add_missing_names(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> DataFrame:
     t = Tables(spark, folder)
     taxa = rc.match_taxa(g.compose_taxon_names(t.quads, vocab), t.kb_statements)
-    pubs = rc.resolve_publications(t.quads, art.article_records(t.quads, vocab), t.known_publications,
-                                   t.kb_statements, t.kb_entities, t.doi_registry, vocab)
+    pubs = rc.resolve_publications(g.document_publications(t.quads, vocab), art.article_records(t.quads, vocab),
+                                   t.known_publications, t.kb_statements, t.kb_entities, t.doi_registry)
     return rc.add_missing_names(taxa, pubs, t.kb_statements)
 
 
