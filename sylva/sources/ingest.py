@@ -81,7 +81,7 @@ def store_corpus(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_corpus(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    parsed = spark.read.parquet(path).drop("shard")
+    parsed = spark.read.schema(PARSED_SCHEMA + ", shard STRING").parquet(path).drop("shard")
     return split_parsed(parsed)
 
 
