@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sylva.functions.text import col_
 
 # year-month-day with a four-digit year and one- or two-digit month and day
-_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_ymd(c: Column | str) -> Column:
@@ -30,7 +30,7 @@ def pub_time(c: Column | str) -> Column:
 def year_time(c: Column | str) -> Column:
     """Four ASCII digits to ``+YYYY-01-01T00:00:00Z``; anything else gives null."""
     s = col_(c)
-    return F.when(s.rlike(r"^[0-9]{4}$"), F.concat(F.lit("+"), s, F.lit("-01-01T00:00:00Z")))
+    return F.when(s.rlike(r"^[0-9]{4}\z"), F.concat(F.lit("+"), s, F.lit("-01-01T00:00:00Z")))
 
 
 def month_of(c: Column | str) -> Column:

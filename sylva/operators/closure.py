@@ -1,9 +1,9 @@
 """Fixed-point loops over pair tables, run as a sequence of Spark jobs.
 
 Each round joins the newest rows with an edge table, removes rows already
-known, and stops when a round adds nothing. The accumulated table is
-checkpointed every round, so the plan stays short and a lost executor only
-recomputes the current round.
+known, and stops when a round adds nothing. The accumulated table is written
+to the shared checkpoint folder every round, so the plan stays short and a
+lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sylva.session import cut_lineage
+from sylva.session import write_back
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -27,13 +27,13 @@ def fixed_point(seed: DataFrame, step: Callable[[DataFrame], DataFrame], keys: l
     same columns. The loop raises :class:`RoundLimitExceeded` rather than return
     an unfinished result.
     """
-    known = cut_lineage(seed.dropDuplicates(keys))
+    known = write_back(seed.dropDuplicates(keys), "fixpoint")
     frontier = known
     for _ in range(max_rounds):
         fresh = step(frontier).dropDuplicates(keys).join(known.select(*keys), keys, "left_anti")
-        fresh = cut_lineage(fresh)
+        fresh = write_back(fresh, "fixpoint")
         if fresh.isEmpty():
             return known
-        known = cut_lineage(known.unionByName(fresh))
+        known = write_back(known.unionByName(fresh), "fixpoint")
         frontier = fresh
     raise RoundLimitExceeded(f"no fixed point after {max_rounds} rounds")

@@ -37,7 +37,7 @@ from sylva.operators import merge as mg
 from sylva.operators import pages as pg
 from sylva.operators import reconcile as rc
 from sylva.operators import statements as stm
-from sylva.operators.idmap import build_id_map
+from sylva.operators import idmap as im
 from sylva.operators.validate import ShapeValidation
 from sylva.session import cut_lineage, scratch_path
 from sylva.sources.edits import edit_records, write_edits
@@ -71,12 +71,13 @@ class SyncRun:
     """One run over a set of documents; outputs are computed lazily and shared."""
 
     def __init__(self, tables: Tables, docs: DataFrame, options: SyncOptions = MONTHLY,
-                 vocab: Vocab = DEFAULT):
+                 vocab: Vocab = DEFAULT, parse_fetched: bool = True):
         self.t = tables
         self.spark = tables.spark
         self.docs = docs.select("doc_id").distinct()
         self.options = options
         self.vocab = vocab
+        self.parse_fetched = parse_fetched
 
     # -- loading -----------------------------------------------------------
     @cached_property
@@ -95,6 +96,8 @@ class SyncRun:
     @cached_property
     def quads(self) -> DataFrame:
         """Graphs of the run: stored quads plus newly parsed files."""
+        if not self.parse_fetched:
+            return self._loaded
         return self._loaded.unionByName(self._parsed[0])
 
     @cached_property
@@ -103,6 +106,8 @@ class SyncRun:
         missing = (self.docs.join(self.t.quads.select("doc_id"), "doc_id", "left_anti")
                    .join(files, "doc_id", "left_anti")
                    .select("doc_id", F.lit("missing_document").alias("reason"), F.lit(None).cast("string").alias("detail")))
+        if not self.parse_fetched:
+            return missing
         return missing.unionByName(self._parsed[1])
 
     # -- validation --------------------------------------------------------
@@ -231,7 +236,7 @@ class SyncRun:
     @cached_property
     def id_map(self) -> DataFrame:
         m = self.mapped
-        return build_id_map(m.select("doc_id", "treatment_uri", "treatment_qid"),
+        return im.build_id_map(m.select("doc_id", "treatment_uri", "treatment_qid"),
                             m.select("doc_id", "taxon_qid"), m.select("doc_id", "publication_qid"))
 
     def _with_qid(self, statements: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -363,6 +368,12 @@ def monthly_run(spark: SparkSession, folder: str, date_prefix: str | None = None
     return SyncRun(t, monthly_documents(t.treatment_catalog, date_prefix, year, status), MONTHLY, vocab)
 
 
+def corpus_run(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> SyncRun:
+    """The monthly job's stages over every document of the loaded quad store."""
+    t = Tables(spark, folder)
+    return SyncRun(t, t.quads.select("doc_id"), MONTHLY, vocab, parse_fetched=False)
+
+
 def backfill_run(spark: SparkSession, folder: str, manifest: DataFrame | None = None,
                  vocab: Vocab = DEFAULT) -> SyncRun:
     """Backfill of ``manifest`` (default: every fetched Turtle file)."""
@@ -393,13 +404,13 @@ def document_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curation_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """Curator reports for every listed document."""
-    return monthly_run(spark, folder).issues
+    """Curator reports for every loaded document."""
+    return corpus_run(spark, folder).issues
 
 
 def taxon_statements(spark: SparkSession, folder: str) -> DataFrame:
-    """Proposed taxon statements of every mapped listed document."""
-    run = monthly_run(spark, folder)
+    """Proposed taxon statements of every mapped loaded document."""
+    run = corpus_run(spark, folder)
     m = run.mapped
     taxa = m.select("taxon_qid", F.col("asserted_name").alias("name"), "year", "rank_qid", "parent_qid",
                     "treatment_qid", "publication_qid", "dashed_uuid")
@@ -408,18 +419,18 @@ def taxon_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 def main_subject_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Main-subject links from publication items to taxon items."""
-    m = monthly_run(spark, folder).mapped
+    m = corpus_run(spark, folder).mapped
     return stm.main_subject_statements(m.select("publication_qid", "taxon_qid", "dashed_uuid"))
 
 
 def merge_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Every KB and proposed statement with its merge action."""
-    return monthly_run(spark, folder).merged
+    return corpus_run(spark, folder).merged
 
 
 def kb_edit_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Edit records of every created or changed entity, written as JSON lines."""
-    edits = monthly_run(spark, folder).edits
+    edits = corpus_run(spark, folder).edits
     output = output or scratch_path(spark, "edits")
     write_edits(edits, output)
     return spark.read.schema(edits.schema).json(output)

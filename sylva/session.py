@@ -58,3 +58,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/sylva-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_back(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Like :func:`cut_lineage` this survives executor loss and shortens the plan,
+    and the result carries no derived constraints from earlier rounds, which
+    keeps unions of many rounds cheap to analyse.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
