@@ -53,6 +53,9 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     out[n].append(v)
                 out["status"].append("ok")
                 out["detail"].append(None)
+            # one marker per parsed file, so a file with an empty graph is still known as loaded
+            for n, v in zip(names, (doc_id, None, None, None, None, None, None, "parsed", None)):
+                out[n].append(v)
             if len(out["doc_id"]) >= _FLUSH_ROWS:
                 yield flush()
     if out["doc_id"]:
@@ -60,15 +63,16 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Parse ``(doc_id, content)`` rows; quads have status ``ok``, failed files one
-    ``parse_error`` row with a detail message."""
+    """Parse ``(doc_id, content)`` rows; quads have status ``ok``, each parsed file
+    one ``parsed`` marker row, and each failed file one ``parse_error`` row with a
+    detail message."""
     return files.select("doc_id", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(quads, rejects)`` of a parsed table."""
     quads = parsed.filter(F.col("status") == "ok").select(*QUAD_COLUMNS)
-    rejects = (parsed.filter(F.col("status") != "ok")
+    rejects = (parsed.filter(F.col("status") == "parse_error")
                .select("doc_id", F.col("status").alias("reason"), "detail"))
     return quads, rejects
 
