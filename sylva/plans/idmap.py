@@ -32,3 +32,51 @@ def export_sssom_mappings(spark: SparkSession, folder: str, author_id: str = "or
     output = output or scratch_path(spark, "sssom")
     write_sssom(rows, output, mapping_set_id, author_id)
     return rows
+
+
+# DuckDB statements of what the jobs above return with their default
+# parameters, over views named like the input tables. Tests compare each job
+# with its statement.
+
+_ITEM_ORDER = ("treatment_qid IS NULL, coalesce(treatment_qid, ''), taxon_qid IS NULL, coalesce(taxon_qid, ''), "
+               "publication_qid IS NULL, coalesce(publication_qid, '')")
+
+PERIOD_SNAPSHOT_SQL = f"""
+SELECT period, treatment_uri, written_at, treatment_qid, taxon_qid, publication_qid
+FROM (SELECT *, row_number() OVER (PARTITION BY period, treatment_uri
+                                   ORDER BY written_at DESC, {_ITEM_ORDER}) AS rn FROM idmap_log)
+WHERE rn = 1
+"""
+
+IDMAP_CHANGES_SQL = """
+SELECT treatment_uri, before_at, after_at,
+       list_filter([CASE WHEN publication_qid IS DISTINCT FROM p_pub THEN 'publication_qid' END,
+                    CASE WHEN taxon_qid IS DISTINCT FROM p_tax THEN 'taxon_qid' END,
+                    CASE WHEN treatment_qid IS DISTINCT FROM p_tr THEN 'treatment_qid' END],
+                   lambda x: x IS NOT NULL) AS changed
+FROM (SELECT treatment_uri, written_at AS after_at, treatment_qid, taxon_qid, publication_qid,
+             lag(written_at) OVER w AS before_at, lag(treatment_qid) OVER w AS p_tr,
+             lag(taxon_qid) OVER w AS p_tax, lag(publication_qid) OVER w AS p_pub,
+             row_number() OVER w AS rn
+      FROM idmap_log WINDOW w AS (PARTITION BY treatment_uri ORDER BY written_at, period))
+WHERE rn > 1 AND (treatment_qid IS DISTINCT FROM p_tr OR taxon_qid IS DISTINCT FROM p_tax
+                  OR publication_qid IS DISTINCT FROM p_pub)
+"""
+
+SSSOM_MAPPINGS_SQL = f"""
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY treatment_uri
+                                              ORDER BY written_at DESC, period DESC, {_ITEM_ORDER}) AS rn
+                 FROM idmap_log) WHERE rn = 1
+    AND treatment_qid IS NOT NULL AND taxon_qid IS NOT NULL AND publication_qid IS NOT NULL),
+rows AS (
+  SELECT treatment_uri AS subject_id, 'treatment' AS subject_label, 'skos:exactMatch' AS predicate_id,
+         'wd:' || treatment_qid AS object_id, 'treatment_qid' AS object_label FROM cur
+  UNION ALL
+  SELECT treatment_uri, 'treatment', 'cito:isEvidenceFor', 'wd:' || taxon_qid, 'taxon_qid' FROM cur
+  UNION ALL
+  SELECT 'wd:' || publication_qid, 'publication', 'cito:cites', treatment_uri, 'treatment' FROM cur)
+SELECT *, 'semapv:ManualMappingCuration' AS mapping_justification, 'orcid:0000-0000-0000-0000' AS author_id,
+       0.9::DOUBLE AS confidence, '' AS comment
+FROM rows
+"""
