@@ -106,7 +106,7 @@ GROUP BY month
 
 _FIRST_LISTINGS = """
 SELECT doc_id, min(indexed_at) AS first_indexed_at, count(*) AS n_listings,
-       arg_min(pub_date, (indexed_at, pub_date IS NULL, coalesce(pub_date, ''))) AS first_pub_date
+       arg_min_null(pub_date, (indexed_at, pub_date IS NULL, coalesce(pub_date, ''))) AS first_pub_date
 FROM treatment_catalog GROUP BY doc_id
 """
 _PARSED = ("CASE WHEN regexp_matches(first_pub_date, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') "
