@@ -11,8 +11,8 @@ from sylva.sources.tables import Tables
 
 
 def ingest_turtle_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Parse every fetched file, store quads and rejects (partitioned by status and
-    ID shard), and return the stored quads."""
+    """Parse every fetched file, store quads and rejects (partitioned by status),
+    and return the stored quads."""
     output = output or scratch_path(spark, "ingest")
     store_corpus(parse_files(Tables(spark, folder).turtle_files), output)
     quads, _ = read_corpus(spark, output)

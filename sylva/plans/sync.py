@@ -39,7 +39,7 @@ from sylva.operators import reconcile as rc
 from sylva.operators import statements as stm
 from sylva.operators import idmap as im
 from sylva.operators.validate import ShapeValidation
-from sylva.session import cut_lineage, scratch_path
+from sylva.session import cut_lineage, scratch_path, write_back
 from sylva.sources.edits import edit_records, write_edits
 from sylva.sources.ingest import parse_files, read_corpus, store_corpus
 from sylva.sources.tables import Tables
@@ -95,10 +95,11 @@ class SyncRun:
 
     @cached_property
     def quads(self) -> DataFrame:
-        """Graphs of the run: stored quads plus newly parsed files."""
-        if not self.parse_fetched:
-            return self._loaded
-        return self._loaded.unionByName(self._parsed[0])
+        """Graphs of the run: stored quads plus newly parsed files, written once as
+        Parquet for the many stages that read them (each reads only the
+        predicates and columns it needs)."""
+        quads = self._loaded if not self.parse_fetched else self._loaded.unionByName(self._parsed[0])
+        return write_back(quads.sortWithinPartitions("doc_id", "p"), "run-quads")
 
     @cached_property
     def load_rejects(self) -> DataFrame:

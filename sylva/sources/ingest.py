@@ -66,7 +66,17 @@ def parse_files(files: DataFrame) -> DataFrame:
     """Parse ``(doc_id, content)`` rows; quads have status ``ok``, each parsed file
     one ``parsed`` marker row, and each failed file one ``parse_error`` row with a
     detail message."""
-    return files.select("doc_id", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
+    return spread(files.select("doc_id", "content")).mapInArrow(_parse_batches, PARSED_SCHEMA)
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Spread files over all task slots when the input has fewer partitions than
+    slots (for example one large Parquet row group), since parsing is CPU-bound;
+    an input that is already split is left as it is, with no shuffle."""
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < slots:
+        return files.repartition(slots)
+    return files
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,15 +88,15 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def store_corpus(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store parsed rows once, partitioned by status and the first two ID characters,
-    so later stages read quads and rejects without parsing again."""
-    (parsed.withColumn("shard", F.substring("doc_id", 1, 2))
-     .write.mode(mode).partitionBy("status", "shard").parquet(path))
+    """Store parsed rows once, partitioned by status, so later stages read quads,
+    markers or rejects without parsing again. Rows are sorted by document within
+    each file, so a filter on ``doc_id`` skips row groups by their statistics."""
+    (parsed.sortWithinPartitions("doc_id")
+     .write.mode(mode).partitionBy("status").parquet(path))
 
 
 def read_corpus(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    parsed = spark.read.schema(PARSED_SCHEMA + ", shard STRING").parquet(path).drop("shard")
-    return split_parsed(parsed)
+    return split_parsed(spark.read.schema(PARSED_SCHEMA).parquet(path))
 
 
 def read_rdf_corpus(files: DataFrame, path: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -134,7 +144,7 @@ def _status_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def file_status(files: DataFrame) -> DataFrame:
     """``(doc_id, status, detail)`` per file: ``ok`` or ``parse_error``, without
     materialising the triples."""
-    return files.select("doc_id", "content").mapInArrow(
+    return spread(files.select("doc_id", "content")).mapInArrow(
         _status_batches, "doc_id STRING, status STRING, detail STRING")
 
 
