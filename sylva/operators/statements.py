@@ -19,7 +19,9 @@ from sylva.vocab import (DESCRIPTIONS, P_AUTHOR_NAME, P_EXACT_MATCH, P_INSTANCE_
                          P_TAXON_YEAR, P_TITLE, P_TREATMENT, Q_ARTICLE, Q_JOURNAL, Q_TAXON,
                          Q_TREATMENT, Q_TREATMENT_DB)
 
-EMPTY_PAIRS = F.array().cast("array<struct<property:string,value:string>>")
+def empty_pairs() -> Column:
+    """An empty list of ``(property, value)`` pairs."""
+    return F.array().cast("array<struct<property:string,value:string>>")
 
 
 def pair(prop: str, value: Column | str) -> Column:
@@ -43,7 +45,7 @@ def stmt(prop: str, value_type: str, value: Column | str, refs: Column, lang: st
     return F.struct(
         F.lit(prop).alias("property"), F.lit(value_type).alias("value_type"),
         v.cast("string").alias("value"), F.lit(lang).cast("string").alias("lang"),
-        (qualifiers if qualifiers is not None else EMPTY_PAIRS).alias("qualifiers"),
+        (qualifiers if qualifiers is not None else empty_pairs()).alias("qualifiers"),
         refs.alias("refs"))
 
 
@@ -113,7 +115,7 @@ def taxon_statements(taxa: DataFrame) -> DataFrame:
     pub = F.array(pub_block("publication_qid"))
     src = F.array(src_block("dashed_uuid"))
     yt = year_time("year")
-    quals = F.when(yt.isNotNull(), F.array(pair(P_TAXON_YEAR, yt))).otherwise(EMPTY_PAIRS)
+    quals = F.when(yt.isNotNull(), F.array(pair(P_TAXON_YEAR, yt))).otherwise(empty_pairs())
     return emit(taxa, "taxon_qid", [
         stmt(P_INSTANCE_OF, "item", Q_TAXON, pub),
         stmt(P_TAXON_NAME, "string", F.col("name"), pub, qualifiers=quals),
