@@ -30,13 +30,15 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there. The folder must be on storage every
-    executor can reach; it is set by the cluster, never guessed here.
+    Iterative jobs cut their lineage there, so it must be on storage every
+    executor can reach; a cluster names it. When the session names none, the
+    folder ``_checkpoints`` under the session's warehouse folder (where the
+    session keeps its managed tables) is used and recorded in the session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
