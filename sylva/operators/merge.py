@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sylva.session import bounded_broadcast
 from sylva.vocab import P_STATED_IN
 
 IDENTITY = ["qid", "property", "value_type", "value", "lang", "qualifiers"]
@@ -24,8 +25,14 @@ def _normalise(df: DataFrame) -> DataFrame:
                 F.col("refs"), F.array().cast("array<array<struct<property:string,value:string>>>"))))
 
 
+# Proposals of one run touch few items compared with the snapshot. Up to this
+# many items, their IDs are broadcast so untouched statements skip the shuffle.
+MAX_BROADCAST_ITEMS = 2_000_000
+
+
 def merge_statements(kb: DataFrame, proposed: DataFrame,
-                     good_ref: Callable[[Column], Column] = has_stated_in) -> DataFrame:
+                     good_ref: Callable[[Column], Column] = has_stated_in,
+                     max_broadcast_items: int = MAX_BROADCAST_ITEMS) -> DataFrame:
     """Upsert ``proposed`` statements (``qid`` + statement columns) into ``kb``.
 
     Identity is ``(qid, property, value_type, value, lang, qualifiers)``, null-safe,
@@ -34,11 +41,25 @@ def merge_statements(kb: DataFrame, proposed: DataFrame,
     the proposal brings a new block), ``keep`` (both with nothing new, or existing
     only with no proposal for its property, or with a good reference), ``remove``
     (existing only, something else proposed for its property, no good reference).
+
+    Statements of items with no proposal are kept as they are. When the proposed
+    items are few enough to broadcast, those statements are set aside by a
+    broadcast semi-join and never shuffled; otherwise the whole snapshot takes
+    part in one shuffle join.
     """
     kb_n = _normalise(kb.select(*IDENTITY, "refs"))
     prop_n = _normalise(proposed.select(*IDENTITY, "refs"))
     prop = (prop_n.groupBy(*IDENTITY)
             .agg(F.array_distinct(F.flatten(F.collect_list("refs"))).alias("p_refs")))
+    items = bounded_broadcast(prop.select("qid").distinct(), max_broadcast_items)
+    if items is None:
+        return _merge(kb_n, prop, good_ref)
+    untouched = (kb_n.join(items, "qid", "left_anti")
+                 .select(*IDENTITY, "refs", F.lit("keep").alias("action")))
+    return _merge(kb_n.join(items, "qid", "left_semi"), prop, good_ref).unionByName(untouched)
+
+
+def _merge(kb_n: DataFrame, prop: DataFrame, good_ref: Callable[[Column], Column]) -> DataFrame:
     cond = [kb_n[c].eqNullSafe(prop[c]) for c in IDENTITY]
     joined = kb_n.alias("k").join(prop.alias("p"), cond, "full_outer")
     ident = [F.coalesce(F.col(f"k.{c}"), F.col(f"p.{c}")).alias(c) for c in IDENTITY]

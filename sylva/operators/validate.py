@@ -3,8 +3,8 @@
 A shape is a set of rules ``(predicate, min_count, max_count, allowed, datatype,
 ref_shape)``. Validation starts at each document's treatment IRI and follows
 rules with a ``ref_shape`` to the nodes they reach, to any depth. Predicates a
-shape does not mention are ignored. The rule table is a small fixed
-configuration, so it is broadcast; every other join is keyed on ``doc_id``.
+shape does not mention are ignored. The rule table is a small configuration,
+broadcast after a check of its size; every other join is keyed on ``doc_id``.
 """
 
 from __future__ import annotations
@@ -14,14 +14,21 @@ from pyspark.sql import functions as F
 
 from sylva.operators.closure import fixed_point
 from sylva.operators.graph import TRIPLE, treatment_iri
-from sylva.session import cut_lineage
+from sylva.session import bounded_broadcast, cut_lineage
 from sylva.vocab import DEFAULT, Vocab
 
 TARGET = ["doc_id", "node", "shape"]
 
 
+# Shape tables are configuration: a few rules per shape. Above this many rules
+# they are joined like any other table instead of being broadcast.
+MAX_BROADCAST_RULES = 10_000
+
+
 def _rules(rules: DataFrame) -> DataFrame:
-    return F.broadcast(rules.dropDuplicates(["shape", "predicate"]))
+    rules = rules.dropDuplicates(["shape", "predicate"])
+    small = bounded_broadcast(rules, MAX_BROADCAST_RULES)
+    return small if small is not None else rules
 
 
 def focus_targets(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
@@ -38,10 +45,10 @@ def reference_edges(quads: DataFrame, rules: DataFrame) -> DataFrame:
     whose rule mentions the predicate; the caller joins on ``(doc_id, node, shape)``.
     """
     refs = _rules(rules).filter(F.col("ref_shape").isNotNull()).select("shape", "predicate", "ref_shape")
-    preds = F.broadcast(refs.select(F.col("predicate").alias("p")).distinct())
+    preds = refs.select(F.col("predicate").alias("p")).distinct()
     triples = quads.join(preds, "p", "left_semi").select("doc_id", F.col("s").alias("node"), F.col("p").alias("predicate"),
                              F.col("o").alias("obj"), F.col("o_kind").alias("obj_kind")).distinct()
-    return triples.join(F.broadcast(refs), "predicate")
+    return triples.join(refs, "predicate")
 
 
 def shape_targets(quads: DataFrame, rules: DataFrame, vocab: Vocab = DEFAULT,
@@ -59,7 +66,7 @@ def shape_targets(quads: DataFrame, rules: DataFrame, vocab: Vocab = DEFAULT,
 def rule_checks(quads: DataFrame, rules: DataFrame, targets: DataFrame) -> DataFrame:
     """Per target and rule of its shape: triple count and failure flags."""
     r = _rules(rules)
-    preds = F.broadcast(r.select(F.col("predicate").alias("p")).distinct())
+    preds = r.select(F.col("predicate").alias("p")).distinct()
     triples = (quads.join(preds, "p", "left_semi")
                .select("doc_id", *TRIPLE).distinct()
                .select("doc_id", F.col("s").alias("node"), F.col("p").alias("predicate"),

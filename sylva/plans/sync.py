@@ -39,7 +39,7 @@ from sylva.operators import reconcile as rc
 from sylva.operators import statements as stm
 from sylva.operators import idmap as im
 from sylva.operators.validate import ShapeValidation
-from sylva.session import cut_lineage, scratch_path, write_back
+from sylva.session import bounded_broadcast, cut_lineage, scratch_path, write_back
 from sylva.sources.edits import edit_records, write_edits
 from sylva.sources.ingest import parse_files, read_corpus, store_corpus
 from sylva.sources.tables import Tables
@@ -67,22 +67,35 @@ BACKFILL = SyncOptions(validate=False, use_known_publications=False, title_fallb
                        update_existing_treatments=True)
 
 
+# A run's document list is broadcast to select its quads when it has at most
+# this many IDs (a few tens of MB); a longer list is joined by a shuffle.
+MAX_BROADCAST_DOCUMENTS = 1_000_000
+
+
 class SyncRun:
-    """One run over a set of documents; outputs are computed lazily and shared."""
+    """One run over a set of documents; outputs are computed lazily and shared.
+
+    ``docs`` (one ``doc_id`` column) selects the documents; ``None`` means every
+    document of the quad store.
+    """
 
-    def __init__(self, tables: Tables, docs: DataFrame, options: SyncOptions = MONTHLY,
+    def __init__(self, tables: Tables, docs: DataFrame | None, options: SyncOptions = MONTHLY,
                  vocab: Vocab = DEFAULT, parse_fetched: bool = True):
         self.t = tables
         self.spark = tables.spark
-        self.docs = docs.select("doc_id").distinct()
+        self.all_loaded = docs is None
+        self.docs = (tables.quads if docs is None else docs).select("doc_id").distinct()
         self.options = options
         self.vocab = vocab
-        self.parse_fetched = parse_fetched
+        self.parse_fetched = parse_fetched and docs is not None
 
     # -- loading -----------------------------------------------------------
     @cached_property
     def _loaded(self) -> DataFrame:
-        return self.t.quads.join(self.docs, "doc_id", "left_semi")
+        if self.all_loaded:
+            return self.t.quads
+        small = bounded_broadcast(self.docs, MAX_BROADCAST_DOCUMENTS)
+        return self.t.quads.join(small if small is not None else self.docs, "doc_id", "left_semi")
 
     @cached_property
     def _parsed(self) -> tuple[DataFrame, DataFrame]:
@@ -140,8 +153,9 @@ class SyncRun:
         """Primary taxon per document with its names, year, rank and parent."""
         q = self.quads
         primary = g.primary_taxa(q, self.vocab)
-        lineage = g.taxon_lineage(q, self.vocab)
-        attributes = g.taxon_attributes(q, self.vocab)
+        # read by several of the joins below, so each is computed once
+        lineage = write_back(g.taxon_lineage(q, self.vocab), "run-lineage")
+        attributes = write_back(g.taxon_attributes(q, self.vocab), "run-attributes")
         names = g.compose_taxon_names(q, self.vocab, primary, lineage, attributes)
         matched = rc.match_taxa(names, self.t.kb_statements)
         ranks = (rc.lookup_ranks(attributes, self.t.kb_statements, self.t.kb_entities)
@@ -371,8 +385,7 @@ def monthly_run(spark: SparkSession, folder: str, date_prefix: str | None = None
 
 def corpus_run(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> SyncRun:
     """The monthly job's stages over every document of the loaded quad store."""
-    t = Tables(spark, folder)
-    return SyncRun(t, t.quads.select("doc_id"), MONTHLY, vocab, parse_fetched=False)
+    return SyncRun(Tables(spark, folder), None, MONTHLY, vocab)
 
 
 def backfill_run(spark: SparkSession, folder: str, manifest: DataFrame | None = None,
@@ -395,8 +408,10 @@ def backfill_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_id_map(spark: SparkSession, folder: str) -> DataFrame:
-    """ID map of every listed document."""
-    return monthly_run(spark, folder).id_map
+    """ID map of every listed document whose graph is in the quad store."""
+    t = Tables(spark, folder)
+    return SyncRun(t, monthly_documents(t.treatment_catalog, None, None, None), MONTHLY,
+                   parse_fetched=False).id_map
 
 
 def document_rejects(spark: SparkSession, folder: str) -> DataFrame:

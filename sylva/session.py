@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC for timestamp arithmetic, adaptive execution
 # for runtime broadcast conversion, partition coalescing and skew-join splitting.
@@ -54,6 +55,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else None.
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap whatever the
+    size; callers take another plan (a shuffle join) when it returns None.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return None
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A unique folder under the checkpoint folder for tables a job writes and reads back."""
     import uuid
