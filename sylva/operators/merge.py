@@ -68,7 +68,10 @@ def _merge(kb_n: DataFrame, prop: DataFrame, good_ref: Callable[[Column], Column
         F.col("k.refs").alias("k_refs"), F.col("p_refs"),
         F.col("k.qid").isNotNull().alias("in_kb"), F.col("p.qid").isNotNull().alias("in_prop"))
     touched = (prop.select("qid", "property").distinct().withColumn("touched", F.lit(True)))
-    both = both.join(touched, ["qid", "property"], "left")
+    # one (item, property) can hold many statements, e.g. main subjects of a
+    # monograph, so the small side is broadcast when its size allows
+    small = bounded_broadcast(touched, MAX_BROADCAST_ITEMS)
+    both = both.join(small if small is not None else touched, ["qid", "property"], "left")
     united = F.array_union(F.coalesce(F.col("k_refs"), F.array()), F.coalesce(F.col("p_refs"), F.array()))
     adds_block = F.size(F.array_except(F.col("p_refs"), F.col("k_refs"))) > 0
     good = F.exists(F.col("k_refs"), good_ref)

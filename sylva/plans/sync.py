@@ -10,7 +10,7 @@ statements, merges them into the snapshot and emits:
 - ``id_map``  one row per mapped treatment IRI with its three item IDs
 - ``rejects`` one reason per document that cannot be mapped
 - ``issues``  curator reports
-- ``edits``   one record per created or changed entity
+- ``edits``   edit records of every created or changed entity
 - ``next_kb`` the next snapshot (statements and entities)
 
 Every document-level stage is keyed by ``doc_id``; reconciliation is keyed by

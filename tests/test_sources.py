@@ -100,3 +100,16 @@ def test_edit_records_round_trip(spark):
     back = {r["qid"]: r for r in spark.read.schema(edits.schema).json(path).collect()}
     assert set(back) == {"new:taxon:1", "Q5"}
     assert back["new:taxon:1"]["is_new"] and back["Q5"]["statements"][0]["action"] == "remove"
+    assert back["new:taxon:1"]["label"] == "Aus bus"
+
+
+def test_edit_records_split_a_heavily_edited_entity(spark):
+    merged = spark.range(2000).selectExpr(
+        "'Q1' AS qid", "'P921' AS property", "'item' AS value_type", "concat('Q', id + 100) AS value",
+        "CAST(NULL AS STRING) AS lang", "CAST(array() AS ARRAY<STRUCT<property: STRING, value: STRING>>) AS qualifiers",
+        "CAST(array() AS ARRAY<ARRAY<STRUCT<property: STRING, value: STRING>>>) AS refs", "'add' AS action")
+    entities = spark.createDataFrame([], "qid STRING, is_new BOOLEAN, label STRING, description STRING")
+    edits = edit_records(entities, merged, max_statements=500).collect()
+    assert len(edits) == 4 and {r["n_parts"] for r in edits} == {4}
+    assert sum(len(r["statements"]) for r in edits) == 2000
+    assert len({s["value"] for r in edits for s in r["statements"]}) == 2000
