@@ -234,7 +234,7 @@ def add_missing_names(taxa: DataFrame, pubs: DataFrame, kb_statements: DataFrame
     """``P225`` proposals for matched items that lack that exact name.
 
     ``taxa`` has ``doc_id, qid, status, asserted_name``; ``pubs`` has
-    ``doc_id, publication_qid``. The reference is the publication of the smallest
+    ``doc_id, publication_qid``. The source cited is the publication of the smallest
     document proposing the name.
     """
     rows = (taxa.filter((F.col("status") == "matched") & F.col("asserted_name").isNotNull())

@@ -95,6 +95,26 @@ def doi_registry_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return rc.doi_registry_dedup(Tables(spark, folder).doi_registry)
 
 
+def publication_route_counts(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> DataFrame:
+    """Documents per publication resolution route, with the distinct items reached.
+
+    Shows how much of a corpus resolves through the cache and DOIs and how much
+    falls back to titles or new items, which is where curators spend their time.
+    """
+    routes = resolve_publications(spark, folder, vocab)
+    return routes.groupBy("route").agg(F.count(F.lit(1)).alias("n_documents"),
+                                       F.count_distinct("publication_qid").alias("n_items"))
+
+
+def taxon_match_outcomes(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> DataFrame:
+    """Primary taxa per match outcome (status and the name that matched), with how
+    many of them picked the lowest of several homonym items."""
+    taxa = match_taxa(spark, folder, vocab)
+    return taxa.groupBy("status", "matched_by").agg(
+        F.count(F.lit(1)).alias("n_documents"),
+        F.count(F.when(F.col("n_candidates") > 1, 1)).alias("n_homonym_picks"))
+
+
 # DuckDB statements of what the jobs above return, over views named like the
 # input tables. Tests compare each job with its statement.
 
@@ -255,3 +275,13 @@ FROM (SELECT upper(doi) AS doi_key, count(*) AS n_rows,
                  doi, title IS NULL, coalesce(title, ''), pub_date IS NULL, coalesce(pub_date, ''))) AS r
       FROM doi_registry GROUP BY upper(doi))
 """
+
+PUBLICATION_ROUTE_COUNTS_SQL = f"""
+SELECT route, count(*) AS n_documents, count(DISTINCT publication_qid) AS n_items
+FROM ({_PUBLICATIONS}) GROUP BY route
+"""
+
+TAXON_MATCH_OUTCOMES_SQL = f"""
+SELECT status, matched_by, count(*) AS n_documents, count(*) FILTER (WHERE n_candidates > 1) AS n_homonym_picks
+FROM ({TAXON_MATCHES_SQL}) GROUP BY status, matched_by
+"""

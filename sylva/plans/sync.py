@@ -127,7 +127,9 @@ class SyncRun:
     # -- validation --------------------------------------------------------
     @cached_property
     def validation(self) -> DataFrame:
-        return ShapeValidation(self.quads, self.t.shape_rules, self.vocab).documents()
+        """Verdict and reasons per document, stored once for rejects and issues."""
+        return write_back(ShapeValidation(self.quads, self.t.shape_rules, self.vocab).documents(),
+                          "run-validation")
 
     # -- extraction --------------------------------------------------------
     @cached_property
