@@ -112,7 +112,10 @@ class SyncRun:
         Parquet for the many stages that read them (each reads only the
         predicates and columns it needs)."""
         quads = self._loaded if not self.parse_fetched else self._loaded.unionByName(self._parsed[0])
-        return write_back(quads.sortWithinPartitions("doc_id", "p"), "run-quads")
+        # one file per shuffle partition, each holding whole documents sorted by
+        # document, so every later stage scans in parallel and skips row groups
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return write_back(quads.repartition(n, "doc_id").sortWithinPartitions("doc_id", "p"), "run-quads")
 
     @cached_property
     def load_rejects(self) -> DataFrame:
