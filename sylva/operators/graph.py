@@ -79,6 +79,15 @@ def match_patterns(quads: DataFrame, patterns: Sequence[tuple[str, str, str]]) -
     return out
 
 
+def match_optional(bindings: DataFrame, quads: DataFrame, pattern: tuple[str, str, str]) -> DataFrame:
+    """Extend ``bindings`` with an optional pattern: its new variables are added
+    when the pattern matches in the same document, and are null otherwise.
+    Several matches multiply the row, as an optional graph pattern does."""
+    matched = match_patterns(quads, [pattern])
+    shared = ["doc_id"] + [c for c in matched.columns if c in bindings.columns and c != "doc_id"]
+    return bindings.join(matched, shared, "left")
+
+
 def lookup_by_predicate(rows: DataFrame, quads: DataFrame, node: str, name: str, out: str,
                         namespace: str = DWC, how: str = "left") -> DataFrame:
     """Read the property named by a data value: node ``n`` with rank ``r`` is read at

@@ -39,6 +39,14 @@ def pub_block(publication_qid: Column | str) -> Column:
     return F.array(pair(P_STATED_IN, col_(publication_qid)))
 
 
+def attach_provenance(statements: DataFrame, block: Column) -> DataFrame:
+    """Add one reference block (for example :func:`src_block` or
+    :func:`pub_block` of a column) to every statement's ``refs``."""
+    return statements.withColumn("refs", F.array_union(
+        F.coalesce(F.col("refs"), F.array().cast("array<array<struct<property:string,value:string>>>")),
+        F.array(block)))
+
+
 def stmt(prop: str, value_type: str, value: Column | str, refs: Column, lang: str | None = None,
          qualifiers: Column | None = None) -> Column:
     v = F.lit(value) if isinstance(value, str) else value

@@ -230,13 +230,7 @@ class SyncRun:
         parts.append(reason(tx.filter(F.col("has_lineage").isNull()), "no_lineage"))
         parts.append(reason(tx.filter(F.col("asserted_name").isNull()), "no_name"))
         parts.append(reason(tx.filter(F.col("rank_qid").isNull()), "unknown_rank", F.col("rank")))
-        allr = parts[0]
-        for part in parts[1:]:
-            allr = allr.unionByName(part)
-        order = F.array_position(F.array(*[F.lit(r) for r in REJECT_PRECEDENCE]), F.col("reason"))
-        return cut_lineage(allr.groupBy("doc_id").agg(
-            F.min_by(F.struct("reason", "detail"), order).alias("r"))
-            .select("doc_id", "r.reason", "r.detail"))
+        return cut_lineage(quarantine(self.docs, parts)[1])
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -265,7 +259,7 @@ class SyncRun:
 
     @cached_property
     def proposed(self) -> DataFrame:
-        """All proposed statements of accepted documents, keyed by item ID."""
+        """All proposed statements of accepted documents, keyed by item ID, stored."""
         m = self.mapped
         parts = []
         treat = m if self.options.update_existing_treatments else m.filter(F.col("treatment_is_new"))
@@ -282,7 +276,8 @@ class SyncRun:
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
-        return out
+        # stored once: the merge sizes it, splits the snapshot by it and joins it
+        return write_back(out, "run-proposed")
 
     def _article_parts(self, m: DataFrame) -> list[DataFrame]:
         parts = []
@@ -388,6 +383,23 @@ def monthly_run(spark: SparkSession, folder: str, date_prefix: str | None = None
     return SyncRun(t, monthly_documents(t.treatment_catalog, date_prefix, year, status), MONTHLY, vocab)
 
 
+def quarantine(docs: DataFrame, failures: list[DataFrame],
+               precedence: tuple[str, ...] = REJECT_PRECEDENCE) -> tuple[DataFrame, DataFrame]:
+    """Split documents into ``(accepted, rejects)``.
+
+    ``failures`` are tables ``(doc_id, reason, detail)`` from the stages of a
+    run. A document with any failure is rejected with exactly one reason, the
+    first in ``precedence`` (its detail alongside); the rest go on.
+    """
+    allr = failures[0]
+    for part in failures[1:]:
+        allr = allr.unionByName(part)
+    order = F.array_position(F.array(*[F.lit(r) for r in precedence]), F.col("reason"))
+    rejects = (allr.groupBy("doc_id").agg(F.min_by(F.struct("reason", "detail"), order).alias("r"))
+               .select("doc_id", "r.reason", "r.detail"))
+    return docs.join(rejects, "doc_id", "left_anti"), rejects
+
+
 def corpus_run(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> SyncRun:
     """The monthly job's stages over every document of the loaded quad store."""
     return SyncRun(Tables(spark, folder), None, MONTHLY, vocab)

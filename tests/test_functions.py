@@ -61,3 +61,27 @@ def test_qids_order_numerically(spark):
     df = spark.createDataFrame([("Q10",), ("Q9",), ("Q100",)], "q STRING")
     assert df.agg(lowest_qid("q")).first()[0] == "Q9"
     assert df.agg(sorted_qids(F.collect_set("q"))).first()[0] == ["Q9", "Q10", "Q100"]
+
+
+def test_graph_patterns_stay_within_documents(spark):
+    from sylva.operators.graph import match_optional, match_patterns
+
+    quads = spark.createDataFrame(
+        [("D1", "t", "p:link", "c"), ("D1", "c", "p:rank", "genus"), ("D2", "t", "p:link", "c2"),
+         ("D2", "c", "p:rank", "family"), ("D1", "c", "p:year", "1900")],
+        "doc_id STRING, s STRING, p STRING, o STRING")
+    rows = match_patterns(quads, [("t", "p:link", "?c"), ("?c", "p:rank", "?r")])
+    assert sorted(tuple(r) for r in rows.collect()) == [("D1", "c", "genus")]
+    both = match_optional(match_patterns(quads, [("t", "p:link", "?c")]), quads, ("?c", "p:year", "?y"))
+    assert sorted(tuple(r) for r in both.collect()) == [("D1", "c", "1900"), ("D2", "c2", None)]
+
+
+def test_attach_provenance_adds_one_block(spark):
+    from sylva.operators.statements import attach_provenance, pub_block, src_block
+
+    df = spark.createDataFrame([("Q5", "ABCDEF01-2345-6789-ABCD-EF0123456789", "Q9")],
+                               "qid STRING, dashed STRING, pub STRING") \
+        .withColumn("refs", F.array(pub_block("pub")))
+    row = attach_provenance(df, src_block("dashed")).first()
+    assert [[tuple(p) for p in b] for b in row["refs"]] == [
+        [("P248", "Q9")], [("P1992", "ABCDEF01-2345-6789-ABCD-EF0123456789"), ("P248", "Q54857867")]]

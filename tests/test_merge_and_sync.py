@@ -96,3 +96,14 @@ def test_monthly_job_maps_or_rejects_every_document_and_reruns_cleanly(spark, da
 
 
 STMT_COLUMNS = ["qid", "property", "value_type", "value", "lang", "qualifiers", "refs"]
+
+
+def test_quarantine_keeps_the_first_reason_by_precedence(spark):
+    docs = spark.createDataFrame([("D1",), ("D2",), ("D3",)], "doc_id STRING")
+    schema = "doc_id STRING, reason STRING, detail STRING"
+    failures = [spark.createDataFrame([("D1", "no_name", None), ("D2", "unknown_rank", "Genus")], schema),
+                spark.createDataFrame([("D1", "shape_violation", "x")], schema)]
+    accepted, rejects = sync.quarantine(docs, failures)
+    assert [r["doc_id"] for r in accepted.collect()] == ["D3"]
+    assert {r["doc_id"]: (r["reason"], r["detail"]) for r in rejects.collect()} == {
+        "D1": ("shape_violation", "x"), "D2": ("unknown_rank", "Genus")}
