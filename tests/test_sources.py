@@ -113,3 +113,19 @@ def test_edit_records_split_a_heavily_edited_entity(spark):
     assert len(edits) == 4 and {r["n_parts"] for r in edits} == {4}
     assert sum(len(r["statements"]) for r in edits) == 2000
     assert len({s["value"] for r in edits for s in r["statements"]}) == 2000
+
+
+def test_turtle_folder_with_manifest(spark, tmp_path):
+    from sylva.sources.ingest import read_rdf_corpus, read_turtle_folder
+
+    write_text(str(tmp_path / "ttl" / "AB" / "CD" / "EF" / "ABCDEF01.ttl"),
+               '<http://ex.org/s> <http://ex.org/p> "one" .\n')
+    write_text(str(tmp_path / "ttl" / "12" / "34" / "56" / "12345601.ttl"),
+               '<http://ex.org/s> <http://ex.org/p> "two" .\n')
+    write_text(str(tmp_path / "ttl" / "notes.txt"), "not a graph")
+    manifest = spark.createDataFrame([("ABCDEF01",), ("MISSING0",)], "doc_id STRING")
+    files = read_turtle_folder(spark, str(tmp_path / "ttl"), manifest)
+    assert [(r["doc_id"], r["content"].strip()) for r in files.collect()] == \
+        [("ABCDEF01", '<http://ex.org/s> <http://ex.org/p> "one" .')]
+    quads, rejects = read_rdf_corpus(files.select("doc_id", "content"))
+    assert [r["o"] for r in quads.collect()] == ["one"] and rejects.count() == 0
