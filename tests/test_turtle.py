@@ -4,6 +4,8 @@ and whole-file rejection of malformed text."""
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sylva.sources.turtle import TurtleError, parse_turtle
 
@@ -70,3 +72,55 @@ def test_empty_document_has_no_triples():
 def test_malformed_text_is_rejected_whole(text):
     with pytest.raises(TurtleError):
         parse_turtle(text)
+
+
+def _escape(text: str) -> str:
+    out = []
+    for ch in text:
+        if ch in '\\"':
+            out.append("\\" + ch)
+        elif ch == "\n":
+            out.append("\\n")
+        elif ch == "\r":
+            out.append("\\r")
+        elif ord(ch) < 0x20:
+            out.append(f"\\u{ord(ch):04X}")
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
+def _serialise(triples) -> str:
+    """Write triples in the simplest Turtle form: one full statement per line."""
+    lines = ["@prefix ex: <http://ex.org/> ."]
+    for s, p, o, kind, lang in triples:
+        if kind == "iri":
+            obj = f"<{o}>"
+        elif lang:
+            obj = f'"{_escape(o)}"@{lang}'
+        else:
+            obj = f'"{_escape(o)}"'
+        lines.append(f"ex:{s} ex:{p} {obj} .")
+    return "\n".join(lines) + "\n"
+
+
+names = st.text(alphabet="abcdefghijklmnopqrstuvwxyz0123456789_", min_size=1, max_size=6).filter(
+    lambda x: not x[0].isdigit())
+objects = st.one_of(
+    st.tuples(st.just("iri"), names.map(lambda n: "http://ex.org/o/" + n), st.none()),
+    st.tuples(st.just("literal"), st.text(max_size=20), st.none()),
+    st.tuples(st.just("literal"), st.text(max_size=10), st.sampled_from(["en", "de", "pt-br"])),
+)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.tuples(names, names, objects), max_size=12))
+def test_round_trip_of_generated_triples(rows):
+    triples = [(s, p, o, kind, lang) for s, p, (kind, o, lang) in rows
+               if not any(0xD800 <= ord(c) <= 0xDFFF for c in o)]
+    parsed = set(parse_turtle(_serialise(triples)))
+    expected = set()
+    for s, p, o, kind, lang in triples:
+        dtype = None if kind == "iri" else (RDF + "langString" if lang else XSD + "string")
+        expected.add(("http://ex.org/" + s, "http://ex.org/" + p, o, kind, dtype, lang))
+    assert parsed == expected
