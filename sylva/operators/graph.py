@@ -91,10 +91,12 @@ def match_optional(bindings: DataFrame, quads: DataFrame, pattern: tuple[str, st
 def lookup_by_predicate(rows: DataFrame, quads: DataFrame, node: str, name: str, out: str,
                         namespace: str = DWC, how: str = "left") -> DataFrame:
     """Read the property named by a data value: node ``n`` with rank ``r`` is read at
-    ``namespace + r``. Case-sensitive, as written. Several values multiply rows."""
+    ``namespace + r``. Case-sensitive, as written. Several values multiply rows,
+    and so does a repeated triple: callers de-duplicate their final rows, which
+    spares a shuffle of every property in the namespace here."""
     values = (quads.filter(F.startswith(F.col("p"), F.lit(namespace)))
               .select("doc_id", F.col("s").alias("__node"), F.col("p").alias("__p"),
-                      F.col("o").alias(out)).distinct())
+                      F.col("o").alias(out)))
     keyed = rows.withColumn("__p", F.concat(F.lit(namespace), F.col(name)))
     joined = keyed.join(values, (keyed["doc_id"] == values["doc_id"])
                         & (keyed[node] == values["__node"]) & (keyed["__p"] == values["__p"]), how)

@@ -154,14 +154,17 @@ class SyncRun:
             "dashed_uuid", dashed_uuid(strip_base("treatment_uri", self.vocab.treatment_base))))
 
     @cached_property
-    def taxa(self) -> DataFrame:
-        """Primary taxon per document with its names, year, rank and parent."""
+    def all_taxa(self) -> DataFrame:
+        """Every taxon linked from a document's treatment, with its names, year,
+        rank and parent, and whether it is the document's primary taxon."""
         q = self.quads
-        primary = g.primary_taxa(q, self.vocab)
+        primary = g.primary_taxa(q, self.vocab).select("doc_id", F.col("primary_taxon").alias("taxon"),
+                                                        F.lit(True).alias("is_primary"))
+        linked = g.focus_links(q, self.vocab).select("doc_id", F.col("taxon").alias("primary_taxon")).distinct()
         # read by several of the joins below, so each is computed once
         lineage = write_back(g.taxon_lineage(q, self.vocab), "run-lineage")
         attributes = write_back(g.taxon_attributes(q, self.vocab), "run-attributes")
-        names = g.compose_taxon_names(q, self.vocab, primary, lineage, attributes)
+        names = g.compose_taxon_names(q, self.vocab, linked, lineage, attributes)
         matched = rc.match_taxa(names, self.t.kb_statements)
         ranks = (rc.lookup_ranks(attributes, self.t.kb_statements, self.t.kb_entities)
                  .groupBy("doc_id", "taxon").agg(lowest_qid("rank_qid").alias("rank_qid"),
@@ -174,8 +177,14 @@ class SyncRun:
                .join(parents, ["doc_id", "taxon"], "left")
                .join(years, ["doc_id", "taxon"], "left")
                .join(has_lineage, ["doc_id", "taxon"], "left"))
-        return cut_lineage(out.withColumn(
-            "taxon_qid", F.coalesce(F.col("qid"), md5_id("new:taxon:", "asserted_name"))))
+        return cut_lineage(out.join(primary, ["doc_id", "taxon"], "left")
+                           .withColumn("is_primary", F.coalesce(F.col("is_primary"), F.lit(False)))
+                           .withColumn("taxon_qid", F.coalesce(F.col("qid"), md5_id("new:taxon:", "asserted_name"))))
+
+    @cached_property
+    def taxa(self) -> DataFrame:
+        """The primary taxon of each document, which decides rejection and the ID map."""
+        return self.all_taxa.filter(F.col("is_primary"))
 
     # -- reconciliation ----------------------------------------------------
     @cached_property
@@ -246,6 +255,18 @@ class SyncRun:
         pb = self.publications.select("doc_id", "publication_qid", "route", "doi_key", "title")
         return cut_lineage(self.accepted.join(tr, "doc_id").join(tx, "doc_id").join(pb, "doc_id"))
 
+    @cached_property
+    def mapped_taxa(self) -> DataFrame:
+        """Taxa of accepted documents that get statements: the primary taxon, and
+        every other linked taxon whose name, rank and lineage are complete."""
+        m = self.mapped.select("doc_id", "treatment_qid", "publication_qid", "dashed_uuid")
+        cols = ["doc_id", "taxon", "taxon_qid", F.col("status").alias("taxon_status"), "asserted_name",
+                "year", "rank_qid", "parent_qid"]
+        primary = self.mapped.select("doc_id", "taxon").join(self.taxa.select(*cols), ["doc_id", "taxon"])
+        others = self.all_taxa.filter(~F.col("is_primary") & F.col("asserted_name").isNotNull()
+                                      & F.col("rank_qid").isNotNull() & F.col("has_lineage").isNotNull())
+        return primary.unionByName(others.select(*cols)).join(m, "doc_id")
+
     # -- outputs -----------------------------------------------------------
     @cached_property
     def id_map(self) -> DataFrame:
@@ -267,10 +288,11 @@ class SyncRun:
         parts.append(self._with_qid(stm.treatment_statements(treat),
                                     treat.select(F.col("treatment_uri").alias("subject"),
                                                  F.col("treatment_qid").alias("qid"))))
-        taxa = m.select("taxon_qid", F.col("asserted_name").alias("name"), "year", "rank_qid", "parent_qid",
-                        "treatment_qid", "publication_qid", "dashed_uuid")
+        mt = self.mapped_taxa
+        taxa = mt.select("taxon_qid", F.col("asserted_name").alias("name"), "year", "rank_qid", "parent_qid",
+                         "treatment_qid", "publication_qid", "dashed_uuid")
         parts.append(stm.taxon_statements(taxa).withColumnRenamed("subject", "qid").select(*STATEMENT_COLUMNS))
-        parts.append(stm.main_subject_statements(m.select("publication_qid", "taxon_qid", "dashed_uuid"))
+        parts.append(stm.main_subject_statements(mt.select("publication_qid", "taxon_qid", "dashed_uuid"))
                      .withColumnRenamed("subject", "qid").select(*STATEMENT_COLUMNS))
         parts.extend(self._article_parts(m))
         out = parts[0]
@@ -323,7 +345,7 @@ class SyncRun:
                  .join(labels, "treatment_uri", "left")
                  .select(F.col("treatment_qid").alias("qid"), "label",
                          F.lit(DESCRIPTIONS["treatment"]).alias("description")))
-        taxa = (m.filter(F.col("taxon_status") == "new").groupBy("taxon_qid")
+        taxa = (self.mapped_taxa.filter(F.col("taxon_status") == "new").groupBy("taxon_qid")
                 .agg(F.min("asserted_name").alias("label"))
                 .select(F.col("taxon_qid").alias("qid"), "label", F.lit(DESCRIPTIONS["taxon"]).alias("description")))
         arts = (m.filter(F.col("route") == "created").groupBy("publication_qid")
@@ -442,18 +464,18 @@ def curation_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def taxon_statements(spark: SparkSession, folder: str) -> DataFrame:
-    """Proposed taxon statements of every mapped loaded document."""
-    run = corpus_run(spark, folder)
-    m = run.mapped
-    taxa = m.select("taxon_qid", F.col("asserted_name").alias("name"), "year", "rank_qid", "parent_qid",
-                    "treatment_qid", "publication_qid", "dashed_uuid")
+    """Proposed statements of the taxa of every mapped loaded document: the
+    primary taxon and each other complete linked taxon."""
+    mt = corpus_run(spark, folder).mapped_taxa
+    taxa = mt.select("taxon_qid", F.col("asserted_name").alias("name"), "year", "rank_qid", "parent_qid",
+                     "treatment_qid", "publication_qid", "dashed_uuid")
     return stm.taxon_statements(taxa)
 
 
 def main_subject_statements(spark: SparkSession, folder: str) -> DataFrame:
-    """Main-subject links from publication items to taxon items."""
-    m = corpus_run(spark, folder).mapped
-    return stm.main_subject_statements(m.select("publication_qid", "taxon_qid", "dashed_uuid"))
+    """Main-subject links from publication items to every taxon item treated in them."""
+    mt = corpus_run(spark, folder).mapped_taxa
+    return stm.main_subject_statements(mt.select("publication_qid", "taxon_qid", "dashed_uuid"))
 
 
 def merge_statements(spark: SparkSession, folder: str) -> DataFrame:

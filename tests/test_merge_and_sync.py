@@ -83,6 +83,11 @@ def test_monthly_job_maps_or_rejects_every_document_and_reruns_cleanly(spark, da
     assert id_map.count() == id_map.select("treatment_uri").distinct().count()
     assert sssom_mappings(id_map, "orcid:0").count() == 3 * id_map.dropna().count()
     assert run.rejects.filter(F.col("reason").isNull()).count() == 0
+    # every mapped document's primary taxon gets statements, other complete taxa too
+    primary = {(r["doc_id"], r["taxon"]) for r in run.mapped.select("doc_id", "taxon").collect()}
+    with_statements = {(r["doc_id"], r["taxon"]) for r in run.mapped_taxa.select("doc_id", "taxon").collect()}
+    assert primary <= with_statements
+    assert {d for d, _ in with_statements} == mapped
 
     statements, entities = run.next_kb
     rerun = sync.SyncRun(SnapshotTables(spark, folder, statements.select(*STMT_COLUMNS), entities),
