@@ -108,9 +108,15 @@ class SyncRun:
 
     @cached_property
     def quads(self) -> DataFrame:
-        """Graphs of the run: stored quads plus newly parsed files, written once as
-        Parquet for the many stages that read them (each reads only the
-        predicates and columns it needs)."""
+        """Graphs of the run: the selected stored quads plus newly parsed files,
+        written once as Parquet for the many stages that read them (each reads
+        only the predicates and columns it needs). A run over the whole store
+        reads the store itself unless it has fewer splits than task slots."""
+        slots = self.spark.sparkContext.defaultParallelism
+        if self.all_loaded and self._loaded.rdd.getNumPartitions() >= slots:
+            # the whole store is already Parquet in enough splits: stages read it
+            # directly, each with its own predicates and columns pushed down
+            return self._loaded
         quads = self._loaded if not self.parse_fetched else self._loaded.unionByName(self._parsed[0])
         # one file per shuffle partition, each holding whole documents sorted by
         # document, so every later stage scans in parallel and skips row groups
