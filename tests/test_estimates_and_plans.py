@@ -80,3 +80,33 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
     assert "PushedFilters: [In(p," in plan
     plan = plan_text(graph.normalize_dois(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<doc_id:string,p:string,o:string,o_kind:string>" in plan
+
+
+def test_results_ignore_partitioning_and_row_order(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from sylva.operators import articles, graph as g
+    from sylva.sources.tables import Tables
+
+    quads = Tables(spark, os.path.join(data_dir, "odd")).quads
+    shuffled = quads.repartition(7).orderBy(F.rand(seed=3))
+    for job in (g.treatment_links, g.taxon_lineage, g.primary_taxa, articles.article_records):
+        a = sorted(map(str, job(quads).collect()))
+        b = sorted(map(str, job(shuffled).collect()))
+        assert a == b
+
+
+def test_documents_do_not_leak_facts(spark, data_dir):
+    """Moving one document's quads under another ID changes nothing for the rest."""
+    from pyspark.sql import functions as F
+
+    from sylva.operators import graph as g
+    from sylva.sources.tables import Tables
+
+    quads = Tables(spark, os.path.join(data_dir, "sf0.001")).quads
+    victim = quads.select(F.min("doc_id")).first()[0]
+    renamed = quads.withColumn("doc_id", F.when(F.col("doc_id") == victim, F.lit("ZZ-ELSEWHERE"))
+                               .otherwise(F.col("doc_id")))
+    before = {str(r) for r in g.treatment_links(quads).filter(F.col("doc_id") != victim).collect()}
+    after = {str(r) for r in g.treatment_links(renamed).filter(F.col("doc_id") != "ZZ-ELSEWHERE").collect()}
+    assert before == after
