@@ -249,9 +249,14 @@ def add_missing_names(taxa: DataFrame, pubs: DataFrame, kb_statements: DataFrame
 
 
 def kb_duplicate_values(kb_statements: DataFrame, prop: str, key: str) -> DataFrame:
-    """Statement values held by two or more distinct items."""
-    pairs = statement_pairs(kb_statements, prop, key=key)
-    return (candidates_by_key(pairs, key).filter(F.col("n_candidates") >= 2)
+    """Statement values held by two or more distinct items.
+
+    Values are counted first (a partial aggregation); item lists are built
+    only for the values held more than once, not for every value of the KB.
+    """
+    pairs = statement_pairs(kb_statements, prop, key=key).distinct()
+    shared = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select(key)
+    return (candidates_by_key(pairs, key, shared)
             .select(key, F.col("n_candidates").alias("n_items"), F.col("candidates").alias("items")))
 
 
