@@ -99,9 +99,14 @@ class SyncRun:
 
     @cached_property
     def _parsed(self) -> tuple[DataFrame, DataFrame]:
-        loaded_ids = self.t.quads.select("doc_id").distinct()
-        files = (self.t.turtle_files.join(self.docs, "doc_id", "left_semi")
-                 .join(loaded_ids, "doc_id", "left_anti"))
+        files = self.t.turtle_files.join(self.docs, "doc_id", "left_semi")
+        # documents already in the store are not parsed again; only the IDs of
+        # the run's files are looked up, by broadcast when they are few
+        ids = files.select("doc_id").distinct()
+        small = bounded_broadcast(ids, MAX_BROADCAST_DOCUMENTS)
+        loaded_ids = self.t.quads.select("doc_id").join(small if small is not None else ids, "doc_id",
+                                                        "left_semi").distinct()
+        files = files.join(loaded_ids, "doc_id", "left_anti")
         path = scratch_path(self.spark, "sync-corpus")
         store_corpus(parse_files(files), path)
         return read_corpus(self.spark, path)
