@@ -41,6 +41,7 @@ from sylva.operators import idmap as im
 from sylva.operators.validate import ShapeValidation
 from sylva.session import bounded_broadcast, cut_lineage, scratch_path, write_back
 from sylva.sources.edits import edit_records, write_edits
+from sylva.sources.idmap_io import write_id_map
 from sylva.sources.ingest import parse_files, read_corpus, store_corpus
 from sylva.sources.tables import Tables
 from sylva.vocab import DEFAULT, DESCRIPTIONS, P_DOI, Vocab
@@ -396,6 +397,24 @@ class SyncRun:
         entities = self.t.kb_entities.unionByName(self.new_entities.select("qid", "lang", "label", "description"))
         return statements, entities
 
+    def write_outputs(self, folder: str, period: str) -> None:
+        """Store the run's outputs under ``folder`` for one period.
+
+        ``id_map``, ``rejects`` and ``issues`` are Parquet tables partitioned by
+        ``period``, where a rerun replaces its own period only; ``edits`` are
+        JSON lines under ``edits/period=<period>``; the next snapshot goes to
+        ``kb_statements`` and ``kb_entities`` under ``next_kb/period=<period>``.
+        """
+        root = folder.rstrip("/")
+        tag = F.lit(period)
+        write_id_map(self.id_map.withColumn("period", tag), f"{root}/id_map")
+        write_id_map(self.rejects.withColumn("period", tag), f"{root}/rejects")
+        write_id_map(self.issues.withColumn("period", tag), f"{root}/issues")
+        write_edits(self.edits, f"{root}/edits/period={period}")
+        statements, entities = self.next_kb
+        statements.write.mode("overwrite").parquet(f"{root}/next_kb/period={period}/kb_statements")
+        entities.write.mode("overwrite").parquet(f"{root}/next_kb/period={period}/kb_entities")
+
 
 def monthly_documents(catalog: DataFrame, date_prefix: str | None, year: int | None,
                       status: str | None) -> DataFrame:

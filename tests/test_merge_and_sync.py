@@ -112,3 +112,19 @@ def test_quarantine_keeps_the_first_reason_by_precedence(spark):
     assert [r["doc_id"] for r in accepted.collect()] == ["D3"]
     assert {r["doc_id"]: (r["reason"], r["detail"]) for r in rejects.collect()} == {
         "D1": ("shape_violation", "x"), "D2": ("unknown_rank", "Genus")}
+
+
+def test_run_outputs_replace_only_their_period(spark, data_dir):
+    from sylva.session import scratch_path
+
+    folder = os.path.join(data_dir, "sf0.001")
+    out = scratch_path(spark, "test-run-outputs")
+    run = sync.backfill_run(spark, folder)
+    run.write_outputs(out, "2024-01")
+    run.write_outputs(out, "2024-02")
+    run.write_outputs(out, "2024-01")
+    id_map = spark.read.parquet(f"{out}/id_map")
+    per_period = {r["period"]: r["count"] for r in id_map.groupBy("period").count().collect()}
+    n = run.id_map.count()
+    assert per_period == {"2024-01": n, "2024-02": n}
+    assert spark.read.parquet(f"{out}/next_kb/period=2024-01/kb_statements").count() > 0
