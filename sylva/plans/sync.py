@@ -466,14 +466,22 @@ def backfill_run(spark: SparkSession, folder: str, manifest: DataFrame | None =
 
 
 def sync_period(spark: SparkSession, folder: str, date_prefix: str = "2021-03", year: int = 2021,
-                status: str = "sp. nov.") -> DataFrame:
-    """Monthly job for one period; returns the period's ID map."""
-    return monthly_run(spark, folder, date_prefix, year, status).id_map
-
-
-def backfill_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill of every fetched Turtle document; returns its ID map."""
-    return backfill_run(spark, folder).id_map
+                status: str = "sp. nov.", output: str | None = None) -> DataFrame:
+    """Monthly job for one period: stores the ID map, rejects, issues, edits and
+    next snapshot under ``output`` (see :meth:`SyncRun.write_outputs`) and
+    returns the stored ID map of the period."""
+    output = output or scratch_path(spark, "sync")
+    monthly_run(spark, folder, date_prefix, year, status).write_outputs(output, date_prefix)
+    return spark.read.parquet(f"{output}/id_map").filter(F.col("period") == date_prefix).drop("period")
+
+
+def backfill_documents(spark: SparkSession, folder: str, output: str | None = None,
+                       period: str = "backfill") -> DataFrame:
+    """Backfill of every fetched Turtle document with the monthly job's outputs,
+    stored under ``output``; returns the stored ID map."""
+    output = output or scratch_path(spark, "backfill")
+    backfill_run(spark, folder).write_outputs(output, period)
+    return spark.read.parquet(f"{output}/id_map").filter(F.col("period") == period).drop("period")
 
 
 def build_id_map(spark: SparkSession, folder: str) -> DataFrame:
