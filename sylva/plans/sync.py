@@ -39,6 +39,7 @@ from sylva.operators import reconcile as rc
 from sylva.operators import statements as stm
 from sylva.operators import idmap as im
 from sylva.operators.validate import ShapeValidation
+from sylva.schemas import ID_MAP
 from sylva.session import bounded_broadcast, cut_lineage, scratch_path, write_back
 from sylva.sources.edits import edit_records, write_edits
 from sylva.sources.idmap_io import write_id_map
@@ -465,6 +466,12 @@ def backfill_run(spark: SparkSession, folder: str, manifest: DataFrame | None =
     return SyncRun(t, docs, BACKFILL, vocab)
 
 
+def _stored_id_map(spark: SparkSession, output: str, period: str) -> DataFrame:
+    """The ID map of one period as stored by :meth:`SyncRun.write_outputs`."""
+    return (spark.read.schema(f"{ID_MAP}, period STRING").parquet(f"{output}/id_map")
+            .filter(F.col("period") == period).drop("period"))
+
+
 def sync_period(spark: SparkSession, folder: str, date_prefix: str = "2021-03", year: int = 2021,
                 status: str = "sp. nov.", output: str | None = None) -> DataFrame:
     """Monthly job for one period: stores the ID map, rejects, issues, edits and
@@ -472,7 +479,7 @@ def sync_period(spark: SparkSession, folder: str, date_prefix: str = "2021-03",
     returns the stored ID map of the period."""
     output = output or scratch_path(spark, "sync")
     monthly_run(spark, folder, date_prefix, year, status).write_outputs(output, date_prefix)
-    return spark.read.parquet(f"{output}/id_map").filter(F.col("period") == date_prefix).drop("period")
+    return _stored_id_map(spark, output, date_prefix)
 
 
 def backfill_documents(spark: SparkSession, folder: str, output: str | None = None,
@@ -481,7 +488,7 @@ def backfill_documents(spark: SparkSession, folder: str, output: str | None = No
     stored under ``output``; returns the stored ID map."""
     output = output or scratch_path(spark, "backfill")
     backfill_run(spark, folder).write_outputs(output, period)
-    return spark.read.parquet(f"{output}/id_map").filter(F.col("period") == period).drop("period")
+    return _stored_id_map(spark, output, period)
 
 
 def build_id_map(spark: SparkSession, folder: str) -> DataFrame:
