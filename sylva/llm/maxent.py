@@ -64,10 +64,15 @@ def context_features(keys: np.ndarray) -> np.ndarray:
                      classes + np.uint64(2) * bucket]).astype(np.int64)
 
 
-def class_log_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    logits = weights[features].sum(axis=0) + bias
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def class_odds(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unnormalised probabilities of all classes for each token, and their sums."""
+    odds = weights[features[0]]
+    for feature in features[1:]:
+        odds += weights[feature]
+    odds += bias
+    odds -= odds.max(axis=1, keepdims=True)
+    np.exp(odds, out=odds)
+    return odds, odds.sum(axis=1)
 
 
 def _train(start, rate: float, batches):
@@ -79,7 +84,8 @@ def _train(start, rate: float, batches):
         features, classes = context_features(keys), (keys & np.uint64(63)).astype(np.int64)
         for a in range(0, len(keys), BATCH):
             batch = features[:, a:a + BATCH]
-            slope = -np.exp(class_log_probabilities(weights, bias, batch))
+            slope, total = class_odds(weights, bias, batch)
+            slope /= -total[:, None]
             slope[np.arange(len(slope)), classes[a:a + BATCH]] += 1
             for feature in batch:
                 order = np.argsort(feature)
@@ -140,8 +146,9 @@ def _score(model, names: list[str], block: int, table: pa.Table, found: pa.Table
         features, classes = context_features(keys), (keys & np.uint64(63)).astype(np.int64)
         score = np.log(seen + 1.0) - inside[classes]
         for a in range(0, len(keys), BATCH):
-            logs = class_log_probabilities(weights, bias, features[:, a:a + BATCH])
-            score[a:a + BATCH] += logs[np.arange(len(logs)), classes[a:a + BATCH]]
+            odds, total = class_odds(weights, bias, features[:, a:a + BATCH])
+            own = odds[np.arange(len(odds)), classes[a:a + BATCH]]
+            score[a:a + BATCH] += np.log(np.maximum(own, 1e-38) / total)
         starts = np.cumsum(lengths) - lengths
         base = np.log10((seen + 1.0) / (tokens.sum() + words.sum() + 1))
         columns = [part.column(k) for k in range(2, part.num_columns)]
