@@ -99,7 +99,7 @@ def _text_features(texts: list[bytes]) -> list[pa.Array]:
 
 
 def fit_toxicity(df: DataFrame, confirmed: str, prior: float, text: str = "text", key: str = "doc_id",
-                 max_positive: int = 4_000, max_unlabelled: int = 12_000) -> PUClassifier:
+                 max_positive: int = 3_000, max_unlabelled: int = 9_000) -> PUClassifier:
     """Fit a classifier on the rows of `df`, where column `confirmed` is true for known toxic texts.
 
     The driver fits on a sample: about `max_positive` confirmed and `max_unlabelled` other rows,
