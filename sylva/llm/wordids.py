@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import cache
 
-import numpy as np
-
 # A word of Latin letters with punctuation after it, which splits between the two.
 LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?*#%&$|]*)")
 PROBES = ["Hello, WORLD it's 12.5%", " état  Größe! niño.\nşi ÆON x2 🎉 é İx ΣΑΣ", "don't <|endoftext|> a|b ...!! we'll", "日本 языки. ǅ"]
@@ -20,7 +19,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordIds(dict):
-    """Maps a word's UTF-8 bytes to its token ids (little-endian 32-bit), worked out when first met.
+    """Maps a word's UTF-8 bytes to its token ids (32-bit), worked out when first met.
 
     Texts of a tokenizer that reads words apart are joined from them. When trial texts show that it
     doesn't, `encode` gives each text to the library as a whole.
@@ -32,7 +31,7 @@ class WordIds(dict):
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.letters = _byte_letters()
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.by_word = self.by_letters = True
         for self.by_letters in (True, False):
             self.clear()
@@ -41,19 +40,18 @@ class WordIds(dict):
                 break
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         parts = LATIN_WORD.fullmatch(text) if self.by_letters else None
-        if parts:
-            letters = "".join(map(self.letters.__getitem__, parts[1].lower().encode()))
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-            if parts[2]:
-                mark = parts[2].encode()
-                ids += self.get(mark) or self._whole(parts[2])
-        else:
+        if not parts:
             ids = self._whole(text)
+        elif parts[2] or not text.islower():  # put together from the lower-case word and the marks
+            ids = self[parts[1].lower().encode()] + (self[parts[2].encode()] if parts[2] else b"")
+        else:
+            letters = word.decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
         if len(self) >= self.max_words:
             self.clear()
         self[word] = ids
