@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from sylva.session import scratch_path
 from sylva.sources import turtle
-from sylva.sources.turtle import TurtleError, parse_turtle
+from sylva.sources.turtle import parse_turtle
 
 PARSED_SCHEMA = ("doc_id STRING, s STRING, p STRING, o STRING, o_kind STRING, o_datatype STRING, "
                  "o_lang STRING, status STRING, detail STRING")
 QUAD_COLUMNS = ["doc_id", "s", "p", "o", "o_kind", "o_datatype", "o_lang"]
 _FLUSH_ROWS = 50_000
+# Whatever a file holds, it may only make that file a reject.
+UNREADABLE = (ValueError, LookupError, RecursionError)
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,9 +44,9 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for doc_id, content in zip(ids, contents):
             try:
                 triples = parse_turtle(content or "")
-            except (TurtleError, RecursionError) as exc:
+            except UNREADABLE as exc:
                 for n, v in zip(names, (doc_id, None, None, None, None, None, None, "parse_error",
-                                        str(exc)[:200])):
+                                        str(exc))):
                     out[n].append(v)
                 continue
             for t in triples:
@@ -135,9 +137,9 @@ def _status_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 parse_turtle(content or "")
                 status.append("ok")
                 detail.append(None)
-            except (TurtleError, RecursionError) as exc:
+            except UNREADABLE as exc:
                 status.append("parse_error")
-                detail.append(str(exc)[:200])
+                detail.append(str(exc))
         yield pa.RecordBatch.from_pydict({"doc_id": ids, "status": status, "detail": detail})
 
 

@@ -11,7 +11,6 @@ escapes, language tags, datatypes, numbers, booleans and comments.
 from __future__ import annotations
 
 import re
-from urllib.parse import urljoin
 
 RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
 XSD = "http://www.w3.org/2001/XMLSchema#"
@@ -35,7 +34,7 @@ _PN_LOCAL = (f"(?:[{_PN_CHARS_U}:0-9]|{_PLX})"
 
 _TOKEN = re.compile(r"""
   (?P<ws>(?:[ \t\r\n]|\#[^\r\n]*)+)
-| (?P<iri><[^<>"{}|^`\\\x00-\x20]*(?:\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|[^<>"{}|^`\\\x00-\x20])*>)
+| (?P<iri><(?:[^<>"{}|^`\\\x00-\x20]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*+>)
 | (?P<long1>\"\"\"(?:[^"\\]|\\.|"(?!""))*\"\"\")
 | (?P<long2>'''(?:[^'\\]|\\.|'(?!''))*''')
 | (?P<str1>"(?:[^"\\\r\n]|\\.)*")
@@ -87,6 +86,40 @@ def _unescape_iri(text: str) -> str:
     return _ESCAPE.sub(repl, text)
 
 
+# Scheme, authority, path, query and fragment, each with its mark.
+_IRI_PARTS = re.compile(r"([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.S)
+
+
+def _without_dots(path: str) -> str:
+    kept: list[str] = []
+    segments = path.split("/")
+    for k, segment in enumerate(segments):
+        last = k == len(segments) - 1
+        if segment == "..":
+            if kept and kept != [""]:
+                kept.pop()
+        if segment not in (".", ".."):
+            kept.append(segment)
+        elif last:
+            kept.append("")
+    return "/".join(kept)
+
+
+def resolve_iri(base: str, relative: str) -> str:
+    """A relative IRI under a base of any scheme (RFC 3986, section 5.2)."""
+    scheme, host, path, query, _ = (x or "" for x in _IRI_PARTS.fullmatch(base).groups())
+    _, own_host, own_path, own_query, fragment = _IRI_PARTS.fullmatch(relative).groups()
+    if own_host is not None:
+        host, path, query = own_host, _without_dots(own_path), own_query or ""
+    elif own_path:
+        folder = "/" if host and not path else path[:path.rfind("/") + 1]
+        path = _without_dots(own_path if own_path.startswith("/") else folder + own_path)
+        query = own_query or ""
+    elif own_query is not None:
+        query = own_query
+    return scheme + host + path + query + (fragment or "")
+
+
 def _tokenize(text: str) -> list[tuple[str, str]]:
     tokens = []
     pos, n = 0, len(text)
@@ -150,7 +183,7 @@ class _Parser:
     def resolve(self, iri: str) -> str:
         if self.base is None or re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*:", iri):
             return iri
-        return urljoin(self.base, iri)
+        return resolve_iri(self.base, iri)
 
     def iri_token(self, text: str) -> str:
         return self.resolve(_unescape_iri(text[1:-1]))
@@ -204,8 +237,9 @@ class _Parser:
     def triples_stmt(self) -> None:
         kind, text = self.peek()
         if text == "[":
+            empty = self.tokens[self.i + 1][1] == "]"
             subject = self.blank_node_property_list()
-            if self.peek()[1] != ".":
+            if empty or self.peek()[1] != ".":  # an empty node alone states nothing and isn't valid
                 self.predicate_object_list(subject)
         else:
             subject = self.subject()

@@ -124,3 +124,19 @@ def test_round_trip_of_generated_triples(rows):
         dtype = None if kind == "iri" else (RDF + "langString" if lang else XSD + "string")
         expected.add(("http://ex.org/" + s, "http://ex.org/" + p, o, kind, dtype, lang))
     assert parsed == expected
+
+
+@pytest.mark.parametrize("base, relative, full", [
+    ("ex://h/d/", "x", "ex://h/d/x"), ("http://a/b/c/d;p?q", "../g", "http://a/b/g"), ("http://a/b/c/d;p?q", "?y", "http://a/b/c/d;p?y"),
+    ("http://a/b/c/d;p?q", "", "http://a/b/c/d;p?q"), ("http://a/b/c/d;p?q", "../../../g", "http://a/g"),
+    ("http://a/b/c/d;p?q", "./", "http://a/b/c/"), ("http://a/b/c/d;p?q", "//g", "http://g"), ("http://a", "x", "http://a/x"),
+    ("http://a/b/c/d;p?q", "#s", "http://a/b/c/d;p?q#s")])
+def test_relative_iris_resolve_under_any_base(base, relative, full):
+    assert {t[0] for t in parse_turtle(f"@base <{base}> . <{relative}> a <ex:c> .")} == {full}
+
+
+def test_odd_files_are_rejected_quickly():
+    for text in ("[] .", "<" + "a" * 200_000, "@base <http://a/> . <x> a"):
+        with pytest.raises(TurtleError):
+            parse_turtle(text)
+    assert parse_turtle("@base <http://a/> . <//[x> a <c> .")
