@@ -6,39 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Most statements one edit record carries; an entity with more changes gets
-# several records. An item such as a monograph cited by many treatments can
-# gather a large share of all changes, and splitting keeps every record, and
-# every task that builds one, bounded.
-MAX_STATEMENTS_PER_EDIT = 500
-
-
-def edit_records(entities: DataFrame, merged: DataFrame,
-                 max_statements: int = MAX_STATEMENTS_PER_EDIT) -> DataFrame:
-    """Group changed statements per entity into edit records.
+def edit_records(entities: DataFrame, merged: DataFrame) -> DataFrame:
+    """One edit record per created or changed entity.
 
     ``entities``: ``qid, is_new, label, description``; ``merged``: merge output
-    with ``action``. An entity gets records when it is new or any of its
-    statements is added, updated or removed. Its changed statements are split
-    into ``n_parts`` records of about ``max_statements`` each by a hash of the
-    statement, so the shuffle key ``(qid, part)`` spreads a heavily edited
-    entity over many tasks; statements within a record are sorted. Part 0
-    carries the label and description.
+    with ``action``. An entity gets a record when it is new or any of its
+    statements is added, updated or removed; those statements are sorted.
     """
     changed = merged.filter(F.col("action").isin("add", "update", "remove"))
-    counts = changed.groupBy("qid").agg(F.count(F.lit(1)).alias("n"))
-    n_parts = counts.select("qid", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(max_statements)))
-                            .cast("int").alias("n_parts"))
     stmt = F.struct("property", "value_type", "value", "lang", "qualifiers", "refs", "action")
-    keyed = (changed.join(n_parts, "qid")
-             .withColumn("part", F.pmod(F.xxhash64(stmt), F.col("n_parts")).cast("int")))
-    stmts = keyed.groupBy("qid", "part").agg(F.sort_array(F.collect_list(stmt)).alias("statements"))
+    stmts = changed.groupBy("qid").agg(F.sort_array(F.collect_list(stmt)).alias("statements"))
     empty = F.array().cast(stmts.schema["statements"].dataType)
-    ents = entities.select("qid", "is_new", "label", "description").withColumn("part", F.lit(0))
-    out = ents.join(stmts, ["qid", "part"], "full_outer").join(n_parts, "qid", "left")
+    out = entities.select("qid", "is_new", "label", "description").join(stmts, "qid", "full_outer")
     return (out.filter(F.coalesce(F.col("is_new"), F.lit(False)) | F.col("statements").isNotNull())
-            .select("qid", "part", F.coalesce(F.col("n_parts"), F.lit(1)).alias("n_parts"),
-                    F.coalesce(F.col("is_new"), F.lit(False)).alias("is_new"), "label", "description",
+            .select("qid", F.coalesce(F.col("is_new"), F.lit(False)).alias("is_new"), "label", "description",
                     F.coalesce(F.col("statements"), empty).alias("statements")))
 
 

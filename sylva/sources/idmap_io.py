@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 ID_MAP_JSON = "MAP<STRING, STRUCT<treatment_qid: STRING, taxon_qid: STRING, publication_qid: STRING>>"
 
@@ -24,8 +25,10 @@ def write_id_map(id_map: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def read_id_map(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read an ID map written by :func:`write_id_map`."""
-    return spark.read.format(fmt).load(path)
+    """Read an ID map written by :func:`write_id_map`; periods are strings, also those that look like dates."""
+    schema = StructType([StructField(f.name, StringType() if f.name == "period" else f.dataType)
+                         for f in spark.read.format(fmt).load(path).schema])
+    return spark.read.format(fmt).schema(schema).load(path)
 
 
 def read_id_map_json(spark: SparkSession, path: str) -> DataFrame:

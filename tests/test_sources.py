@@ -103,16 +103,21 @@ def test_edit_records_round_trip(spark):
     assert back["new:taxon:1"]["label"] == "Aus bus"
 
 
-def test_edit_records_split_a_heavily_edited_entity(spark):
+def test_a_heavily_edited_entity_has_one_record(spark):
     merged = spark.range(2000).selectExpr(
         "'Q1' AS qid", "'P921' AS property", "'item' AS value_type", "concat('Q', id + 100) AS value",
         "CAST(NULL AS STRING) AS lang", "CAST(array() AS ARRAY<STRUCT<property: STRING, value: STRING>>) AS qualifiers",
         "CAST(array() AS ARRAY<ARRAY<STRUCT<property: STRING, value: STRING>>>) AS refs", "'add' AS action")
-    entities = spark.createDataFrame([], "qid STRING, is_new BOOLEAN, label STRING, description STRING")
-    edits = edit_records(entities, merged, max_statements=500).collect()
-    assert len(edits) == 4 and {r["n_parts"] for r in edits} == {4}
-    assert sum(len(r["statements"]) for r in edits) == 2000
-    assert len({s["value"] for r in edits for s in r["statements"]}) == 2000
+    entities = spark.createDataFrame([("Q1", True, "Aus", "taxon")], "qid STRING, is_new BOOLEAN, label STRING, description STRING")
+    edits = edit_records(entities, merged).collect()
+    assert [(r["qid"], r["is_new"], r["label"]) for r in edits] == [("Q1", True, "Aus")]
+    assert [s["value"] for s in edits[0]["statements"]] == sorted(f"Q{k + 100}" for k in range(2000))
+
+
+def test_periods_that_look_like_dates_stay_strings(spark, tmp_path):
+    path = str(tmp_path / "map")
+    write_id_map(spark.createDataFrame([("u1", "Q1", "Q2", "Q3", "2024-04-23")], ID_MAP), path)
+    assert [r["period"] for r in read_id_map(spark, path).collect()] == ["2024-04-23"]
 
 
 def test_turtle_folder_with_manifest(spark, tmp_path):
