@@ -16,19 +16,13 @@ from pyspark.sql import functions as F
 from sylva.session import scratch_path
 
 
-class RoundLimitExceeded(RuntimeError):
-    """A fixed point was not reached within the allowed number of rounds."""
-
-
-def fixed_point(seed: DataFrame, step: Callable[[DataFrame], DataFrame], keys: list[str],
-                max_rounds: int = 10_000) -> DataFrame:
+def fixed_point(seed: DataFrame, step: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
     """Least fixed point of ``seed ∪ step(new rows)``, de-duplicated on ``keys``.
 
     ``step`` maps the rows added in the last round to candidate rows with the
     same columns. Each round writes only its new rows, as one more folder of a
     table read back as a whole, so no round rewrites what earlier rounds found.
-    The loop raises :class:`RoundLimitExceeded` rather than return an
-    unfinished result.
+    The loop ends because the rows that ``step`` can find are finite.
     """
     spark = seed.sparkSession
     base = scratch_path(spark, "fixpoint")
@@ -45,16 +39,14 @@ def fixed_point(seed: DataFrame, step: Callable[[DataFrame], DataFrame], keys: l
         return spark.read.schema(schema).parquet(*paths)
 
     frontier = add(seed.dropDuplicates(keys))
-    for _ in range(max_rounds):
+    while True:
         fresh = step(frontier).dropDuplicates(keys).join(known().select(*keys), keys, "left_anti")
         frontier = add(fresh.select(*schema.fieldNames()))
         if frontier.isEmpty():
             return known()
-    raise RoundLimitExceeded(f"no fixed point after {max_rounds} rounds")
 
 
-def transitive_closure(edges: DataFrame, group: list[str], src: list[str], dst: list[str],
-                       max_rounds: int = 64) -> DataFrame:
+def transitive_closure(edges: DataFrame, group: list[str], src: list[str], dst: list[str]) -> DataFrame:
     """Every ``src -> dst`` pair joined by one or more edges within one ``group``.
 
     Repeated squaring: each round composes all known pairs with all known pairs,
@@ -80,11 +72,10 @@ def transitive_closure(edges: DataFrame, group: list[str], src: list[str], dst:
         return spark.read.schema(schema).parquet(*paths)
 
     add(edges.select(*cols).distinct())
-    for _ in range(max_rounds):
+    while True:
         pairs = known()
         left = pairs.select(*group, *src, *[F.col(d).alias(m) for d, m in zip(dst, mids)])
         right = pairs.select(*group, *[F.col(s).alias(m) for s, m in zip(src, mids)], *dst)
         composed = left.join(right, [*group, *mids]).select(*cols).distinct()
         if add(composed.join(pairs, cols, "left_anti")).isEmpty():
             return known()
-    raise RoundLimitExceeded(f"no closure after {max_rounds} rounds")

@@ -49,8 +49,9 @@ def merge_statements(kb: DataFrame, proposed: DataFrame,
     """
     kb_n = _normalise(kb.select(*IDENTITY, "refs"))
     prop_n = _normalise(proposed.select(*IDENTITY, "refs"))
-    prop = (prop_n.groupBy(*IDENTITY)
-            .agg(F.array_distinct(F.flatten(F.collect_list("refs"))).alias("p_refs")))
+    # blocks are made distinct before they are gathered: a widely cited statement repeats few of them
+    blocks = prop_n.select(*IDENTITY, F.explode_outer("refs").alias("block")).distinct()
+    prop = blocks.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("block")).alias("p_refs"))
     items = bounded_broadcast(prop.select("qid").distinct(), max_broadcast_items)
     if items is None:
         return _merge(kb_n, prop, good_ref)

@@ -30,7 +30,7 @@ def publication_fanout(quads: DataFrame, vocab: Vocab = DEFAULT, k: int = 100) -
                     (F.coalesce(F.col("n_quads"), F.lit(0)) / total).alias("share")))
 
 
-def name_ancestry(quads: DataFrame, vocab: Vocab = DEFAULT, max_rounds: int = 10_000) -> DataFrame:
+def name_ancestry(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
     """Every ancestor of every name along parent links, with the shortest depth.
 
     Breadth-first: round ``d`` extends the pairs found at depth ``d - 1`` by one
@@ -45,7 +45,7 @@ def name_ancestry(quads: DataFrame, vocab: Vocab = DEFAULT, max_rounds: int = 10
                 .select("doc_id", "name", F.col("parent").alias("ancestor"),
                         (F.col("depth") + 1).alias("depth")))
 
-    return fixed_point(seed, step, ["doc_id", "name", "ancestor"], max_rounds).select(
+    return fixed_point(seed, step, ["doc_id", "name", "ancestor"]).select(
         "doc_id", "name", "ancestor", F.col("depth").cast("int"))
 
 

@@ -34,10 +34,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Iterative jobs cut their lineage there, so it must be on storage every
     executor can reach; a cluster names it. When the session names none, the
     folder ``_checkpoints`` under the session's warehouse folder (where the
-    session keeps its managed tables) is used and recorded in the session.
+    session keeps its managed tables) is used and recorded in a local session;
+    on a cluster that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext
