@@ -126,9 +126,13 @@ def landing_page_latest(spark: SparkSession, pages_path: str, output: str, check
 # -- Turtle ingestion ------------------------------------------------------------
 
 def _parse_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Parse the files of one micro-batch; keep the latest fetch of each document."""
-    latest = pick_one(batch, ["doc_id"], [F.col("fetched_at").desc()])
-    return parse_files(latest).join(latest.select("doc_id", "fetched_at"), "doc_id")
+    """Parse every fetch of one micro-batch. Which one counts is decided when the log is read,
+    so a malformed fetch never hides a good one that came in the same batch."""
+    fetch = F.to_json(F.struct("doc_id", F.unix_micros("fetched_at").alias("t")))
+    parsed = parse_files(pick_one(batch, ["doc_id", "fetched_at"], [F.col("content")])
+                         .select(fetch.alias("doc_id"), "content"))
+    key = F.from_json("doc_id", "doc_id STRING, t LONG")
+    return parsed.withColumn("fetched_at", F.timestamp_micros(key["t"])).withColumn("doc_id", key["doc_id"])
 
 
 def current_corpus(log: DataFrame) -> tuple[DataFrame, DataFrame]:
