@@ -42,7 +42,6 @@ from sylva.operators.validate import ShapeValidation
 from sylva.schemas import ID_MAP
 from sylva.session import bounded_broadcast, cut_lineage, scratch_path, write_back
 from sylva.sources.edits import edit_records, write_edits
-from sylva.sources.idmap_io import write_id_map
 from sylva.sources.ingest import parse_files, read_corpus, store_corpus
 from sylva.sources.tables import Tables
 from sylva.vocab import DEFAULT, DESCRIPTIONS, P_DOI, Vocab
@@ -125,15 +124,13 @@ class SyncRun:
             # directly, each with its own predicates and columns pushed down
             return self._loaded
         quads = self._loaded if not self.parse_fetched else self._loaded.unionByName(self._parsed[0])
-        # one file per shuffle partition, each holding whole documents sorted by
-        # document, so every later stage scans in parallel and skips row groups
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return write_back(quads.repartition(n, "doc_id").sortWithinPartitions("doc_id", "p"), "run-quads")
+        # files of a size that adaptive execution chooses, sorted by document, so every later stage scans in parallel and skips row groups
+        return write_back(quads.hint("rebalance", "doc_id").sortWithinPartitions("doc_id", "p"), "run-quads")
 
     @cached_property
     def load_rejects(self) -> DataFrame:
         files = self.t.turtle_files.select("doc_id")
-        missing = (self.docs.join(self.t.quads.select("doc_id"), "doc_id", "left_anti")
+        missing = (self.docs.join(self.t.quads.select("doc_id").distinct(), "doc_id", "left_anti")
                    .join(files, "doc_id", "left_anti")
                    .select("doc_id", F.lit("missing_document").alias("reason"), F.lit(None).cast("string").alias("detail")))
         if not self.parse_fetched:
@@ -233,16 +230,16 @@ class SyncRun:
             return df.select("doc_id", F.lit(name).alias("reason"),
                              (detail if detail is not None else F.lit(None)).cast("string").alias("detail"))
 
-        loaded_docs = self.quads.select("doc_id").distinct()
         parts = [self.load_rejects]
         if self.options.validate:
             bad = self.validation.filter(~F.col("conforms"))
             parts.append(reason(bad, "shape_violation", F.array_join("reasons", "; ")))
-        parts.append(reason(loaded_docs.join(self.links, "doc_id", "left_anti"), "no_links"))
+        # every selected document counts, also one whose file parsed to an empty graph
+        parts.append(reason(self.docs.join(self.links, "doc_id", "left_anti"), "no_links"))
         p = self.publications
         if self.options.title_fallback:
             parts.append(reason(p.filter(F.col("route") == "no_article"), "no_article"))
-            parts.append(reason(p.filter((F.col("route") == "created") & F.col("pub_time").isNull()),
+            parts.append(reason(p.filter(F.col("route").isin("created", "title", "ambiguous") & F.col("pub_time").isNull()),
                                 "bad_pub_date"))
         parts.append(reason(p.filter(F.col("route").isin("ambiguous", "unresolved")), "no_publication",
                             F.col("route")))
@@ -314,20 +311,30 @@ class SyncRun:
         # stored once: the merge sizes it, splits the snapshot by it and joins it
         return write_back(out, "run-proposed")
 
+    @cached_property
+    def created_articles(self) -> DataFrame:
+        """The record that describes each article created from a document's own metadata."""
+        first = (self.mapped.filter(F.col("route") == "created").groupBy("publication_qid")
+                 .agg(F.min("doc_id").alias("doc_id")))
+        return self.records.join(first, "doc_id")
+
+    @cached_property
+    def new_journals(self) -> DataFrame:
+        """Journals of created articles that the KB lacks, with their provisional items."""
+        return (self.journals.filter(F.col("status") == "new").select("journal")
+                .join(self.created_articles.select("journal").distinct(), "journal", "left_semi")
+                .select("journal", md5_id("new:journal:", "journal").alias("qid")))
+
     def _article_parts(self, m: DataFrame) -> list[DataFrame]:
         parts = []
-        created = m.filter(F.col("route") == "created").select("doc_id", "publication_qid", "title")
         if self.options.title_fallback:
-            rep = created.groupBy("publication_qid").agg(F.min("doc_id").alias("doc_id"))
-            recs = self.records.join(rep, "doc_id")
-            arts = stm.article_statements(recs, self.journals, subject="publication_qid")
+            recs, minted = self.created_articles, self.new_journals
+            known = self.journals.filter(F.col("status") == "matched").select("journal", "qid")
+            journals = known.unionByName(minted).withColumn("status", F.lit("matched"))
+            arts = stm.article_statements(recs, journals, subject="publication_qid")
             parts.append(arts.withColumnRenamed("subject", "qid").select(*STATEMENT_COLUMNS))
-            journals_new = self.journals.filter(F.col("status") == "new").join(
-                recs.select("journal").distinct(), "journal", "left_semi")
-            js = stm.journal_statements(journals_new, recs)
-            jmap = journals_new.select(F.col("journal").alias("subject"),
-                                       md5_id("new:journal:", "journal").alias("qid"))
-            parts.append(self._with_qid(js, jmap))
+            js = stm.journal_statements(minted.withColumn("status", F.lit("new")), recs)
+            parts.append(self._with_qid(js, minted.withColumnRenamed("journal", "subject")))
         reg = m.filter(F.col("route") == "registry").groupBy("publication_qid", "doi_key") \
             .agg(F.min("doc_id").alias("doc_id"))
         dedup = rc.doi_registry_dedup(self.t.doi_registry)
@@ -372,11 +379,8 @@ class SyncRun:
                        F.lit(DESCRIPTIONS["article"]).alias("description")))
         out = treat.unionByName(taxa).unionByName(arts).unionByName(reg)
         if self.options.title_fallback:
-            created = m.filter(F.col("route") == "created").select("doc_id")
-            journals = (self.records.join(created, "doc_id", "left_semi").select("journal").distinct()
-                        .join(self.journals.filter(F.col("status") == "new"), "journal", "left_semi")
-                        .select(md5_id("new:journal:", "journal").alias("qid"), F.col("journal").alias("label"),
-                                F.lit(DESCRIPTIONS["journal"]).alias("description")))
+            journals = self.new_journals.select("qid", F.col("journal").alias("label"),
+                                                F.lit(DESCRIPTIONS["journal"]).alias("description"))
             out = out.unionByName(journals)
         return out.withColumn("lang", F.lit("en")).withColumn("is_new", F.lit(True))
 
@@ -389,7 +393,10 @@ class SyncRun:
     def issues(self) -> DataFrame:
         validation = (self.validation if self.options.validate
                       else self.spark.createDataFrame([], "doc_id STRING, conforms BOOLEAN, reasons ARRAY<STRING>"))
-        return mg.curation_issues(validation, self.publications, self.titles, self.journals, self.records)
+        # a run that matches by DOI only has no ambiguous titles or journals to report
+        needed = F.lit(self.options.title_fallback)
+        return mg.curation_issues(validation, self.publications, self.titles.filter(needed),
+                                  self.journals.filter(needed), self.records)
 
     @cached_property
     def next_kb(self) -> tuple[DataFrame, DataFrame]:
@@ -407,10 +414,9 @@ class SyncRun:
         ``kb_statements`` and ``kb_entities`` under ``next_kb/period=<period>``.
         """
         root = folder.rstrip("/")
-        tag = F.lit(period)
-        write_id_map(self.id_map.withColumn("period", tag), f"{root}/id_map")
-        write_id_map(self.rejects.withColumn("period", tag), f"{root}/rejects")
-        write_id_map(self.issues.withColumn("period", tag), f"{root}/issues")
+        # whole folders are replaced, so a rerun that has no rejects left leaves none behind
+        for name, table in (("id_map", self.id_map), ("rejects", self.rejects), ("issues", self.issues)):
+            table.write.mode("overwrite").parquet(f"{root}/{name}/period={period}")
         write_edits(self.edits, f"{root}/edits/period={period}")
         statements, entities = self.next_kb
         statements.write.mode("overwrite").parquet(f"{root}/next_kb/period={period}/kb_statements")
