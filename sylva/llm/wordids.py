@@ -25,7 +25,7 @@ class WordIds(dict):
     doesn't, `encode` gives each text to the library as a whole.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
