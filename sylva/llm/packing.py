@@ -9,9 +9,7 @@ a task's last few sequences are shorter than the window, at powers of two.
 from __future__ import annotations
 
 import os
-from collections import defaultdict
 from functools import partial
-from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -28,12 +26,13 @@ K1, B = 1.2, 0.75
 
 
 class ShardIndex:
-    """Inverted index over one shard's documents, given as arrays of word numbers."""
+    """Inverted index over one shard's documents, given as arrays of word hashes."""
 
     def __init__(self, docs: list[np.ndarray], query_terms: int):
         lengths = np.array([len(d) for d in docs])
         doc = np.repeat(np.arange(len(docs)), lengths)
-        keys, tf = np.unique(np.concatenate(docs).astype(np.int64) * len(docs) + doc, return_counts=True)
+        number = np.unique(np.concatenate(docs), return_inverse=True)[1]
+        keys, tf = np.unique(number * len(docs) + doc, return_counts=True)
         term, self.doc = np.divmod(keys, len(docs))
         first = np.flatnonzero(np.concatenate([[True], term[1:] != term[:-1]])[:len(term)])
         df = np.diff(first, append=len(term))
@@ -104,12 +103,11 @@ def _pack(path: str, end_id: int, window: int, query_terms: int, shard_bytes: in
         return pa.RecordBatch.from_arrays(out, names=names)
 
     for part in text_slices(batches, "text_", shard_bytes):
-        numbers = defaultdict(count().__next__)
         ids, docs = [], []
         for text in text_bytes(part, "text_"):
             split = text.split()
             ids.append(ids_of.encode(text, split) + end)
-            docs.append(np.fromiter(map(numbers.__getitem__, split), np.int32, len(split)))
+            docs.append(np.fromiter(map(crc32, split), np.uint32, len(split)))
         tokens = [len(i) // 4 for i in ids]
         done = []
         for doc in reading_order(ShardIndex(docs, query_terms), tokens, window, filled):
