@@ -90,7 +90,9 @@ def _train(start, rate: float, batches):
             for feature in batch:
                 order = np.argsort(feature)
                 first = np.flatnonzero(np.diff(feature[order], prepend=-1))
-                total, rows = np.add.reduceat(slope[order], first), feature[order[first]]
+                # running sums give each feature's total faster than a sum for each run of rows
+                upto = np.cumsum(slope[order], axis=0)[np.append(first[1:], len(order)) - 1]
+                total, rows = np.diff(upto, axis=0, prepend=np.float32(0)), feature[order[first]]
                 squares[rows] += (total ** 2).sum(axis=1)
                 weights[rows] += rate * total / np.sqrt(squares[rows])[:, None]
         tokens += len(keys)
