@@ -123,41 +123,63 @@ def treatment_links(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
             .select("doc_id", "treatment", "taxon", "publication").distinct())
 
 
-def focus_links(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
-    """``(doc_id, taxon, link)`` for every link from the document's own treatment IRI."""
-    return (quads.filter(F.col("p").isin(list(vocab.link_predicates))
-                         & (F.col("s") == treatment_iri(vocab)))
-            .select("doc_id", F.col("o").alias("taxon"), F.col("p").alias("link")).distinct())
+def _own_or(rows: DataFrame, focus: DataFrame | None, vocab: Vocab) -> DataFrame:
+    """Rows whose subject is the treatment that its document is read from: the one that
+    ``focus`` (``doc_id, treatment``) names, or without it the document's own IRI."""
+    if focus is None:
+        return rows.filter(F.col("s") == treatment_iri(vocab))
+    return rows.join(focus.select("doc_id", F.col("treatment").alias("s")), ["doc_id", "s"], "left_semi")
 
 
-def primary_taxa(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
+def focus_links(quads: DataFrame, vocab: Vocab = DEFAULT, focus: DataFrame | None = None) -> DataFrame:
+    """``(doc_id, taxon, link)`` for every link from the treatment a document is read from."""
+    links = quads.filter(F.col("p").isin(list(vocab.link_predicates)))
+    return _own_or(links, focus, vocab).select("doc_id", F.col("o").alias("taxon"), F.col("p").alias("link")).distinct()
+
+
+def primary_taxa(quads: DataFrame, vocab: Vocab = DEFAULT, links: DataFrame | None = None) -> DataFrame:
     """One taxon per document: the smallest defined concept, else the smallest linked one."""
-    links = focus_links(quads, vocab)
+    links = links if links is not None else focus_links(quads, vocab)
     return (links.groupBy("doc_id")
             .agg(F.coalesce(F.min(F.when(F.col("link") == vocab.defines, F.col("taxon"))),
                             F.min("taxon")).alias("primary_taxon"),
                  F.count_distinct("taxon").alias("n_taxa")))
 
 
-def taxon_lineage(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
+def name_nodes(quads: DataFrame, node: str, vocab: Vocab = DEFAULT) -> DataFrame:
+    """The distinct naming facts of each node of a document, gathered into one row.
+
+    One scan and one shuffle serve every predicate that a name derivation follows.
+    """
+    naming = F.col("p").isin(vocab.has_taxon_name, vocab.has_parent_name) | F.startswith(F.col("p"), F.lit(DWC))
+    return (quads.filter(naming).groupBy("doc_id", "s").agg(F.collect_set(F.struct("p", "o")).alias("facts"))
+            .withColumnRenamed("s", node))
+
+
+def _values(predicate: Column | str) -> Column:
+    """The objects that a node's ``facts`` hold for a predicate."""
+    p = F.lit(predicate) if isinstance(predicate, str) else predicate
+    return F.transform(F.filter("facts", lambda f: f["p"] == p), lambda f: f["o"])
+
+
+def taxon_lineage(quads: DataFrame, vocab: Vocab = DEFAULT, links: DataFrame | None = None) -> DataFrame:
     """Concept → name → parent name, each name read at its own rank.
 
     ``lookup_name`` is parent name + space + epithet for rank ``species``, else the
     epithet. Rows without a parent or without the rank-named value are dropped.
     """
-    concepts = focus_links(quads, vocab).select("doc_id", "taxon").distinct()
-    has_name = edges(quads, vocab.has_taxon_name, "taxon", "name")
-    rank = edges(quads, DWC + "rank", "name", "rank")
-    parent = edges(quads, vocab.has_parent_name, "name", "parent")
-    prank = rank.withColumnRenamed("name", "parent").withColumnRenamed("rank", "parent_rank")
-    year = edges(quads, DWC + "authorityYear", "taxon", "year")
-    rows = (concepts.join(has_name, ["doc_id", "taxon"])
-            .join(rank, ["doc_id", "name"])
-            .join(parent, ["doc_id", "name"])
-            .join(prank, ["doc_id", "parent"]))
-    rows = lookup_by_predicate(rows, quads, "name", "rank", "epithet", how="inner")
-    rows = lookup_by_predicate(rows, quads, "parent", "parent_rank", "parent_name", how="inner")
-    rows = rows.join(year, ["doc_id", "taxon"], "left")
+    links = links if links is not None else focus_links(quads, vocab)
+    rows = (links.select("doc_id", "taxon").distinct()
+            .join(name_nodes(quads, "taxon", vocab), ["doc_id", "taxon"])
+            .withColumn("name", F.explode(_values(vocab.has_taxon_name)))
+            .withColumn("year", F.explode_outer(_values(DWC + "authorityYear"))).drop("facts")
+            .join(name_nodes(quads, "name", vocab), ["doc_id", "name"])
+            .withColumn("parent", F.explode(_values(vocab.has_parent_name)))
+            .withColumn("rank", F.explode(_values(DWC + "rank")))
+            .withColumn("epithet", F.explode(_values(F.concat(F.lit(DWC), F.col("rank"))))).drop("facts")
+            .join(name_nodes(quads, "parent", vocab), ["doc_id", "parent"])
+            .withColumn("parent_rank", F.explode(_values(DWC + "rank")))
+            .withColumn("parent_name", F.explode(_values(F.concat(F.lit(DWC), F.col("parent_rank"))))))
     return (rows.select("doc_id", "taxon", "rank", "epithet", "parent_rank", "parent_name", "year")
             .distinct()
             .withColumn("lookup_name",
@@ -166,18 +188,19 @@ def taxon_lineage(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
                         .otherwise(F.col("epithet"))))
 
 
-def taxon_attributes(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
+def taxon_attributes(quads: DataFrame, vocab: Vocab = DEFAULT, links: DataFrame | None = None) -> DataFrame:
     """A linked concept's rank, genus, species, year and its name at a non-species rank.
 
     ``asserted_name`` is genus + space + species for rank ``species`` (both needed),
     otherwise the concept's own value at its rank.
     """
-    concepts = focus_links(quads, vocab).select("doc_id", "taxon").distinct()
-    rank = edges(quads, DWC + "rank", "taxon", "rank")
-    rows = concepts.join(rank, ["doc_id", "taxon"])
+    links = links if links is not None else focus_links(quads, vocab)
+    rows = (links.select("doc_id", "taxon").distinct()
+            .join(name_nodes(quads, "taxon", vocab), ["doc_id", "taxon"])
+            .withColumn("rank", F.explode(_values(DWC + "rank")))
+            .withColumn("own_name", F.explode_outer(_values(F.concat(F.lit(DWC), F.col("rank"))))))
     for field, column in (("genus", "genus"), ("species", "species"), ("authorityYear", "year")):
-        rows = rows.join(edges(quads, DWC + field, "taxon", column), ["doc_id", "taxon"], "left")
-    rows = lookup_by_predicate(rows, quads, "taxon", "rank", "own_name", how="left")
+        rows = rows.withColumn(column, F.explode_outer(_values(DWC + field)))
     return (rows.select("doc_id", "taxon", "rank", "genus", "species", "own_name", "year").distinct()
             .withColumn("asserted_name",
                         F.when(F.col("rank") == "species",
@@ -227,7 +250,7 @@ def name_edges(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
     return edges(quads, vocab.has_parent_name, "name", "parent", literal=False)
 
 
-def document_publications(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
-    """Per document, the smallest ``publishedIn`` object of its own treatment IRI."""
-    return (quads.filter((F.col("p") == vocab.published_in) & (F.col("s") == treatment_iri(vocab)))
+def document_publications(quads: DataFrame, vocab: Vocab = DEFAULT, focus: DataFrame | None = None) -> DataFrame:
+    """Per document, the smallest ``publishedIn`` object of the treatment it is read from."""
+    return (_own_or(quads.filter(F.col("p") == vocab.published_in), focus, vocab)
             .groupBy("doc_id").agg(F.min("o").alias("publication")))

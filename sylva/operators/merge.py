@@ -19,70 +19,66 @@ def has_stated_in(block: Column) -> Column:
 
 
 def _normalise(df: DataFrame) -> DataFrame:
-    return (df.withColumn("qualifiers", F.array_sort(F.coalesce(
-                F.col("qualifiers"), F.array().cast("array<struct<property:string,value:string>>"))))
-            .withColumn("refs", F.coalesce(
-                F.col("refs"), F.array().cast("array<array<struct<property:string,value:string>>>"))))
+    """Identity columns and references in one order: qualifiers, the pairs of each block, and blocks sorted."""
+    empty_refs = F.array().cast("array<array<struct<property:string,value:string>>>")
+    return df.select(
+        *IDENTITY[:-1],
+        F.array_sort(F.coalesce("qualifiers", F.array().cast("array<struct<property:string,value:string>>")))
+        .alias("qualifiers"),
+        F.array_sort(F.transform(F.coalesce("refs", empty_refs), lambda block: F.array_sort(block))).alias("refs"))
+
+
+def _united(refs: Column) -> Column:
+    """Aggregate: the distinct reference blocks of a group, sorted. Equal lists fall together
+    before the shuffle, so a widely repeated statement gathers few of them."""
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(refs))))
+
+
+def unite_statements(statements: DataFrame) -> DataFrame:
+    """Statements equal in all but their references become one that has the blocks of all."""
+    return _normalise(statements).groupBy(*IDENTITY).agg(_united(F.col("refs")).alias("refs"))
 
 
 # Proposals of one run touch few items compared with the snapshot. Up to this
-# many items, their IDs are broadcast so untouched statements skip the shuffle.
-MAX_BROADCAST_ITEMS = 2_000_000
+# many items, their IDs are broadcast (some 20 MB) so that the snapshot is split without a shuffle.
+MAX_BROADCAST_ITEMS = 500_000
+
+
+def split_by_items(kb: DataFrame, proposed: DataFrame,
+                   max_broadcast_items: int = MAX_BROADCAST_ITEMS) -> tuple[DataFrame, DataFrame]:
+    """``(touched, untouched)``: the statements of items that have a proposal, and all others."""
+    ids = proposed.select("qid").distinct()
+    small = bounded_broadcast(ids, max_broadcast_items)
+    items = ids if small is None else small
+    return kb.join(items, "qid", "left_semi"), kb.join(items, "qid", "left_anti")
 
 
 def merge_statements(kb: DataFrame, proposed: DataFrame,
-                     good_ref: Callable[[Column], Column] = has_stated_in,
-                     max_broadcast_items: int = MAX_BROADCAST_ITEMS) -> DataFrame:
+                     good_ref: Callable[[Column], Column] = has_stated_in) -> DataFrame:
     """Upsert ``proposed`` statements (``qid`` + statement columns) into ``kb``.
 
     Identity is ``(qid, property, value_type, value, lang, qualifiers)``, null-safe,
-    with qualifiers sorted. Proposals of one identity are combined first, uniting
-    their reference blocks. Actions: ``add`` (proposed only), ``update`` (both, and
-    the proposal brings a new block), ``keep`` (both with nothing new, or existing
-    only with no proposal for its property, or with a good reference), ``remove``
-    (existing only, something else proposed for its property, no good reference).
-
-    Statements of items with no proposal are kept as they are. When the proposed
-    items are few enough to broadcast, those statements are set aside by a
-    broadcast semi-join and never shuffled; otherwise the whole snapshot takes
-    part in one shuffle join.
+    with qualifiers sorted; statements of one identity become one, with the
+    distinct reference blocks of all. Actions: ``add`` (proposed only), ``update``
+    (both, and the proposal brings a new block), ``keep`` (both with nothing new,
+    or existing only with no proposal for its property, or with a good
+    reference), ``remove`` (existing only, something else proposed for its
+    property, no good reference).
     """
-    kb_n = _normalise(kb.select(*IDENTITY, "refs"))
-    prop_n = _normalise(proposed.select(*IDENTITY, "refs"))
-    # blocks are made distinct before they are gathered: a widely cited statement repeats few of them
-    blocks = prop_n.select(*IDENTITY, F.explode_outer("refs").alias("block")).distinct()
-    prop = blocks.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("block")).alias("p_refs"))
-    items = bounded_broadcast(prop.select("qid").distinct(), max_broadcast_items)
-    if items is None:
-        return _merge(kb_n, prop, good_ref)
-    untouched = (kb_n.join(items, "qid", "left_anti")
-                 .select(*IDENTITY, "refs", F.lit("keep").alias("action")))
-    return _merge(kb_n.join(items, "qid", "left_semi"), prop, good_ref).unionByName(untouched)
-
-
-def _merge(kb_n: DataFrame, prop: DataFrame, good_ref: Callable[[Column], Column]) -> DataFrame:
-    cond = [kb_n[c].eqNullSafe(prop[c]) for c in IDENTITY]
-    joined = kb_n.alias("k").join(prop.alias("p"), cond, "full_outer")
-    ident = [F.coalesce(F.col(f"k.{c}"), F.col(f"p.{c}")).alias(c) for c in IDENTITY]
-    both = joined.select(
-        *ident,
-        F.col("k.refs").alias("k_refs"), F.col("p_refs"),
-        F.col("k.qid").isNotNull().alias("in_kb"), F.col("p.qid").isNotNull().alias("in_prop"))
-    touched = (prop.select("qid", "property").distinct().withColumn("touched", F.lit(True)))
+    rows = _normalise(kb).withColumn("old", F.lit(True)).unionByName(
+        _normalise(proposed).withColumn("old", F.lit(False)))
+    both = rows.groupBy(*IDENTITY).agg(
+        F.bool_or("old").alias("in_kb"), F.bool_or(~F.col("old")).alias("in_prop"),
+        _united(F.when(F.col("old"), F.col("refs"))).alias("k_refs"), _united(F.col("refs")).alias("refs"))
     # one (item, property) can hold many statements, e.g. main subjects of a
     # monograph, so the small side is broadcast when its size allows
+    touched = proposed.select("qid", "property").distinct().withColumn("touched", F.lit(True))
     small = bounded_broadcast(touched, MAX_BROADCAST_ITEMS)
     both = both.join(small if small is not None else touched, ["qid", "property"], "left")
-    united = F.array_union(F.coalesce(F.col("k_refs"), F.array()), F.coalesce(F.col("p_refs"), F.array()))
-    adds_block = F.size(F.array_except(F.col("p_refs"), F.col("k_refs"))) > 0
-    good = F.exists(F.col("k_refs"), good_ref)
     action = (F.when(~F.col("in_kb"), "add")
-              .when(F.col("in_prop"), F.when(adds_block, "update").otherwise("keep"))
-              .when(F.col("touched").isNull(), "keep")
-              .when(good, "keep").otherwise("remove"))
-    refs = F.when(F.col("in_prop") & F.col("in_kb"), united).when(F.col("in_prop"), F.col("p_refs")) \
-        .otherwise(F.col("k_refs"))
-    return both.select(*IDENTITY, refs.alias("refs"), action.alias("action"))
+              .when(F.col("in_prop"), F.when(F.size("refs") > F.size("k_refs"), "update").otherwise("keep"))
+              .when(F.col("touched").isNull() | F.exists("k_refs", good_ref), "keep").otherwise("remove"))
+    return both.select(*IDENTITY, "refs", action.alias("action"))
 
 
 def merged_snapshot(merged: DataFrame) -> DataFrame:

@@ -265,7 +265,7 @@ def doi_registry_dedup(registry: DataFrame) -> DataFrame:
     filled = (F.col("title").isNotNull().cast("int") + F.col("pub_date").isNotNull().cast("int")
               + F.col("authors").isNotNull().cast("int"))
     order = F.struct((-filled).alias("f"), F.col("doi"), F.col("title").isNull().alias("tn"),
-                     F.col("title"), F.col("pub_date").isNull().alias("dn"), F.col("pub_date"))
+                     F.col("title"), F.col("pub_date").isNull().alias("dn"), F.col("pub_date"), F.col("authors"))
     row = F.struct("doi", "title", "pub_date", "authors")
     best = (registry.withColumn("doi_key", F.upper("doi")).groupBy("doi_key")
             .agg(F.min_by(row, order).alias("r"), F.count(F.lit(1)).alias("n_rows")))

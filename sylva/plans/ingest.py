@@ -30,7 +30,7 @@ def load_rejects(catalog: DataFrame, files: DataFrame, quads: DataFrame) -> Data
     bad = status.filter("bad").select("doc_id", F.lit("parse_error").alias("reason"))
     listed = catalog.select("doc_id").distinct()
     missing = (listed.join(files.select("doc_id"), "doc_id", "left_anti")
-               .join(quads.select("doc_id"), "doc_id", "left_anti")
+               .join(quads.select("doc_id").distinct(), "doc_id", "left_anti")
                .select("doc_id", F.lit("missing_document").alias("reason")))
     return bad.unionByName(missing)
 
