@@ -86,30 +86,23 @@ def merged_snapshot(merged: DataFrame) -> DataFrame:
     return merged.filter(F.col("action") != "remove").drop("action")
 
 
-def curation_issues(validation: DataFrame, publications: DataFrame, titles: DataFrame,
-                    journals: DataFrame, records: DataFrame) -> DataFrame:
+def curation_issues(rejects: DataFrame, titles: DataFrame, journals: DataFrame) -> DataFrame:
     """Curator reports, one row per ``(kind, subject)``.
 
-    ``shape_violation`` per failing document, ``no_publication`` per document whose
-    publication cannot be resolved or created, ``ambiguous_article`` per ambiguous
-    title and ``ambiguous_journal`` per ambiguous journal, listing candidates.
+    ``shape_violation`` and ``no_publication`` per document rejected for that
+    reason, ``ambiguous_article`` per ambiguous title and ``ambiguous_journal``
+    per ambiguous journal, whose body lists the candidates.
     """
-    shape = (validation.filter(~F.col("conforms"))
-             .select(F.lit("shape_violation").alias("kind"), F.col("doc_id").alias("subject"),
-                     F.format_string("Shape violation in %s", F.col("doc_id")).alias("title"),
-                     F.array_join("reasons", "\n").alias("body")))
-    nopub = (publications.filter(F.col("publication_qid").isNull())
-             .select(F.lit("no_publication").alias("kind"), F.col("doc_id").alias("subject"),
-                     F.format_string("No publication for %s", F.col("doc_id")).alias("title"),
-                     F.format_string("route %s, DOI %s", F.col("route"),
-                                     F.coalesce(F.col("doi_key"), F.lit(""))).alias("body")))
-    amb_art = (titles.filter(F.col("status") == "ambiguous")
-               .groupBy("title").agg(F.first("candidates").alias("candidates"))
-               .select(F.lit("ambiguous_article").alias("kind"), F.col("title").alias("subject"),
-                       F.format_string("Ambiguous article title: %s", F.col("title")).alias("title"),
-                       F.array_join("candidates", " ").alias("body")))
-    amb_jour = (journals.filter(F.col("status") == "ambiguous")
-                .select(F.lit("ambiguous_journal").alias("kind"), F.col("journal").alias("subject"),
-                        F.format_string("Ambiguous journal: %s", F.col("journal")).alias("title"),
-                        F.array_join("candidates", " ").alias("body")))
-    return shape.unionByName(nopub).unionByName(amb_art).unionByName(amb_jour)
+    documents = (rejects.filter(F.col("reason").isin("shape_violation", "no_publication"))
+                 .select(F.col("reason").alias("kind"), F.col("doc_id").alias("subject"),
+                         F.concat(F.replace("reason", F.lit("_"), F.lit(" ")), F.lit(" in "), "doc_id").alias("title"),
+                         F.col("detail").alias("body")))
+
+    def ambiguous(matches: DataFrame, key: str, kind: str) -> DataFrame:
+        return (matches.filter(F.col("status") == "ambiguous")
+                .select(F.lit(kind).alias("kind"), F.col(key).alias("subject"),
+                        F.concat(F.lit(f"Ambiguous {key}: "), F.col(key)).alias("title"),
+                        F.array_join("candidates", " ").alias("body")).distinct())
+
+    return (documents.unionByName(ambiguous(titles, "title", "ambiguous_article"))
+            .unionByName(ambiguous(journals, "journal", "ambiguous_journal")))

@@ -86,7 +86,7 @@ def match_taxa(names: DataFrame, kb_statements: DataFrame) -> DataFrame:
         matched_by.alias("matched_by"),
         F.coalesce(F.when(F.col("l_qid").isNotNull(), F.col("l_n")), F.col("a_n"), F.lit(0))
         .cast("bigint").alias("n_candidates"),
-        "lookup_name", "asserted_name")
+        *[c for c in names.columns if c not in ("doc_id", "taxon")])
 
 
 def link_parent_taxa(lineage: DataFrame, kb_statements: DataFrame) -> DataFrame:

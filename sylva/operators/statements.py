@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sylva.functions.text import col_, dashed_uuid, md5_id, page_range
+from sylva.functions.text import col_, dashed_uuid, md5_id, page_range, strip_unicode
 from sylva.functions.times import pub_time, year_time
-from sylva.vocab import (DESCRIPTIONS, P_AUTHOR_NAME, P_EXACT_MATCH, P_INSTANCE_OF, P_ISSUE,
+from sylva.vocab import (DESCRIPTIONS, P_AUTHOR_NAME, P_DOI, P_EXACT_MATCH, P_INSTANCE_OF, P_ISSUE,
                          P_MAIN_SUBJECT, P_ORDINAL, P_PAGES, P_PARENT_TAXON, P_PUB_DATE,
                          P_PUBLISHED_IN, P_RANK, P_SOURCE_ID, P_STATED_IN, P_TAXON_NAME,
                          P_TAXON_YEAR, P_TITLE, P_TREATMENT, Q_ARTICLE, Q_JOURNAL, Q_TAXON,
@@ -100,6 +100,28 @@ def article_statements(records: DataFrame, journals: DataFrame, subject: Column
     return df.select(col_(subject).alias("subject"), F.inline(arr))
 
 
+def registry_article_statements(records: DataFrame) -> DataFrame:
+    """Statements of an article item created from a DOI registry record.
+
+    ``records`` has ``publication_qid, doi_key, title, pub_date, authors`` and the
+    ``doc_id`` of the document cited as source. Null and blank author names are
+    skipped; the others are numbered from 1 and copied as stored.
+    """
+    df = records.withColumn("__refs", F.array(src_block(dashed_uuid("doc_id"))))
+    refs = F.col("__refs")
+    fixed = F.array(
+        stmt(P_INSTANCE_OF, "item", Q_ARTICLE, refs),
+        stmt(P_DOI, "external_id", F.col("doi_key"), refs),
+        stmt(P_TITLE, "monolingual", F.nullif("title", F.lit("")), refs, lang="en"),
+        stmt(P_PUB_DATE, "time", pub_time("pub_date"), refs),
+    )
+    names = F.filter(F.coalesce("authors", F.array().cast("array<string>")), lambda a: strip_unicode(a) != "")
+    authors = F.transform(names, lambda a, i: stmt(
+        P_AUTHOR_NAME, "string", a, refs, qualifiers=F.array(pair(P_ORDINAL, (i + 1).cast("string")))))
+    return df.select(F.col("publication_qid").alias("subject"), F.inline(
+        F.filter(F.concat(fixed, authors), lambda s: s["value"].isNotNull())))
+
+
 def journal_statements(journals: DataFrame, records: DataFrame) -> DataFrame:
     """Type and title of each journal no typed KB journal matches."""
     new = journals.filter(F.col("status") == "new").select("journal")

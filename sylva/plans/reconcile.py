@@ -21,7 +21,7 @@ def match_treatments(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -
 def match_taxa(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> DataFrame:
     t = Tables(spark, folder)
     names = g.compose_taxon_names(t.quads, vocab)
-    return rc.match_taxa(names, t.kb_statements).drop("lookup_name", "asserted_name")
+    return rc.match_taxa(names, t.kb_statements).drop("lookup_name", "asserted_name", "names_differ")
 
 
 def link_parent_taxa(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> DataFrame:

@@ -44,28 +44,38 @@ from sylva.session import bounded_broadcast, cut_lineage, scratch_path, write_ba
 from sylva.sources.edits import edit_records, write_edits
 from sylva.sources.ingest import parse_files, read_corpus, store_corpus
 from sylva.sources.tables import Tables
-from sylva.vocab import DEFAULT, DESCRIPTIONS, P_DOI, Vocab
+from sylva.vocab import DEFAULT, DESCRIPTIONS, Vocab
 
 # Reject reasons, most important first; a document gets the first that applies.
 REJECT_PRECEDENCE = ("missing_document", "parse_error", "shape_violation", "no_links", "no_article",
                      "bad_pub_date", "no_publication", "no_lineage", "no_name", "unknown_rank")
 
+# Routes that rely on a document's own article record, so that its date must be valid.
+TITLE_ROUTES = ("title", "ambiguous", "created")
+
 STATEMENT_COLUMNS = ["qid", "property", "value_type", "value", "lang", "qualifiers", "refs"]
 
 
 @dataclass(frozen=True)
 class SyncOptions:
-    """Differences between the monthly job and the backfill."""
+    """What sets the kinds of runs apart.
+
+    ``validate``: documents that break the shape rules are rejected. ``doi_only``:
+    publications match by DOI only, without cached items, titles or journals.
+    ``any_treatment``: a document whose own treatment IRI links nothing is read from
+    the smallest treatment that does. ``update_existing``: treatments that have an
+    item get their statements proposed again.
+    """
 
     validate: bool = True
-    use_known_publications: bool = True
-    title_fallback: bool = True
-    update_existing_treatments: bool = False
+    doi_only: bool = False
+    any_treatment: bool = False
+    update_existing: bool = False
 
 
 MONTHLY = SyncOptions()
-BACKFILL = SyncOptions(validate=False, use_known_publications=False, title_fallback=False,
-                       update_existing_treatments=True)
+CORPUS = SyncOptions(validate=False)
+BACKFILL = SyncOptions(validate=False, doi_only=True, any_treatment=True, update_existing=True)
 
 
 # A run's document list is broadcast to select its quads when it has at most
@@ -151,45 +161,47 @@ class SyncRun:
 
     @cached_property
     def links(self) -> DataFrame:
-        """One treatment per document (its own IRI, else the smallest) with the
-        smallest publication of that treatment."""
-        tl = g.treatment_links(self.quads, self.vocab)
-        focus = g.treatment_iri(self.vocab)
-        chosen = (tl.groupBy("doc_id").agg(F.min_by("treatment", F.struct(
-            (F.col("treatment") != focus).alias("not_focus"), F.col("treatment"))).alias("treatment_uri")))
-        pubs = (tl.groupBy("doc_id", F.col("treatment").alias("treatment_uri"))
-                .agg(F.min("publication").alias("publication")))
-        out = chosen.join(pubs, ["doc_id", "treatment_uri"])
+        """The treatment that each document is read from, with its smallest publication."""
+        q, own = self.quads, g.treatment_iri(self.vocab)
+        if self.options.validate:  # the shape rules say what a treatment must link
+            out = g.document_publications(q, self.vocab).withColumn("treatment_uri", own)
+        else:
+            links = g.treatment_links(q, self.vocab).withColumn("other", F.col("treatment") != own)
+            if not self.options.any_treatment:
+                links = links.filter(~F.col("other"))
+            first = F.min(F.struct("other", "treatment", "publication"))
+            out = (links.groupBy("doc_id").agg(first.alias("l"))
+                   .select("doc_id", F.col("l.treatment").alias("treatment_uri"), "l.publication"))
         return cut_lineage(out.withColumn(
             "dashed_uuid", dashed_uuid(strip_base("treatment_uri", self.vocab.treatment_base))))
 
     @cached_property
     def all_taxa(self) -> DataFrame:
         """Every taxon linked from a document's treatment, with its names, year,
-        rank and parent, and whether it is the document's primary taxon."""
-        q = self.quads
-        primary = g.primary_taxa(q, self.vocab).select("doc_id", F.col("primary_taxon").alias("taxon"),
-                                                        F.lit(True).alias("is_primary"))
-        linked = g.focus_links(q, self.vocab).select("doc_id", F.col("taxon").alias("primary_taxon")).distinct()
-        # read by several of the joins below, so each is computed once
-        lineage = write_back(g.taxon_lineage(q, self.vocab), "run-lineage")
-        attributes = write_back(g.taxon_attributes(q, self.vocab), "run-attributes")
-        names = g.compose_taxon_names(q, self.vocab, linked, lineage, attributes)
-        matched = rc.match_taxa(names, self.t.kb_statements)
-        ranks = (rc.lookup_ranks(attributes, self.t.kb_statements, self.t.kb_entities)
-                 .groupBy("doc_id", "taxon").agg(lowest_qid("rank_qid").alias("rank_qid"),
-                                                 F.min("rank").alias("rank")))
-        parents = (rc.link_parent_taxa(lineage, self.t.kb_statements)
-                   .groupBy("doc_id", "taxon").agg(lowest_qid("parent_qid").alias("parent_qid")))
-        years = attributes.groupBy("doc_id", "taxon").agg(F.min("year").alias("year"))
-        has_lineage = lineage.select("doc_id", "taxon").distinct().withColumn("has_lineage", F.lit(True))
-        out = (matched.join(ranks, ["doc_id", "taxon"], "left")
-               .join(parents, ["doc_id", "taxon"], "left")
-               .join(years, ["doc_id", "taxon"], "left")
-               .join(has_lineage, ["doc_id", "taxon"], "left"))
-        return cut_lineage(out.join(primary, ["doc_id", "taxon"], "left")
-                           .withColumn("is_primary", F.coalesce(F.col("is_primary"), F.lit(False)))
-                           .withColumn("taxon_qid", F.coalesce(F.col("qid"), md5_id("new:taxon:", "asserted_name"))))
+        rank and parent (the smallest of each), and whether it is the document's primary taxon."""
+        q, taxon = self.quads, ["doc_id", "taxon"]
+        focus = (self.links.select("doc_id", F.col("treatment_uri").alias("treatment"))
+                 if self.options.any_treatment else None)
+        links = write_back(g.focus_links(q, self.vocab, focus), "run-taxon-links")
+        lineage = g.taxon_lineage(q, self.vocab, links).groupBy(*taxon).agg(
+            F.min("lookup_name").alias("lookup_name"), F.min("parent_name").alias("parent_name"),
+            F.bool_or(F.lit(True)).alias("has_lineage"))
+        attributes = g.taxon_attributes(q, self.vocab, links).groupBy(*taxon).agg(
+            F.min("asserted_name").alias("asserted_name"), F.min("year").alias("year"), F.min("rank").alias("rank"))
+        primary = g.primary_taxa(q, self.vocab, links).select("doc_id", F.col("primary_taxon").alias("taxon"),
+                                                               F.lit(True).alias("is_primary"))
+        # stored, because matching reads the names several times
+        named = write_back(links.select(*taxon).distinct().join(lineage, taxon, "left").join(attributes, taxon, "left")
+                           .join(primary, taxon, "left"), "run-taxa")
+        parents = rc.taxon_name_candidates(self.t.kb_statements, named.select(F.col("parent_name").alias("name")))
+        ranks = rc.rank_items(self.t.kb_statements, self.t.kb_entities)
+        return cut_lineage(
+            rc.match_taxa(named, self.t.kb_statements)
+            .join(parents.select(F.col("name").alias("parent_name"), F.col("qid").alias("parent_qid")),
+                  "parent_name", "left")
+            .withColumn("rank_label", F.lower("rank")).join(ranks, "rank_label", "left")
+            .withColumn("is_primary", F.coalesce("is_primary", F.lit(False)))
+            .withColumn("taxon_qid", F.coalesce("qid", md5_id("new:taxon:", "asserted_name"))))
 
     @cached_property
     def taxa(self) -> DataFrame:
@@ -203,14 +215,10 @@ class SyncRun:
         pubs = self.links.select("doc_id", "publication")
         res = rc.resolve_publications(pubs, self.records, self.t.known_publications, self.t.kb_statements,
                                       self.t.kb_entities, self.t.doi_registry,
-                                      use_known=o.use_known_publications, use_title=o.title_fallback)
+                                      use_known=not o.doi_only, use_title=not o.doi_only)
         dates = self.records.select("doc_id", pub_time("pub_date").alias("pub_time"))
         return cut_lineage(res.join(dates, "doc_id", "left"))
 
-    @cached_property
-    def titles(self) -> DataFrame:
-        return rc.match_articles_by_title(self.records, self.t.kb_entities)
-
     @cached_property
     def journals(self) -> DataFrame:
         return rc.match_journals(self.records, self.t.kb_entities, self.t.kb_statements)
@@ -231,22 +239,19 @@ class SyncRun:
                              (detail if detail is not None else F.lit(None)).cast("string").alias("detail"))
 
         parts = [self.load_rejects]
+        p, tx = self.publications, self.taxa
         if self.options.validate:
-            bad = self.validation.filter(~F.col("conforms"))
-            parts.append(reason(bad, "shape_violation", F.array_join("reasons", "; ")))
-        # every selected document counts, also one whose file parsed to an empty graph
-        parts.append(reason(self.docs.join(self.links, "doc_id", "left_anti"), "no_links"))
-        p = self.publications
-        if self.options.title_fallback:
-            parts.append(reason(p.filter(F.col("route") == "no_article"), "no_article"))
-            parts.append(reason(p.filter(F.col("route").isin("created", "title", "ambiguous") & F.col("pub_time").isNull()),
-                                "bad_pub_date"))
+            # a document without a verdict has an empty graph, which never conforms
+            verdicts = self.docs.join(self.validation, "doc_id", "left").filter(~F.coalesce("conforms", F.lit(False)))
+            parts.append(reason(verdicts, "shape_violation", F.array_join("reasons", "; ")))
+            parts.append(reason(self.docs.join(self.links, "doc_id", "left_anti"), "no_article"))
+        else:
+            parts.append(reason(self.docs.join(self.links, "doc_id", "left_anti"), "no_links"))
+        parts.append(reason(p.filter(F.col("route") == "no_article"), "no_article"))
+        parts.append(reason(p.filter(F.col("route").isin(*TITLE_ROUTES) & F.col("pub_time").isNull()), "bad_pub_date"))
         parts.append(reason(p.filter(F.col("route").isin("ambiguous", "unresolved")), "no_publication",
                             F.col("route")))
-        tx = self.taxa
-        with_links = self.links.select("doc_id")
-        parts.append(reason(with_links.join(tx, "doc_id", "left_anti"), "no_lineage"))
-        parts.append(reason(tx.filter(F.col("has_lineage").isNull()), "no_lineage"))
+        parts.append(reason(self.docs.join(tx.filter("has_lineage"), "doc_id", "left_anti"), "no_lineage"))
         parts.append(reason(tx.filter(F.col("asserted_name").isNull()), "no_name"))
         parts.append(reason(tx.filter(F.col("rank_qid").isNull()), "unknown_rank", F.col("rank")))
         return cut_lineage(quarantine(self.docs, parts)[1])
@@ -267,15 +272,23 @@ class SyncRun:
 
     @cached_property
     def mapped_taxa(self) -> DataFrame:
-        """Taxa of accepted documents that get statements: the primary taxon, and
-        every other linked taxon whose name, rank and lineage are complete."""
+        """Taxa of accepted documents that get statements: those with a lineage, a name and a known rank."""
         m = self.mapped.select("doc_id", "treatment_qid", "publication_qid", "dashed_uuid")
-        cols = ["doc_id", "taxon", "taxon_qid", F.col("status").alias("taxon_status"), "asserted_name",
-                "year", "rank_qid", "parent_qid"]
-        primary = self.mapped.select("doc_id", "taxon").join(self.taxa.select(*cols), ["doc_id", "taxon"])
-        others = self.all_taxa.filter(~F.col("is_primary") & F.col("asserted_name").isNotNull()
-                                      & F.col("rank_qid").isNotNull() & F.col("has_lineage").isNotNull())
-        return primary.unionByName(others.select(*cols)).join(m, "doc_id")
+        complete = self.all_taxa.filter(F.col("has_lineage") & F.col("asserted_name").isNotNull()
+                                        & F.col("rank_qid").isNotNull())
+        return complete.select("doc_id", "taxon", "taxon_qid", F.col("status").alias("taxon_status"), "asserted_name",
+                               "year", "rank_qid", "parent_name", "parent_qid").join(m, "doc_id")
+
+    @cached_property
+    def taxon_statements(self) -> DataFrame:
+        return stm.taxon_statements(self.mapped_taxa.withColumnRenamed("asserted_name", "name")).distinct()
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Every selected document with its reject reason, or else its three items."""
+        return (self.docs.join(self.rejects.select("doc_id", "reason"), "doc_id", "left")
+                .join(self.mapped.select("doc_id", *im.ITEMS), "doc_id", "left")
+                .select("doc_id", "reason", *im.ITEMS))
 
     # -- outputs -----------------------------------------------------------
     @cached_property
@@ -293,18 +306,16 @@ class SyncRun:
         """All proposed statements of accepted documents, keyed by item ID, stored."""
         m = self.mapped
         parts = []
-        treat = m if self.options.update_existing_treatments else m.filter(F.col("treatment_is_new"))
+        treat = m if self.options.update_existing else m.filter(F.col("treatment_is_new"))
         treat = treat.select("treatment_uri", "dashed_uuid", "treatment_qid").distinct()
         parts.append(self._with_qid(stm.treatment_statements(treat),
                                     treat.select(F.col("treatment_uri").alias("subject"),
                                                  F.col("treatment_qid").alias("qid"))))
         mt = self.mapped_taxa
-        taxa = mt.select("taxon_qid", F.col("asserted_name").alias("name"), "year", "rank_qid", "parent_qid",
-                         "treatment_qid", "publication_qid", "dashed_uuid")
-        parts.append(stm.taxon_statements(taxa).withColumnRenamed("subject", "qid").select(*STATEMENT_COLUMNS))
+        parts.append(self.taxon_statements.withColumnRenamed("subject", "qid").select(*STATEMENT_COLUMNS))
         parts.append(stm.main_subject_statements(mt.select("publication_qid", "taxon_qid", "dashed_uuid"))
                      .withColumnRenamed("subject", "qid").select(*STATEMENT_COLUMNS))
-        parts.extend(self._article_parts(m))
+        parts.extend(self._article_parts())
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
@@ -318,43 +329,52 @@ class SyncRun:
                  .agg(F.min("doc_id").alias("doc_id")))
         return self.records.join(first, "doc_id")
 
+    @cached_property
+    def article_journals(self) -> DataFrame:
+        """The journal item of each created article; none where the journal is unknown or ambiguous."""
+        new = F.col("status") == "new"
+        journals = self.journals.filter(F.col("status") != "ambiguous").select(
+            "journal", F.when(new, md5_id("new:journal:", "journal")).otherwise(F.col("qid")).alias("journal_qid"),
+            new.alias("is_new"))
+        return (self.created_articles.select("publication_qid", "doc_id", "journal").join(journals, "journal")
+                .select("publication_qid", "doc_id", "journal", "journal_qid", "is_new"))
+
     @cached_property
     def new_journals(self) -> DataFrame:
         """Journals of created articles that the KB lacks, with their provisional items."""
-        return (self.journals.filter(F.col("status") == "new").select("journal")
-                .join(self.created_articles.select("journal").distinct(), "journal", "left_semi")
-                .select("journal", md5_id("new:journal:", "journal").alias("qid")))
+        return self.article_journals.filter("is_new").select("journal", F.col("journal_qid").alias("qid")).distinct()
 
-    def _article_parts(self, m: DataFrame) -> list[DataFrame]:
-        parts = []
-        if self.options.title_fallback:
-            recs, minted = self.created_articles, self.new_journals
-            known = self.journals.filter(F.col("status") == "matched").select("journal", "qid")
-            journals = known.unionByName(minted).withColumn("status", F.lit("matched"))
-            arts = stm.article_statements(recs, journals, subject="publication_qid")
-            parts.append(arts.withColumnRenamed("subject", "qid").select(*STATEMENT_COLUMNS))
-            js = stm.journal_statements(minted.withColumn("status", F.lit("new")), recs)
-            parts.append(self._with_qid(js, minted.withColumnRenamed("journal", "subject")))
-        reg = m.filter(F.col("route") == "registry").groupBy("publication_qid", "doi_key") \
-            .agg(F.min("doc_id").alias("doc_id"))
-        dedup = rc.doi_registry_dedup(self.t.doi_registry)
-        rrec = (reg.join(dedup, "doi_key")
-                .select("doc_id", "publication_qid", F.col("doi"), "title", "pub_date",
-                        F.coalesce(F.col("authors"), F.array().cast("array<string>")).alias("authors"),
-                        F.lit(None).cast("string").alias("issue"), F.lit(None).cast("string").alias("start_page"),
-                        F.lit(None).cast("string").alias("end_page"), F.lit(None).cast("string").alias("journal")))
-        no_journals = self.spark.createDataFrame([], "journal STRING, qid STRING, status STRING")
-        rs = stm.article_statements(rrec, no_journals, subject="publication_qid")
-        parts.append(rs.withColumnRenamed("subject", "qid").select(*STATEMENT_COLUMNS))
-        doi = rrec.select(F.col("publication_qid").alias("subject"), "doc_id", "doi")
-        doi_stmt = stm.emit(doi, "subject", [stm.stmt(P_DOI, "external_id", F.upper(F.col("doi")),
-                                                      F.array(stm.src_block(dashed_uuid("doc_id"))))])
-        parts.append(doi_stmt.withColumnRenamed("subject", "qid").select(*STATEMENT_COLUMNS))
-        return parts
+    @cached_property
+    def registry_articles(self) -> DataFrame:
+        """The registry record of each article known only from there, with the smallest document citing it."""
+        cited = (self.publications.filter(F.col("route") == "registry").groupBy("doi_key", "publication_qid")
+                 .agg(F.min("doc_id").alias("doc_id")))
+        return cited.join(rc.doi_registry_dedup(self.t.doi_registry), "doi_key")
+
+    def _article_parts(self) -> list[DataFrame]:
+        journals = self.article_journals.select("journal", F.col("journal_qid").alias("qid")).distinct()
+        created = stm.article_statements(self.created_articles, journals.withColumn("status", F.lit("matched")),
+                                         subject="publication_qid")
+        titles = stm.journal_statements(self.new_journals.withColumn("status", F.lit("new")), self.records)
+        used = self.mapped.select("publication_qid").distinct()
+        registry = stm.registry_article_statements(self.registry_articles.join(used, "publication_qid", "left_semi"))
+        return [created.withColumnRenamed("subject", "qid").select(*STATEMENT_COLUMNS),
+                self._with_qid(titles, self.new_journals.withColumnRenamed("journal", "subject")),
+                registry.withColumnRenamed("subject", "qid").select(*STATEMENT_COLUMNS)]
+
+    @cached_property
+    def _kb(self) -> tuple[DataFrame, DataFrame]:
+        return mg.split_by_items(self.t.kb_statements, self.proposed)
+
+    @cached_property
+    def merged_items(self) -> DataFrame:
+        """The statements of every item that has a proposal, each with its merge action."""
+        return cut_lineage(mg.merge_statements(self._kb[0], self.proposed))
 
     @cached_property
     def merged(self) -> DataFrame:
-        return cut_lineage(mg.merge_statements(self.t.kb_statements, self.proposed))
+        """All statements with their merge action; those of items without a proposal are kept."""
+        return self.merged_items.unionByName(mg.unite_statements(self._kb[1]).withColumn("action", F.lit("keep")))
 
     @cached_property
     def new_entities(self) -> DataFrame:
@@ -372,37 +392,47 @@ class SyncRun:
                 .agg(F.min("title").alias("label"))
                 .select(F.col("publication_qid").alias("qid"), "label",
                         F.lit(DESCRIPTIONS["article"]).alias("description")))
-        reg = (m.filter(F.col("route") == "registry").select("publication_qid", "doi_key").distinct()
-               .join(rc.doi_registry_dedup(self.t.doi_registry).select("doi_key", "title"), "doi_key", "left")
-               .groupBy("publication_qid").agg(F.min("title").alias("label"))
-               .select(F.col("publication_qid").alias("qid"), "label",
+        reg = (self.registry_articles.join(m.select("publication_qid").distinct(), "publication_qid", "left_semi")
+               .select(F.col("publication_qid").alias("qid"), F.col("title").alias("label"),
                        F.lit(DESCRIPTIONS["article"]).alias("description")))
         out = treat.unionByName(taxa).unionByName(arts).unionByName(reg)
-        if self.options.title_fallback:
-            journals = self.new_journals.select("qid", F.col("journal").alias("label"),
-                                                F.lit(DESCRIPTIONS["journal"]).alias("description"))
-            out = out.unionByName(journals)
+        journals = self.new_journals.select("qid", F.col("journal").alias("label"),
+                                            F.lit(DESCRIPTIONS["journal"]).alias("description"))
+        out = out.unionByName(journals)
         return out.withColumn("lang", F.lit("en")).withColumn("is_new", F.lit(True))
 
     @cached_property
     def edits(self) -> DataFrame:
         ents = self.new_entities.select("qid", "is_new", "label", "description")
-        return edit_records(ents, self.merged)
+        return edit_records(ents, self.merged_items)
 
     @cached_property
     def issues(self) -> DataFrame:
-        validation = (self.validation if self.options.validate
-                      else self.spark.createDataFrame([], "doc_id STRING, conforms BOOLEAN, reasons ARRAY<STRING>"))
-        # a run that matches by DOI only has no ambiguous titles or journals to report
-        needed = F.lit(self.options.title_fallback)
-        return mg.curation_issues(validation, self.publications, self.titles.filter(needed),
-                                  self.journals.filter(needed), self.records)
+        """Curator reports; titles and journals count only for documents that got as far as needing them."""
+        earlier = REJECT_PRECEDENCE[:REJECT_PRECEDENCE.index("no_publication")]
+        needed = (self.publications.filter(F.col("route").isin(*TITLE_ROUTES))
+                  .join(self.rejects.filter(F.col("reason").isin(*earlier)), "doc_id", "left_anti"))
+        records = self.records.join(needed, "doc_id", "left_semi")
+        return mg.curation_issues(self.rejects, rc.match_articles_by_title(records, self.t.kb_entities),
+                                  rc.match_journals(records, self.t.kb_entities, self.t.kb_statements))
+
+    @cached_property
+    def edit_rows(self) -> DataFrame:
+        """The run's edits, one row per changed statement and per created item."""
+        changes = self.merged_items.filter(F.col("action") != "keep").select(
+            F.col("qid").alias("subject"), F.col("action").alias("kind"), "property", "value_type", "value", "lang",
+            "qualifiers")
+        created = self.new_entities.select(F.col("qid").alias("subject"), F.lit("create").alias("kind"),
+                                           F.col("label").alias("value"), "lang")
+        return changes.unionByName(created, allowMissingColumns=True).distinct()
 
     @cached_property
     def next_kb(self) -> tuple[DataFrame, DataFrame]:
-        """``(statements, entities)`` of the next snapshot."""
-        statements = mg.merged_snapshot(self.merged)
-        entities = self.t.kb_entities.unionByName(self.new_entities.select("qid", "lang", "label", "description"))
+        """``(statements, entities)`` of the next snapshot. Statements of items without a
+        proposal pass as they are, without a shuffle."""
+        statements = mg.merged_snapshot(self.merged_items).unionByName(self._kb[1])
+        entities = self.t.kb_entities.unionByName(
+            self.new_entities.filter(F.col("label").isNotNull()).select("qid", "lang", "label", "description"))
         return statements, entities
 
     def write_outputs(self, folder: str, period: str) -> None:
@@ -460,8 +490,8 @@ def quarantine(docs: DataFrame, failures: list[DataFrame],
 
 
 def corpus_run(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> SyncRun:
-    """The monthly job's stages over every document of the loaded quad store."""
-    return SyncRun(Tables(spark, folder), None, MONTHLY, vocab)
+    """Reconciliation and proposals for every document of the loaded quad store."""
+    return SyncRun(Tables(spark, folder), None, CORPUS, vocab)
 
 
 def backfill_run(spark: SparkSession, folder: str, manifest: DataFrame | None = None,
@@ -511,16 +541,13 @@ def document_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def curation_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Curator reports for every loaded document."""
-    return corpus_run(spark, folder).issues
+    return SyncRun(Tables(spark, folder), None, MONTHLY).issues
 
 
 def taxon_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Proposed statements of the taxa of every mapped loaded document: the
     primary taxon and each other complete linked taxon."""
-    mt = corpus_run(spark, folder).mapped_taxa
-    taxa = mt.select("taxon_qid", F.col("asserted_name").alias("name"), "year", "rank_qid", "parent_qid",
-                     "treatment_qid", "publication_qid", "dashed_uuid")
-    return stm.taxon_statements(taxa)
+    return corpus_run(spark, folder).taxon_statements
 
 
 def main_subject_statements(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,11 +20,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the input tables under one folder."""
+    """Lazy accessors for the input tables under one folder; ``replaced`` tables stand in for stored ones."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **replaced: DataFrame):
         self.spark = spark
         self.folder = folder
+        self.__dict__.update(replaced)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUTS:
