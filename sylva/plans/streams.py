@@ -32,7 +32,7 @@ def landing_page_latest_stream(spark: SparkSession, folder: str, output: str | N
 def turtle_ingest_stream(spark: SparkSession, folder: str, output: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
     """Quads of fetched Turtle files, ingested continuously in fetch order."""
-    quads, _ = jobs.turtle_ingest(spark, table_path(folder, "turtle_files"),
+    quads, _ = jobs.turtle_ingest(spark, [table_path(folder, "turtle_files"), table_path(folder, "turtle_refetches")],
                                   output or scratch_path(spark, "corpus-log"),
                                   checkpoint or scratch_path(spark, "corpus-log-state"))
     return quads

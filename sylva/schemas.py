@@ -13,6 +13,7 @@ INPUTS: dict[str, str] = {
                          "family STRING, status STRING, indexed_at TIMESTAMP",
     "quads": "doc_id STRING, s STRING, p STRING, o STRING, o_kind STRING, o_datatype STRING, o_lang STRING",
     "turtle_files": "doc_id STRING, path STRING, fetched_at TIMESTAMP, content STRING",
+    "turtle_refetches": "doc_id STRING, path STRING, fetched_at TIMESTAMP, content STRING",
     "landing_pages": "url STRING, fetched_at TIMESTAMP, status_code INT, html STRING",
     "kb_entities": "qid STRING, lang STRING, label STRING, description STRING",
     "kb_statements": "qid STRING, property STRING, value_type STRING, value STRING, lang STRING, "

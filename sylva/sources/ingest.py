@@ -56,7 +56,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 out["status"].append("ok")
                 out["detail"].append(None)
             # one marker per parsed file, so a file with an empty graph is still known as loaded
-            for n, v in zip(names, (doc_id, None, None, None, None, None, None, "parsed", None)):
+            for n, v in zip(names, (doc_id, None, None, None, None, None, None, "parsed", content)):
                 out[n].append(v)
             if len(out["doc_id"]) >= _FLUSH_ROWS:
                 yield flush()
@@ -66,19 +66,17 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Parse ``(doc_id, content)`` rows; quads have status ``ok``, each parsed file
-    one ``parsed`` marker row, and each failed file one ``parse_error`` row with a
-    detail message."""
+    one ``parsed`` marker row with its content as detail, and each failed file one
+    ``parse_error`` row with a detail message."""
     return spread(files.select("doc_id", "content")).mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Spread files over all task slots when the input has fewer partitions than
-    slots (for example one large Parquet row group), since parsing is CPU-bound;
-    an input that is already split is left as it is, with no shuffle."""
-    slots = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < slots:
-        return files.repartition(slots)
-    return files
+    """Deal files out evenly over at least as many tasks as there are slots, since parsing is
+    CPU-bound and one large row group would keep a single task busy."""
+    spark = files.sparkSession
+    return files.repartition(max(spark.sparkContext.defaultParallelism,
+                                 int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,7 +91,8 @@ def store_corpus(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store parsed rows once, partitioned by status, so later stages read quads,
     markers or rejects without parsing again. Rows are sorted by document within
     each file, so a filter on ``doc_id`` skips row groups by their statistics."""
-    (parsed.sortWithinPartitions("doc_id")
+    detail = F.when(F.col("status") != "parsed", F.col("detail"))
+    (parsed.withColumn("detail", detail).sortWithinPartitions("doc_id")
      .write.mode(mode).partitionBy("status").parquet(path))
 
 

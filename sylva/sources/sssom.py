@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 # required arguments of :func:`write_sssom`.
 DEFAULT_METADATA = {
     "mapping_set_title": "Treatment knowledge-base mappings",
-    "mapping_set_description": ("Mappings between treatment IRIs and knowledge-base items representing "
-                                "treatments, taxa and publications, with the predicates "
-                                "skos:exactMatch, cito:isEvidenceFor and cito:cites."),
+    "mapping_set_description": "For each taxonomic treatment: its item, the taxon it describes and where it was published.",
+    "mapping_provider": "https://example.org/treatments",
+    "subject_source": "https://example.org/treatments",
+    "object_source": "https://www.wikidata.org",
     "license": "https://creativecommons.org/publicdomain/zero/1.0/",
     "version": "1.0",
 }
@@ -42,6 +43,7 @@ def sssom_metadata(mapping_set_id: str, creator: str, date: _dt.date | None = No
              f"mapping_set_title: {q(meta['mapping_set_title'])}",
              f"mapping_set_description: {q(meta['mapping_set_description'])}",
              f"creator_id: [{q(creator)}]",
+             *(f"{k}: {q(meta[k])}" for k in ("mapping_provider", "subject_source", "object_source")),
              "curie_map:"]
     lines += [f"  {k}: {q(v)}" for k, v in CURIE_MAP.items()]
     lines += [f"license: {q(meta['license'])}", f"mapping_set_version: {q(meta['version'])}",

@@ -14,11 +14,13 @@ per key (the aggregation buffers), never a list of the key's rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sylva.functions.ranking import pick_one
 from sylva.functions.text import page_title_label
 from sylva.functions.times import parse_ymd
 from sylva.schemas import INPUTS
@@ -29,7 +31,8 @@ from sylva.vocab import DEFAULT, Vocab
 FIRST_SEEN_SCHEMA = ("doc_id STRING, first_indexed_at TIMESTAMP, n_listings BIGINT, "
                      "first_pub_date STRING, late BOOLEAN")
 LATEST_PAGE_SCHEMA = "url STRING, latest_fetched_at TIMESTAMP, label STRING"
-INGESTED_SCHEMA = PARSED_SCHEMA + ", fetched_at TIMESTAMP"
+INGESTED_SCHEMA = PARSED_SCHEMA + ", fetched_at TIMESTAMP, digest STRING"
+REJECTED_SCHEMA = "doc_id STRING, reason STRING, detail STRING, fetched_at TIMESTAMP"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -125,39 +128,49 @@ def landing_page_latest(spark: SparkSession, pages_path: str, output: str, check
 
 # -- Turtle ingestion ------------------------------------------------------------
 
-def _parse_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Parse every fetch of one micro-batch. Which one counts is decided when the log is read,
-    so a malformed fetch never hides a good one that came in the same batch."""
-    fetch = F.to_json(F.struct("doc_id", F.unix_micros("fetched_at").alias("t")))
-    parsed = parse_files(pick_one(batch, ["doc_id", "fetched_at"], [F.col("content")])
+def parse_fetches(fetches: DataFrame) -> DataFrame:
+    """Parse every fetch (``doc_id, fetched_at, content``). Which one counts is decided when the
+    log is read, so a malformed fetch never hides a good one that came with it."""
+    fetch = F.to_json(F.struct("doc_id", F.unix_micros("fetched_at").alias("t"), F.sha2("content", 256).alias("h")))
+    parsed = parse_files(fetches.select("doc_id", "fetched_at", "content").distinct()
                          .select(fetch.alias("doc_id"), "content"))
-    key = F.from_json("doc_id", "doc_id STRING, t LONG")
-    return parsed.withColumn("fetched_at", F.timestamp_micros(key["t"])).withColumn("doc_id", key["doc_id"])
+    key = F.from_json("doc_id", "doc_id STRING, t LONG, h STRING")
+    return (parsed.withColumn("fetched_at", F.timestamp_micros(key["t"])).withColumn("digest", key["h"])
+            .withColumn("doc_id", key["doc_id"]))
+
 
+def latest_fetches(log: DataFrame) -> DataFrame:
+    """The latest valid fetch of each document; of several at one time the greatest content counts."""
+    latest = F.max(F.struct("fetched_at", F.col("detail").alias("content"), "digest", "batch_id"))
+    return (log.filter(F.col("status") == "parsed").groupBy("doc_id").agg(latest.alias("v"))
+            .select("doc_id", "v.fetched_at", "v.digest", "v.batch_id"))
 
-def current_corpus(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(quads, rejects)`` of an ingestion log.
 
-    The quads of a document are those of its latest parsable fetch, so a
-    document fetched again replaces its triples (an empty file leaves an empty
-    graph); a malformed fetch is rejected and leaves the earlier graph in place.
+def current_corpus(log: DataFrame) -> DataFrame:
+    """The quads of an ingestion log: for each document the graph of its latest valid fetch.
+
+    An empty file leaves an empty graph; a malformed fetch leaves the earlier graph in place.
     """
-    version = (log.filter(F.col("status") == "parsed").groupBy("doc_id")
-               .agg(F.max(F.struct("fetched_at", "batch_id")).alias("v")))
-    quads = (log.filter(F.col("status") == "ok").join(version, "doc_id")
-             .filter((F.col("fetched_at") == F.col("v.fetched_at")) & (F.col("batch_id") == F.col("v.batch_id")))
-             .select(*QUAD_COLUMNS))
-    rejects = (log.filter(F.col("status") == "parse_error")
-               .select("doc_id", F.col("status").alias("reason"), "detail", "fetched_at"))
-    return quads, rejects
+    return (log.filter(F.col("status") == "ok")
+            .join(latest_fetches(log), ["doc_id", "fetched_at", "digest", "batch_id"], "left_semi")
+            .select(*QUAD_COLUMNS))
 
 
-def turtle_ingest(spark: SparkSession, files_path: str, output: str, checkpoint: str,
+def turtle_ingest(spark: SparkSession, files_paths: Sequence[str], output: str, checkpoint: str,
                   files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Append parsed quads of newly fetched files to the corpus log; return the
-    current ``(quads, rejects)``."""
-    stream = read_stream(spark, files_path, "turtle_files", files_per_trigger).select(
-        "doc_id", "fetched_at", "content")
-    run_until_caught_up(stream.writeStream.outputMode("append")
-                        .foreachBatch(batch_writer(output, _parse_batch)), checkpoint)
-    return current_corpus(read_log(spark, output, INGESTED_SCHEMA))
+    """Append the parsed fetches of one or more tables to the log under ``output/fetches`` and
+    malformed ones to ``output/rejects``; return the current ``(quads, rejects)``."""
+    fetches, rejects = f"{output}/fetches", f"{output}/rejects"
+    streams = [read_stream(spark, path, "turtle_files", files_per_trigger).select("doc_id", "fetched_at", "content")
+               for path in files_paths]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch_writer(fetches, lambda b, _: parse_fetches(b))(batch, batch_id)
+        stored = batch.sparkSession.read.schema(INGESTED_SCHEMA).parquet(f"{fetches}/batch_id={batch_id}")
+        batch_writer(rejects)(stored.filter(F.col("status") == "parse_error").select(
+            "doc_id", F.col("status").alias("reason"), "detail", "fetched_at"), batch_id)
+
+    run_until_caught_up(reduce(DataFrame.union, streams).writeStream.outputMode("append").foreachBatch(store),
+                        checkpoint)
+    return (current_corpus(read_log(spark, fetches, INGESTED_SCHEMA)),
+            read_log(spark, rejects, REJECTED_SCHEMA).drop("batch_id"))

@@ -51,15 +51,15 @@ def test_turtle_stream_resumes_and_replaces_refetched_documents(spark):
     inbox = scratch_path(spark, "test-inbox")
     out, ckpt = scratch_path(spark, "test-out"), scratch_path(spark, "test-ckpt")
     files_df(spark, [("D1", "p1", t(1), GOOD), ("D3", "p3", t(1), BAD)]).write.parquet(f"{inbox}/a")
-    quads, rejects = jobs.turtle_ingest(spark, f"{inbox}/*", out, ckpt)
+    quads, rejects = jobs.turtle_ingest(spark, [f"{inbox}/*"], out, ckpt)
     assert quads.count() == 4 and rejects.count() == 1
     # a restart sees only the new file: D1 fetched again with another graph
     files_df(spark, [("D1", "p1", t(2), GOOD2)]).write.parquet(f"{inbox}/b")
-    quads, rejects = jobs.turtle_ingest(spark, f"{inbox}/*", out, ckpt)
+    quads, rejects = jobs.turtle_ingest(spark, [f"{inbox}/*"], out, ckpt)
     assert [r["o"] for r in quads.collect()] == ["c"]
     assert rejects.count() == 1
     # running again with nothing new changes nothing
-    quads, _ = jobs.turtle_ingest(spark, f"{inbox}/*", out, ckpt)
+    quads, _ = jobs.turtle_ingest(spark, [f"{inbox}/*"], out, ckpt)
     assert quads.count() == 1
 
 
