@@ -75,6 +75,17 @@ def class_odds(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> t
     return odds, odds.sum(axis=1)
 
 
+def sums_by_feature(slope: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of a batch, and for each the sum of its tokens' slopes (given by class, then token)."""
+    order = np.argsort(feature.astype(np.uint16), kind="stable")
+    new = np.diff(feature[order], prepend=-1) > 0
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    rows = feature[order[new]]
+    # counting one class at a time keeps all that it touches in the processor's cache
+    return rows, np.stack([np.bincount(place, of_class, len(rows)) for of_class in slope], axis=1).astype(np.float32)
+
+
 def _train(start, rate: float, batches):
     """One pass of gradient steps over a partition; returns the changed weights."""
     weights, bias = start.value[0].copy(), start.value[1]
@@ -87,12 +98,9 @@ def _train(start, rate: float, batches):
             slope, total = class_odds(weights, bias, batch)
             slope /= -total[:, None]
             slope[np.arange(len(slope)), classes[a:a + BATCH]] += 1
+            by_class = np.ascontiguousarray(slope.T, np.float64)
             for feature in batch:
-                order = np.argsort(feature)
-                first = np.flatnonzero(np.diff(feature[order], prepend=-1))
-                # running sums give each feature's total faster than a sum for each run of rows
-                upto = np.cumsum(slope[order], axis=0)[np.append(first[1:], len(order)) - 1]
-                total, rows = np.diff(upto, axis=0, prepend=np.float32(0)), feature[order[first]]
+                rows, total = sums_by_feature(by_class, feature)
                 squares[rows] += (total ** 2).sum(axis=1)
                 weights[rows] += rate * total / np.sqrt(squares[rows])[:, None]
         tokens += len(keys)
