@@ -28,10 +28,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and of rows that share an id the first text."""
-    groups = near_duplicates(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each near-duplicate group: the one with the smallest id, rows without an id last.
+
+    Ids may be repeated or missing, so rows are told apart by a number of their own.
+    """
+    # Numbers are given once and stored, as another reading could deal the rows out differently.
+    numbered = write_back(docs.withColumn("row_", F.monotonically_increasing_id()), "numbered")
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_")
+    groups = near_duplicates(numbered.withColumn("place_", place), "place_")
+    kept = groups.where(F.col("place_") == F.col("component_id")).select("place_.row_")
+    return numbered.join(kept, "row_", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

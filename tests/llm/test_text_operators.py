@@ -218,6 +218,18 @@ def test_pipeline_stages(spark, data_dir):
     assert sequences.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_rows_without_an_id(spark):
+    # Made-up documents: one row three times, another text under the same id, and texts without an id.
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(rng.choice(DIGITS) + str(rng.randrange(1000)) for _ in range(80)) for _ in range(4))
+    data = [(7, a), (7, a), (7, a), (7, b), (None, c), (None, c), (None, d), (9, d)]
+    docs = spark.createDataFrame([(k, t, "en", "made up", len(t)) for k, t in data],
+                                 "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    kept = corpus_pipeline.cut_repeated_passages(spark, kept, "")
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(7, a), (7, b), (None, c), (9, d)])
+
+
 def test_document_digests_match_their_texts(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     whole = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
