@@ -22,9 +22,13 @@ from sylva.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text has no letters, so that no language can be told."""
+    """Drop documents whose text has no letters, so that no language can be told.
+
+    Texts with letters stay, also when no document names its language and there is nothing to compare them with.
+    """
     profiles = learn_profiles(docs.where(remainder(F.col("doc_id"), 5) != 0))
-    return identify_language(docs, profiles).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    told = (F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")
+    return identify_language(docs, profiles).where(told).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -230,6 +230,12 @@ def test_pipeline_keeps_one_of_repeated_rows_and_rows_without_an_id(spark):
     assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(7, a), (7, b), (None, c), (9, d)])
 
 
+def test_pipeline_keeps_texts_with_letters_when_no_language_is_known(spark):
+    data = [(1, "some words"), (2, "12 !?"), (3, None), (4, "日本")]
+    docs = spark.createDataFrame(data, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    assert set(rows(corpus_pipeline.keep_known_languages(spark, docs, ""))) == {1, 4}
+
+
 def test_document_digests_match_their_texts(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     whole = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
