@@ -149,9 +149,9 @@ def test_search_equals_scoring_every_row(docs, texts):
     lengths = {k: sum(c.values()) for k, c in words.items()}
     mean = (sum(lengths.values()) + len(texts[5].split())) / len(texts)
     idf = {w: math.log1p((len(texts) - n + .5) / (n + .5)) for w, n in df.items()}
-    found = search.search(docs.where("doc_id is not null"), docs.where("doc_id = 1"), k=4, query_terms=1000)
+    found = search.search(docs.where("doc_id is not null"), docs.where("doc_id = 1"), k=4)
     assert found.count() == 4
-    found = sorted(search.search(docs, docs.where("doc_id = 1"), k=4, query_terms=1000).collect(), key=lambda r: r["rank"])
+    found = sorted(search.search(docs, docs.where("doc_id = 1"), k=4).collect(), key=lambda r: r["rank"])
     score = {k: sum(idf[w] * c[w] * 2.2 / (c[w] + 1.2 * (.25 + .75 * lengths[k] / mean)) for w in words[1] if w in c)
              for k, c in words.items()}
     best = sorted(score, key=lambda k: (-round(score[k], 9), k))[:4]
@@ -159,6 +159,25 @@ def test_search_equals_scoring_every_row(docs, texts):
     assert all(got[k] == pytest.approx(score[k]) for k in got) and len(set(best) & set(got)) >= 3
 
 
+def test_search_asks_for_every_word_of_long_texts(docs, texts):
+    words = {k: Counter(decontaminate.words((t or "").encode())) for k, t in texts.items() if k != 5}
+    df = Counter(w for c in words.values() for w in c)
+    lengths = {k: sum(c.values()) for k, c in words.items()}
+    mean = sum(lengths.values()) / len(words)
+    whole = docs.where("doc_id is not null")
+    for block_words in (4_000_000, 500):  # in one pass, and in several
+        found = {}
+        for r in search.search(whole, whole, k=4, block_words=block_words).collect():
+            found.setdefault(r["query_id"], {})[r["rank"]] = (r["doc_id"], r["score"])
+        assert max(map(len, words.values())) > 100 and set(found) == {k for k, c in words.items() if c}
+        for q, best in found.items():
+            score = {k: sum(math.log1p((len(words) - df[w] + .5) / (df[w] + .5)) * c[w] * 2.2 /
+                            (c[w] + 1.2 * (.25 + .75 * lengths[k] / mean)) for w in words[q] if w in c) for k, c in words.items()}
+            expected = sorted((k for k in score if score[k] > 0), key=lambda k: (-round(score[k], 9), k))[:4]
+            assert [best[rank][0] for rank in sorted(best)] == expected
+            assert [best[rank][1] for rank in sorted(best)] == pytest.approx([score[k] for k in expected])
+
+
 def test_languages(spark, docs):
     # Made-up training texts of two languages.
     known = spark.createDataFrame([("the cat and the dog that were there", "en"), ("der hund und die katze nicht auf dem dach", "de"),
