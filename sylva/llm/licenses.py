@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,15 @@ EQUIVALENT_WORDS = {
     "acknowledgement": "acknowledgment", "behaviour": "behavior", "cancelled": "canceled", "honour": "honor",
     "utilisation": "utilization", "whilst": "while", "wilful": "willful", "noncommercial": "non commercial",
     "merchantibility": "merchantability", "copyright holder": "copyright owner", "copyright holders": "copyright owners",
+    # Addresses that copies of one licence give differently.
+    "https www apache org": "http www apache org", "https www gnu org": "http www gnu org",
+    "https fsf org": "http fsf org", "https unlicense org": "http unlicense org",
+    **dict.fromkeys(["59 temple place suite 330 boston ma 02111 1307 usa", "675 mass ave cambridge ma 02139 usa",
+                     "51 franklin st fifth floor boston ma 02110 1301 usa"],
+                    "51 franklin street fifth floor boston ma 02110 1301 usa"),
 }
 
-# Short notices and licences by their SPDX identifiers.
+# Short notices and licences by their SPDX identifiers; the folder license_texts has longer ones.
 KNOWN_TEXTS = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -60,14 +69,58 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE."""),
 ]
 
+# Other headings of licences that are often copied with one.
+HEADINGS = {
+    "MIT": ["The MIT License", "The MIT License (MIT)", "MIT License (MIT)",
+            "This software is released under the MIT license:"],
+    "ISC": ["The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"], "Zlib": ["The zlib License"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["The BSD 3-Clause License", "BSD License", "The BSD License", "New BSD License"],
+}
+
+# Where a licence may begin when its heading is left out, and where the advice on how to use it begins.
+BEGINNING = re.compile(
+    r"^\W*(?:Permission (?:is hereby|to use)|Redistribution and use|This software is provided 'as-is'|This is free and unenc"
+    r"|TERMS AND CONDITIONS FOR USE|Everyone is permitted|(?:0\. )?Preamble|1\. Definitions|This version of the GNU"
+    r"|CC0 1\.0 Universal|CREATIVE COMMONS CORPORATION|Statement of Purpose)", re.I | re.M)
+ADVICE = re.compile(r"^\W*(?:END OF TERMS AND CONDITIONS|(?:Appendix: )?How to apply|ADDENDUM: How|EXHIBIT A -)", re.I | re.M)
+
+# A copyright line has a year, a copyright sign, or a name after the word; "copyright" also begins lines inside licences.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n(©]*(?:(?i:copyright\b|\(c\)|©)[^\n]*\b[0-9]{4}\b[^\n]*"
+    r"|(?:(?i:copyright)[ \t]*(?:\([cC]\)|©)|©|Copyright[ \t]+(?!(?i:licen[sc]e|notice|holder|owner|law|act\b|treat|statement))"
+    r"[\p{Lu}\[{<])[^\n]{0,120})$")
+
+
+def license_forms(name: str, text: str) -> set[str]:
+    """The forms in which a licence is copied: with and without its heading, its closing advice and its list numbers."""
+    starts = [0, *(m.start() for m in BEGINNING.finditer(text[:1500]))]
+    ends = [len(text), *(m.start() for m in ADVICE.finditer(text)), *(m.end() for m in ADVICE.finditer(text) if "END OF" in m[0])]
+    forms = {text[a:b] for a in starts for b in ends}
+    if len(text) < 3000 and len(starts) > 1:
+        heading, body = text[:starts[1]], text[starts[1]:]
+        forms |= {f"{h}\n{reserved}{body}" for h in ("", heading, *HEADINGS.get(name, ())) for reserved in ("", "All rights reserved.\n")}
+        forms |= {re.sub(r"(?m)^\s*[1-9]\. ", "", form) for form in forms}
+    return forms
+
+
+def common_licenses() -> list[tuple[str, str]]:
+    """All built-in licences and notices as (SPDX identifier, text) pairs, each in all of its forms."""
+    stored = [(f.name.removesuffix(".txt").split("_")[0], f.read_text("utf-8"))
+              for f in files("sylva.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
+    # ISC is also copied with the copyright holder in place of the author.
+    stored += [(name, text.replace("THE AUTHOR", "THE COPYRIGHT HOLDER")) for name, text in KNOWN_TEXTS if name == "ISC"]
+    return [(name, form) for name, text in KNOWN_TEXTS + stored for form in sorted(license_forms(name, text))]
+
 
 def normal_text(text: Column) -> Column:
     """A text in the form in which licences are compared.
 
-    Lines that hold a copyright mark and a year go; then letters are lower-cased, each run of other
+    Copyright lines go, with or without a year; then letters are lower-cased, each run of other
     characters than letters and digits becomes one space, and equivalent spellings become one.
     """
-    body = F.regexp_replace(text, r"(?im)^[^\p{L}\n(©]*(?:copyright\b|\(c\)|©)[^\n]*\b[0-9]{4}\b[^\n]*$", "")
+    body = F.regexp_replace(text, COPYRIGHT_LINE, "")
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     # Few texts have any of these words, so most skip the replacements.
     some = "|".join(sorted(EQUIVALENT_WORDS, key=len, reverse=True))
@@ -84,7 +137,7 @@ def license_digest(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """The given (identifier, text) pairs, or the built-in ones, as a table `license_id`, `text`."""
-    return spark.createDataFrame(texts or KNOWN_TEXTS, "license_id string, text string")
+    return spark.createDataFrame(texts or common_licenses(), "license_id string, text string")
 
 
 def find_licenses(df: DataFrame, licenses: DataFrame, text: str = "text", max_broadcast: int = 100_000) -> DataFrame:

@@ -215,6 +215,23 @@ def test_licences_in_other_spellings(spark):
     assert {k: r["license_id"] for k, r in found.items()} == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None}
 
 
+def test_whole_copies_of_common_licences(spark):
+    texts = {}
+    for name, text in licenses.common_licenses():
+        texts[name] = max(texts.get(name, ""), text, key=len)
+    mit = next(t for name, t in licenses.KNOWN_TEXTS if name == "MIT" and "hereby" in t)
+    bare, apache, gpl = mit.replace("MIT License\n", ""), texts["Apache-2.0"], texts["GPL-2.0-only"]
+    # Made-up copyright lines, with and without a year.
+    data = {"MIT": [bare, "Copyright (c) Some Company\n" + bare, "Copyright Some Company, Inc.\n" + bare],
+            "Apache-2.0": [apache, apache[apache.index("TERMS AND"):], apache[:apache.index("APPENDIX")]],
+            "GPL-2.0-only": [gpl, gpl[gpl.index("Preamble"):], gpl[:gpl.index("How to Apply")]],
+            "BSD-3-Clause": ["Copyright (c) Some Company\nAll rights reserved.\n" + texts["BSD-3-Clause"].split("License", 1)[-1].split("reserved.")[-1]],
+            "MPL-2.0": [texts["MPL-2.0"]], None: [apache[:5000], gpl[5000:], bare[:300]]}
+    asked = [(name, text) for name, some in data.items() for text in some]
+    found = licenses.find_licenses(spark.createDataFrame(asked, "expected string, text string"), licenses.known_licenses(spark))
+    assert [(r["expected"], r["license_id"]) for r in found.collect() if r["expected"] != r["license_id"]] == []
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.limit(0)
     assert substrings.remove_repeats(none).count() == 0
