@@ -1,7 +1,10 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-Documents are dealt to shards of bounded size. Each shard has an inverted index with BM25
-weights. The document at the end of a window asks it for its best unused neighbours, which fill
+Each document gets a sign: one of its words, drawn by a hash that favours words that are rare in
+the corpus. Two documents have the same sign the more often, the more weight their common words
+have. Documents are sorted by sign and cut into shards of bounded size, so that related ones meet
+wherever they were in the input. Each shard has an inverted index with BM25 weights, which follow
+from counts over the whole corpus. The document at the end of a window asks it for its best unused neighbours, which fill
 the window; the one that crosses the window's end starts the next. No token is padding, and only
 a task's last few sequences are shorter than the window, at powers of two.
 """
@@ -16,38 +19,82 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sylva.llm.batches import text_bytes, text_slices
+from sylva.llm.exchange import in_blocks, parts_of, per_block, text_volume
+from sylva.llm.vocabulary import Counts, count_keys, look_up
 from sylva.llm.wordids import load_word_ids
+from sylva.session import write_back
 from sylva.sources.tables import table_path
 
 K1, B = 1.2, 0.75
+TASK_BYTES = 16 << 20  # of text that one task packs
+
+
+def word_hashes(split: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, split), np.uint32, len(split))
+
+
+def _distinct(texts: list[bytes]) -> np.ndarray:
+    """The distinct words of each text, spread over 64 bits."""
+    return np.concatenate([np.zeros(0, np.uint64), *(spread_bits(np.unique(word_hashes(t.split()))) for t in texts)])
+
+
+def spread_bits(words: np.ndarray) -> np.ndarray:
+    return words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def sign(keys: np.ndarray, weight: np.ndarray) -> int:
+    """One of the words, each drawn with a chance in proportion to its weight; equal words draw alike."""
+    if not weight.any():
+        return 0
+    mixed = (keys ^ keys >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+    wait = -np.log(((mixed >> np.uint64(11)).astype(np.float64) + 1) / (2 ** 53 + 1))
+    return int(keys.view(np.int64)[np.argmin(np.where(weight > 0, wait / np.maximum(weight, 1e-9), np.inf))])
+
+
+def _with_signs(total: int, names: list[str], block: int, table: pa.Table, found: pa.Table) -> pa.Table:
+    """Each document with its sign, a random number, its length and the rarity of its distinct words, in order."""
+    known, signs, lengths, rarity = Counts(found), [], [], []
+    for _, texts in parts_of(table):
+        for text in texts:
+            split = text.split()
+            keys = spread_bits(np.unique(word_hashes(split)))
+            df = known.of(keys).astype(np.float64)
+            idf = np.log1p((total - df + 0.5) / (df + 0.5))
+            signs.append(sign(keys, np.where(df > 1, idf, 0)))  # a word of one document relates it to none
+            lengths.append(len(split))
+            rarity.append(idf.astype(np.float32).tobytes())
+    chance = np.random.default_rng(block).integers(0, 1 << 62, len(signs))
+    return pa.table([table["c0"], table["text_"], pa.array(signs, pa.int64()), pa.array(chance, pa.int64()),
+                     pa.array(lengths, pa.int64()), pa.array(rarity, pa.binary())], names=names)
 
 
 class ShardIndex:
-    """Inverted index over one shard's documents, given as arrays of word hashes."""
+    """Inverted index over one shard's documents, given as arrays of word hashes.
+
+    `rarity` has the inverse document frequencies of each document's distinct words, in their order.
+    """
 
-    def __init__(self, docs: list[np.ndarray], query_terms: int):
+    def __init__(self, docs: list[np.ndarray], rarity: list[np.ndarray], mean_length: float):
         lengths = np.array([len(d) for d in docs])
         doc = np.repeat(np.arange(len(docs)), lengths)
         number = np.unique(np.concatenate(docs), return_inverse=True)[1]
-        keys, tf = np.unique(number * len(docs) + doc, return_counts=True)
-        term, self.doc = np.divmod(keys, len(docs))
-        first = np.flatnonzero(np.concatenate([[True], term[1:] != term[:-1]])[:len(term)])
-        df = np.diff(first, append=len(term))
-        idf = np.log1p((len(docs) - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
-        self.weight = np.repeat(idf, df) * tf * (K1 + 1) / (tf + norm[self.doc])
-        self.first, self.df = first, df
-        # Each document asks for its rarest words that other documents have too.
-        place = np.repeat(np.arange(len(df)), df)
-        shared = df[place] > 1
-        place, owner = place[shared], self.doc[shared]
-        order = np.lexsort((df[place], owner))
-        place, owner = place[order], owner[order]
+        keys, tf = np.unique(doc * (number.max(initial=0) + 1) + number, return_counts=True)
+        owner, term = np.divmod(keys, number.max(initial=0) + 1)
+        norm = K1 * (1 - B + B * lengths / mean_length)
+        weight = np.concatenate(rarity) * tf * (K1 + 1) / (tf + norm[owner])
+        order = np.argsort(term, kind="stable")
+        self.doc, self.weight = owner[order], weight[order]
+        self.df = np.bincount(term)
+        self.first = np.cumsum(self.df) - self.df
+        # Each document asks for all of its words that other documents have too.
+        shared = self.df[term] > 1
+        term, owner = term[shared], owner[shared]
         bounds = np.searchsorted(owner, np.arange(len(docs) + 1))
-        self.terms = [place[a:min(b, a + query_terms)] for a, b in zip(bounds, bounds[1:])]
+        self.terms = [term[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def neighbours(self, doc: int, used: np.ndarray) -> np.ndarray:
         """Unused documents that share a query word with `doc`, best first; ties in shard order."""
@@ -87,7 +134,7 @@ def reading_order(index: ShardIndex, tokens: list[int], window: int, filled: int
     return order
 
 
-def _pack(path: str, end_id: int, window: int, query_terms: int, shard_bytes: int, with_ids: bool, names: list[str],
+def _pack(path: str, end_id: int, window: int, mean_length: float, shard_bytes: int, with_ids: bool, names: list[str],
           batches):
     ids_of = load_word_ids(path)
     end = np.array([end_id], "<u4").tobytes()
@@ -107,11 +154,12 @@ def _pack(path: str, end_id: int, window: int, query_terms: int, shard_bytes: in
         for text in text_bytes(part, "text_"):
             split = text.split()
             ids.append(ids_of.encode(text, split) + end)
-            docs.append(np.fromiter(map(crc32, split), np.uint32, len(split)))
+            docs.append(word_hashes(split))
         tokens = [len(i) // 4 for i in ids]
+        rarity = [np.frombuffer(r, np.float32) for r in part.column("rarity").to_pylist()]
         done = []
-        for doc in reading_order(ShardIndex(docs, query_terms), tokens, window, filled):
-            key, start = [part.column(k).slice(doc, 1) for k in range(part.num_columns - 1)], 0
+        for doc in reading_order(ShardIndex(docs, rarity, mean_length), tokens, window, filled):
+            key, start = [part.column(0).slice(doc, 1)], 0
             while start < tokens[doc]:
                 length = min(tokens[doc] - start, window - filled)
                 piece = ids[doc][4 * start:4 * (start + length)]
@@ -141,7 +189,7 @@ def _cut_to_powers(pieces: list[tuple], size: int) -> list[tuple]:
 
 
 def pack_documents(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", end_id: int = 2,
-                   window: int = 4096, query_terms: int = 48, shard_bytes: int = 4 << 20, with_ids: bool = True) -> DataFrame:
+                   window: int = 4096, shard_bytes: int = 4 << 20, with_ids: bool = True) -> DataFrame:
     """Pack texts into sequences of `window` tokens, each document near its lexical neighbours.
 
     Returns one row per piece of a document: `key`, `start` and `length` in the document's ids,
@@ -153,8 +201,19 @@ def pack_documents(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     schema = T.StructType([df.schema[key], *(T.StructField(n, T.LongType()) for n in fields)])
     if with_ids:
         schema = schema.add("ids", T.ArrayType(T.IntegerType()))
-    pack = partial(_pack, tokenizer, end_id, window, query_terms, shard_bytes, with_ids, schema.names)
-    return df.select(df[key].alias("key_"), df[text].alias("text_")).mapInArrow(pack, schema)
+    total, volume = df.count(), text_volume(df, text)
+    shards = volume // (64 << 20) + 1
+    frequencies = count_keys(df.select(df[text].alias("text_")), lambda b: _distinct(text_bytes(b, "text_")), shards)
+    blocks = in_blocks(df, volume, text, [key])
+    known = look_up(blocks, lambda t: _distinct([x for _, part in parts_of(t) for x in part]), frequencies, shards)
+    signed = T.StructType([T.StructField("key_", df.schema[key].dataType), T.StructField("text_", df.schema[text].dataType),
+                           *(T.StructField(n, T.LongType()) for n in ("sign", "chance", "words")), T.StructField("rarity", T.BinaryType())])
+    docs = write_back(per_block(blocks, partial(_with_signs, total, signed.names), signed, known), "signed")
+    mean_length = max(docs.agg(F.avg("words")).first()[0] or 0, 1.0)
+    pack = partial(_pack, tokenizer, end_id, window, mean_length, shard_bytes, with_ids, schema.names)
+    # Documents of a very common sign are split among tasks by chance.
+    return (docs.select("key_", "text_", "rarity", "sign", "chance").repartitionByRange(volume // TASK_BYTES + 1, "sign", "chance")
+            .sortWithinPartitions("sign", "chance").mapInArrow(pack, schema))
 
 
 def document_packing(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -130,6 +130,17 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
     assert all(n <= 256 and n & (n - 1) == 0 for n in filled.values())
 
 
+def test_related_documents_are_packed_together_wherever_they_are(spark):
+    # Made-up documents of 60 subjects; those of one subject are far apart in the input.
+    rng = random.Random(4)
+    data = [(k, " ".join(rng.sample([f"s{k % 60}w{j}" for j in range(30)], 26) + rng.choices(DIGITS, k=20))) for k in range(600)]
+    df = spark.createDataFrame(data, "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(df, tokenizer("word_bpe_49k.json"), window=1024, shard_bytes=8000).collect()
+    order = [p["doc_id"] for p in sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"])) if p["start"] == 0]
+    assert sorted(order) == list(range(600))
+    assert sum(a % 60 == b % 60 for a, b in zip(order, order[1:])) > 300
+
+
 def test_word_probabilities(docs, texts):
     tokens = {k: (t or "").lower().encode().split() + [None] for k, t in texts.items() if k != 5 and "Größe" not in (t or "")}
     training = docs.where("doc_id % 2 = 0 and text is not null and not text like '%Größe%'")
