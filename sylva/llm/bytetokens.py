@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import cache
 
 from sylva.llm.wordids import _byte_letters
 
@@ -20,7 +21,7 @@ class ByteTokens(dict):
     again when it has `max_words`.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
@@ -45,3 +46,9 @@ class ByteTokens(dict):
         if not self.by_word:
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, WORD.findall(text)))
+
+
+@cache
+def load_byte_tokens(path: str) -> ByteTokens:
+    """The word table of a tokenizer file, shared by the tasks of one worker process (some 100 MB when full)."""
+    return ByteTokens(path)

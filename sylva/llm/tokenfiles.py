@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sylva.llm.batches import text_slices
-from sylva.llm.bytetokens import ByteTokens
+from sylva.llm.bytetokens import load_byte_tokens
 from sylva.session import scratch_path, write_back
 from sylva.sources.tables import table_path
 
@@ -154,7 +154,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             .select(F.spark_partition_id().alias("part"), "doc_id", "text_"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = ByteTokens(tokenizer), np.uint32(end_id).tobytes()
+        tokens, end = load_byte_tokens(tokenizer), np.uint32(end_id).tobytes()
         storage, root = _storage(folder)
         storage.create_dir(root, recursive=True)
         part, number, ids, documents = 0, 0, bytearray(), []
