@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sylva.session import scratch_path
 
@@ -44,38 +43,3 @@ def fixed_point(seed: DataFrame, step: Callable[[DataFrame], DataFrame], keys: l
         frontier = add(fresh.select(*schema.fieldNames()))
         if frontier.isEmpty():
             return known()
-
-
-def transitive_closure(edges: DataFrame, group: list[str], src: list[str], dst: list[str]) -> DataFrame:
-    """Every ``src -> dst`` pair joined by one or more edges within one ``group``.
-
-    Repeated squaring: each round composes all known pairs with all known pairs,
-    so paths of length up to ``2^k`` are known after ``k`` rounds and a chain of
-    depth ``d`` takes about ``log2(d)`` rounds. Cycles end the loop like anything
-    else, since a round that finds no new pair stops it. Each round writes only
-    its new pairs to the shared checkpoint folder.
-    """
-    spark = edges.sparkSession
-    cols = [*group, *src, *dst]
-    mids = [f"__mid{i}" for i in range(len(src))]
-    base = scratch_path(spark, "closure")
-    paths: list[str] = []
-    schema = edges.select(*cols).schema
-
-    def add(rows: DataFrame) -> DataFrame:
-        path = f"{base}/round={len(paths)}"
-        rows.select(*cols).write.mode("errorifexists").parquet(path)
-        paths.append(path)
-        return spark.read.schema(schema).parquet(path)
-
-    def known() -> DataFrame:
-        return spark.read.schema(schema).parquet(*paths)
-
-    add(edges.select(*cols).distinct())
-    while True:
-        pairs = known()
-        left = pairs.select(*group, *src, *[F.col(d).alias(m) for d, m in zip(dst, mids)])
-        right = pairs.select(*group, *[F.col(s).alias(m) for s, m in zip(src, mids)], *dst)
-        composed = left.join(right, [*group, *mids]).select(*cols).distinct()
-        if add(composed.join(pairs, cols, "left_anti")).isEmpty():
-            return known()

@@ -86,6 +86,14 @@ def merged_snapshot(merged: DataFrame) -> DataFrame:
     return merged.filter(F.col("action") != "remove").drop("action")
 
 
+def document_issues(rejects: DataFrame) -> DataFrame:
+    """Curator reports of documents rejected for their shape or because no publication was found."""
+    return (rejects.filter(F.col("reason").isin("shape_violation", "no_publication"))
+            .select(F.col("reason").alias("kind"), F.col("doc_id").alias("subject"),
+                    F.concat(F.replace("reason", F.lit("_"), F.lit(" ")), F.lit(" in "), "doc_id").alias("title"),
+                    F.col("detail").alias("body")))
+
+
 def curation_issues(rejects: DataFrame, titles: DataFrame, journals: DataFrame) -> DataFrame:
     """Curator reports, one row per ``(kind, subject)``.
 
@@ -93,16 +101,11 @@ def curation_issues(rejects: DataFrame, titles: DataFrame, journals: DataFrame)
     reason, ``ambiguous_article`` per ambiguous title and ``ambiguous_journal``
     per ambiguous journal, whose body lists the candidates.
     """
-    documents = (rejects.filter(F.col("reason").isin("shape_violation", "no_publication"))
-                 .select(F.col("reason").alias("kind"), F.col("doc_id").alias("subject"),
-                         F.concat(F.replace("reason", F.lit("_"), F.lit(" ")), F.lit(" in "), "doc_id").alias("title"),
-                         F.col("detail").alias("body")))
-
     def ambiguous(matches: DataFrame, key: str, kind: str) -> DataFrame:
         return (matches.filter(F.col("status") == "ambiguous")
                 .select(F.lit(kind).alias("kind"), F.col(key).alias("subject"),
                         F.concat(F.lit(f"Ambiguous {key}: "), F.col(key)).alias("title"),
                         F.array_join("candidates", " ").alias("body")).distinct())
 
-    return (documents.unionByName(ambiguous(titles, "title", "ambiguous_article"))
+    return (document_issues(rejects).unionByName(ambiguous(titles, "title", "ambiguous_article"))
             .unionByName(ambiguous(journals, "journal", "ambiguous_journal")))

@@ -195,7 +195,9 @@ def resolve_publications(pubs: DataFrame, records: DataFrame, known: DataFrame,
     else:
         out = out.withColumn("known_qid", F.lit(None).cast("string"))
     if use_title:
-        titles = match_articles_by_title(records, kb_entities).select(
+        # only what neither the cache nor the DOI resolves is looked up by title
+        unresolved = out.filter(F.col("known_qid").isNull() & ~F.coalesce("doi_status", F.lit("")).isin("doi", "registry")).select("doc_id")
+        titles = match_articles_by_title(records.join(unresolved, "doc_id", "left_semi"), kb_entities).select(
             "doc_id", "title", F.col("qid").alias("title_qid"), F.col("status").alias("title_status"))
         out = out.join(titles, "doc_id", "left")
     else:

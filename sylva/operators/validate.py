@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylva.operators.closure import transitive_closure
+from sylva.operators.closure import fixed_point
 from sylva.operators.graph import TRIPLE, treatment_iri
-from sylva.session import bounded_broadcast, cut_lineage, write_back
+from sylva.session import bounded_broadcast, cut_lineage
 from sylva.vocab import DEFAULT, Vocab
 
 TARGET = ["doc_id", "node", "shape"]
@@ -51,27 +51,22 @@ def reference_edges(quads: DataFrame, rules: DataFrame) -> DataFrame:
     return triples.join(refs, "predicate")
 
 
-def state_edges(ref_edges: DataFrame) -> DataFrame:
-    """Links between ``(node, shape)`` states of a document through ref rules."""
-    return ref_edges.select("doc_id", "node", "shape", F.col("obj").alias("to_node"),
-                            F.col("ref_shape").alias("to_shape")).distinct()
-
+def shape_targets(quads: DataFrame, rules: DataFrame, vocab: Vocab = DEFAULT,
+                  ref_edges: DataFrame | None = None) -> DataFrame:
+    """Every ``(doc_id, node, shape)`` reached from the focus targets through ref rules.
 
-def reachable_states(ref_edges: DataFrame) -> DataFrame:
-    """``(doc_id, node, shape, to_node, to_shape)`` for every state reachable by
-    one or more ref links, within each document."""
-    return transitive_closure(state_edges(ref_edges), ["doc_id"], ["node", "shape"], ["to_node", "to_shape"])
+    Targets spread outward from each treatment, one link a round; a round goes on
+    from the targets that the last one found, so nothing is visited twice and no
+    node outside a treatment's reach is looked at.
+    """
+    edges = ref_edges if ref_edges is not None else cut_lineage(reference_edges(quads, rules))
+    links = edges.select(*TARGET, "obj", "ref_shape").distinct()
 
+    def outward(frontier: DataFrame) -> DataFrame:
+        return frontier.join(links, TARGET).select(
+            "doc_id", F.col("obj").alias("node"), F.col("ref_shape").alias("shape"))
 
-def shape_targets(quads: DataFrame, rules: DataFrame, vocab: Vocab = DEFAULT,
-                  ref_edges: DataFrame | None = None, reach: DataFrame | None = None) -> DataFrame:
-    """Every ``(doc_id, node, shape)`` reached from the focus targets through ref rules."""
-    ref_edges = ref_edges if ref_edges is not None else cut_lineage(reference_edges(quads, rules))
-    reach = reach if reach is not None else reachable_states(ref_edges)
-    focus = focus_targets(quads, vocab)
-    reached = (reach.join(focus, TARGET, "left_semi")
-               .select("doc_id", F.col("to_node").alias("node"), F.col("to_shape").alias("shape")))
-    return write_back(focus.unionByName(reached).distinct(), "shape-targets")
+    return fixed_point(focus_targets(quads, vocab), outward, TARGET)
 
 
 def rule_checks(quads: DataFrame, rules: DataFrame, targets: DataFrame) -> DataFrame:
@@ -123,15 +118,26 @@ def reference_violations(checks: DataFrame, targets: DataFrame, ref_edges: DataF
     return bad.select("doc_id", "node", "shape", "predicate", F.lit("reference").alias("kind")).distinct()
 
 
-def conformance(targets: DataFrame, reach: DataFrame, violations: DataFrame) -> DataFrame:
+def conformance(targets: DataFrame, ref_edges: DataFrame, violations: DataFrame) -> DataFrame:
     """Recursive conformance: a target conforms when nothing reachable from it
-    (itself included) has an own violation; cycles of valid nodes conform."""
-    failed = violations.select("doc_id", F.col("node").alias("to_node"),
-                               F.col("shape").alias("to_shape")).distinct()
-    own = targets.select(*TARGET, F.col("node").alias("to_node"), F.col("shape").alias("to_shape"))
-    pairs = own.unionByName(reach.join(targets, TARGET, "left_semi")).distinct()
-    counts = (pairs.join(failed, ["doc_id", "to_node", "to_shape"])
-              .groupBy(*TARGET).agg(F.count(F.lit(1)).alias("n_failed_reachable")))
+    (itself included) has an own violation; cycles of valid nodes conform.
+
+    Failures walk backwards: each failing target is handed to the targets that link
+    to it, round by round. Only pairs that end in a failure are ever built, so a
+    corpus without violations costs one look at an empty table.
+    """
+    failed = violations.select(*TARGET).distinct()
+    links = cut_lineage(ref_edges.join(targets, TARGET, "left_semi")
+                        .select(*TARGET, "obj", "ref_shape").distinct())
+    pair = [*TARGET, "failed_node", "failed_shape"]
+
+    def backward(frontier: DataFrame) -> DataFrame:
+        reached = frontier.select("doc_id", F.col("node").alias("obj"), F.col("shape").alias("ref_shape"),
+                                  "failed_node", "failed_shape")
+        return links.join(reached, ["doc_id", "obj", "ref_shape"]).select(*pair)
+
+    seed = failed.select(*TARGET, F.col("node").alias("failed_node"), F.col("shape").alias("failed_shape"))
+    counts = fixed_point(seed, backward, pair).groupBy(*TARGET).agg(F.count(F.lit(1)).alias("n_failed_reachable"))
     return (targets.join(counts, TARGET, "left")
             .select(*TARGET, F.coalesce(F.col("n_failed_reachable"), F.lit(0)).cast("bigint")
                     .alias("n_failed_reachable"))
@@ -172,8 +178,7 @@ class ShapeValidation:
         self.rules = rules
         self.vocab = vocab
         self.ref_edges = cut_lineage(reference_edges(quads, rules))
-        self.reach = reachable_states(self.ref_edges)
-        self.targets = shape_targets(quads, rules, vocab, self.ref_edges, self.reach)
+        self.targets = shape_targets(quads, rules, vocab, self.ref_edges)
         self.checks = cut_lineage(rule_checks(quads, rules, self.targets))
 
     def violations(self, kind: str | None = None) -> DataFrame:
@@ -185,7 +190,7 @@ class ShapeValidation:
         return reference_violations(self.checks, self.targets, self.ref_edges)
 
     def conformance(self) -> DataFrame:
-        return conformance(self.targets, self.reach, self.violations())
+        return conformance(self.targets, self.ref_edges, self.violations())
 
     def documents(self) -> DataFrame:
         return validate_documents(self.quads, self.violations(), self.vocab)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from sylva.functions.qids import lowest_qid
 from sylva.operators import idmap as im
+from sylva.operators import reconcile as rc
 from sylva.operators import statements as stm
+from sylva.plans.reconcile import resolve_publications
 from sylva.plans.sync import BACKFILL, MONTHLY, SyncRun, corpus_run, monthly_run
-from sylva.session import scratch_path
+from sylva.session import scratch_path, write_back
 from sylva.sources.sssom import write_sssom
 from sylva.sources.tables import Tables
 from sylva.vocab import P_PARENT_TAXON, P_TAXON_NAME
@@ -49,13 +51,9 @@ def next_snapshot_rerun(spark: SparkSession, folder: str, status: str = NEW_SPEC
     """
     output = output or scratch_path(spark, "snapshots")
     first = monthly_run(spark, folder, status=status)
-    first.write_outputs(output, "first")
-    snapshot = f"{output}/next_kb/period=first"
-    t = Tables(spark, folder, **{
-        name: spark.read.schema(getattr(first.t, name).schema).parquet(f"{snapshot}/{name}")
-        for name in ("kb_statements", "kb_entities")})
-    second = SyncRun(t, first.docs, MONTHLY)
-    second.write_outputs(output, "second")
+    kb = first.store_next_kb(f"{output}/kb", "first")
+    second = SyncRun(Tables(spark, folder, kb), first.docs, MONTHLY)
+    second.store_next_kb(f"{output}/kb", "second")
     return second.edit_rows
 
 
@@ -110,8 +108,26 @@ def new_article_journals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_article_statements(spark: SparkSession, folder: str) -> DataFrame:
-    """Proposed statements of articles known only from the DOI registry."""
-    return stm.registry_article_statements(corpus_run(spark, folder).registry_articles)
+    """Proposed statements of articles known only from the DOI registry, whatever else the citing documents lack."""
+    cited = (resolve_publications(spark, folder).filter(F.col("route") == "registry")
+             .groupBy("doi_key", "publication_qid").agg(F.min("doc_id").alias("doc_id")))
+    return stm.registry_article_statements(
+        cited.join(rc.doi_registry_dedup(Tables(spark, folder).doi_registry), "doi_key"))
+
+
+def extend_publication_cache(spark: SparkSession, folder: str, output: str | None = None,
+                             period: str = "corpus") -> DataFrame:
+    """The publication cache after a run over every loaded document: known entries stay, resolved ones join them.
+
+    The new entries are added, with their time, to those of ``period`` in the cache stored under ``output``,
+    which later runs read beside the known ones.
+    """
+    run = corpus_run(spark, folder)
+    path = f"{(output or scratch_path(spark, 'publication-cache')).rstrip('/')}/known_publications/period={period}"
+    added = write_back(run.new_cache_entries, "cache-entries")
+    added.select(F.col("doi_key").alias("doi"), "qid", F.current_timestamp().alias("cached_at")).write.mode("append").parquet(path)
+    known = rc.known_dois(run.t.known_publications).select("doi_key", F.col("known_qid").alias("qid"), F.lit("known").alias("route"))
+    return known.unionByName(added)
 
 
 def parent_taxon_statements(spark: SparkSession, folder: str) -> DataFrame:

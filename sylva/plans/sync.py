@@ -39,9 +39,10 @@ from sylva.operators import reconcile as rc
 from sylva.operators import statements as stm
 from sylva.operators import idmap as im
 from sylva.operators.validate import ShapeValidation
-from sylva.schemas import ID_MAP
+from sylva.schemas import ID_MAP, INPUTS
 from sylva.session import bounded_broadcast, cut_lineage, scratch_path, write_back
 from sylva.sources.edits import edit_records, write_edits
+from sylva.sources.kbstore import KbVersion, advance_kb, open_kb, store_kb
 from sylva.sources.ingest import parse_files, read_corpus, store_corpus
 from sylva.sources.tables import Tables
 from sylva.vocab import DEFAULT, DESCRIPTIONS, Vocab
@@ -290,6 +291,15 @@ class SyncRun:
                 .join(self.mapped.select("doc_id", *im.ITEMS), "doc_id", "left")
                 .select("doc_id", "reason", *im.ITEMS))
 
+    @cached_property
+    def new_cache_entries(self) -> DataFrame:
+        """Publications resolved in this run that the cache lacks: ``doi_key``, ``qid`` and the ``route`` of the
+        smallest document. Only mapped documents count, since articles of the others are never created."""
+        first = self.mapped.groupBy("doi_key").agg(F.min_by(F.struct("publication_qid", "route"), "doc_id").alias("p"))
+        known = rc.known_dois(self.t.known_publications).select("doi_key")
+        return (first.join(known, "doi_key", "left_anti")
+                .select("doi_key", F.col("p.publication_qid").alias("qid"), "p.route"))
+
     # -- outputs -----------------------------------------------------------
     @cached_property
     def id_map(self) -> DataFrame:
@@ -431,26 +441,42 @@ class SyncRun:
         """``(statements, entities)`` of the next snapshot. Statements of items without a
         proposal pass as they are, without a shuffle."""
         statements = mg.merged_snapshot(self.merged_items).unionByName(self._kb[1])
-        entities = self.t.kb_entities.unionByName(
-            self.new_entities.filter(F.col("label").isNotNull()).select("qid", "lang", "label", "description"))
-        return statements, entities
+        return statements, self.t.kb_entities.unionByName(self.new_labels)
+
+    @property
+    def new_labels(self) -> DataFrame:
+        return self.new_entities.filter(F.col("label").isNotNull()).select("qid", "lang", "label", "description")
+
+    def store_next_kb(self, root: str, name: str) -> KbVersion:
+        """Store the next snapshot under ``root`` as version ``name``.
+
+        A run that started from a version of the same store writes only the parts it touches; all
+        other parts keep their files. Any other run stores its knowledge base whole.
+        """
+        base = self.t.kb
+        if base is None or base.root != root:
+            return store_kb(root, name, *self.next_kb)
+        return advance_kb(base, name, self.proposed.select("qid").distinct(), mg.merged_snapshot(self.merged_items),
+                          self.new_labels)
 
     def write_outputs(self, folder: str, period: str) -> None:
         """Store the run's outputs under ``folder`` for one period.
 
         ``id_map``, ``rejects`` and ``issues`` are Parquet tables partitioned by
-        ``period``, where a rerun replaces its own period only; ``edits`` are
-        JSON lines under ``edits/period=<period>``; the next snapshot goes to
-        ``kb_statements`` and ``kb_entities`` under ``next_kb/period=<period>``.
+        ``period``, where a rerun replaces its own period only, and so are the
+        publications to remember (``known_publications``). ``edits`` are JSON lines
+        under ``edits/period=<period>``. The next snapshot is the version ``<period>``
+        of the knowledge base under ``kb`` (see :meth:`store_next_kb`).
         """
         root = folder.rstrip("/")
+        remembered = self.new_cache_entries.select(F.col("doi_key").alias("doi"), "qid",
+                                                   F.current_timestamp().alias("cached_at"))
         # whole folders are replaced, so a rerun that has no rejects left leaves none behind
-        for name, table in (("id_map", self.id_map), ("rejects", self.rejects), ("issues", self.issues)):
+        for name, table in (("id_map", self.id_map), ("rejects", self.rejects), ("issues", self.issues),
+                            ("known_publications", remembered)):
             table.write.mode("overwrite").parquet(f"{root}/{name}/period={period}")
         write_edits(self.edits, f"{root}/edits/period={period}")
-        statements, entities = self.next_kb
-        statements.write.mode("overwrite").parquet(f"{root}/next_kb/period={period}/kb_statements")
-        entities.write.mode("overwrite").parquet(f"{root}/next_kb/period={period}/kb_entities")
+        self.store_next_kb(f"{root}/kb", period)
 
 
 def monthly_documents(catalog: DataFrame, date_prefix: str | None, year: int | None,
@@ -466,9 +492,17 @@ def monthly_documents(catalog: DataFrame, date_prefix: str | None, year: int | N
     return cat.group_catalog(catalog.filter(cond)).select("doc_id").distinct()
 
 
+def tables_after(spark: SparkSession, folder: str, output: str, period: str) -> Tables:
+    """The input tables with the knowledge base that the run of ``period`` left under ``output``, and with
+    every publication that the runs stored there have remembered."""
+    known = Tables(spark, folder).known_publications
+    remembered = spark.read.schema(INPUTS["known_publications"]).parquet(f"{output}/known_publications").select(*known.columns)
+    return Tables(spark, folder, open_kb(spark, f"{output}/kb", period), known_publications=known.unionByName(remembered))
+
+
 def monthly_run(spark: SparkSession, folder: str, date_prefix: str | None = None, year: int | None = None,
-                status: str | None = None, vocab: Vocab = DEFAULT) -> SyncRun:
-    t = Tables(spark, folder)
+                status: str | None = None, vocab: Vocab = DEFAULT, tables: Tables | None = None) -> SyncRun:
+    t = tables or Tables(spark, folder)
     return SyncRun(t, monthly_documents(t.treatment_catalog, date_prefix, year, status), MONTHLY, vocab)
 
 
@@ -509,12 +543,16 @@ def _stored_id_map(spark: SparkSession, output: str, period: str) -> DataFrame:
 
 
 def sync_period(spark: SparkSession, folder: str, date_prefix: str = "2021-03", year: int = 2021,
-                status: str = "sp. nov.", output: str | None = None) -> DataFrame:
+                status: str = "sp. nov.", output: str | None = None, after: str | None = None) -> DataFrame:
     """Monthly job for one period: stores the ID map, rejects, issues, edits and
     next snapshot under ``output`` (see :meth:`SyncRun.write_outputs`) and
-    returns the stored ID map of the period."""
-    output = output or scratch_path(spark, "sync")
-    monthly_run(spark, folder, date_prefix, year, status).write_outputs(output, date_prefix)
+    returns the stored ID map of the period.
+
+    ``after`` names an earlier period stored there. The run then starts from the
+    knowledge base and publication cache that it left, and rewrites only the parts it touches."""
+    output = (output or scratch_path(spark, "sync")).rstrip("/")
+    tables = tables_after(spark, folder, output, after) if after else None
+    monthly_run(spark, folder, date_prefix, year, status, tables=tables).write_outputs(output, date_prefix)
     return _stored_id_map(spark, output, date_prefix)
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sylva.operators.merge import document_issues
 from sylva.operators.validate import ShapeValidation, violation_summary
+from sylva.session import scratch_path
 from sylva.sources.tables import Tables
 from sylva.vocab import DEFAULT, Vocab
 
@@ -34,8 +37,20 @@ def recursive_shape_conformance(spark: SparkSession, folder: str, vocab: Vocab =
     return _validation(spark, folder, vocab).conformance()
 
 
-def validate_documents(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> DataFrame:
-    return _validation(spark, folder, vocab).documents()
+def validate_documents(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT, output: str | None = None) -> DataFrame:
+    """Verdict and reasons of every loaded document, stored for later stages.
+
+    The table goes to ``<output>/validation`` and a curator report of each failing document to
+    ``<output>/issues``; neither may exist yet.
+    """
+    output = (output or scratch_path(spark, "validated")).rstrip("/")
+    verdicts = _validation(spark, folder, vocab).documents()
+    verdicts.write.parquet(f"{output}/validation")
+    stored = spark.read.schema(verdicts.schema).parquet(f"{output}/validation")
+    failing = stored.filter(~F.col("conforms")).select(
+        "doc_id", F.lit("shape_violation").alias("reason"), F.array_join("reasons", "; ").alias("detail"))
+    document_issues(failing).write.parquet(f"{output}/issues")
+    return stored
 
 
 def shape_violation_summary(spark: SparkSession, folder: str, vocab: Vocab = DEFAULT) -> DataFrame:

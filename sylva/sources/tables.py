@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sylva.schemas import INPUTS
+from sylva.sources.kbstore import KB_TABLES, KbVersion
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,11 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the input tables under one folder; ``replaced`` tables stand in for stored ones."""
+    """Lazy accessors for the input tables under one folder; ``replaced`` tables stand in for stored ones.
 
-    def __init__(self, spark: SparkSession, folder: str, **replaced: DataFrame):
+    With ``kb``, a stored version of the knowledge base takes the place of the folder's.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, kb: KbVersion | None = None, **replaced: DataFrame):
         self.spark = spark
         self.folder = folder
+        self.kb = kb
+        if kb is not None:
+            replaced = {name: kb.read(name) for name in KB_TABLES} | replaced
         self.__dict__.update(replaced)
 
     def __getattr__(self, name: str) -> DataFrame:

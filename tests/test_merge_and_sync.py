@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sylva.operators.merge import merge_statements, merged_snapshot
 from sylva.operators.idmap import sssom_mappings
 from sylva.plans import sync
+from sylva.sources.kbstore import open_kb
 from sylva.sources.tables import Tables
 
 STMT = ("qid STRING, property STRING, value_type STRING, value STRING, lang STRING, "
@@ -127,4 +128,4 @@ def test_run_outputs_replace_only_their_period(spark, data_dir):
     per_period = {r["period"]: r["count"] for r in id_map.groupBy("period").count().collect()}
     n = run.id_map.count()
     assert per_period == {"2024-01": n, "2024-02": n}
-    assert spark.read.parquet(f"{out}/next_kb/period=2024-01/kb_statements").count() > 0
+    assert open_kb(spark, f"{out}/kb", "2024-01").read("kb_statements").count() > 0
