@@ -17,14 +17,21 @@ DEFAULT_FIELDS = {
 }
 
 
-def read_catalog(spark: SparkSession, path: str, fields: dict[str, str] | None = None) -> DataFrame:
-    """Unnest the ``data`` array of every response file into catalogue rows."""
-    fields = fields or DEFAULT_FIELDS
+def response_schema(fields: dict[str, str]) -> str:
     item = ", ".join(f"`{k}`: STRING" for k in fields)
-    schema = f"data ARRAY<STRUCT<{item}>>"
-    raw = spark.read.schema(schema).json(path, multiLine=True)
-    rows = raw.select(F.inline("data"))
-    out = rows.select(*[F.col(f"`{k}`").alias(v) for k, v in fields.items()])
+    return f"data ARRAY<STRUCT<{item}>>"
+
+
+def unnest_responses(raw: DataFrame, fields: dict[str, str], *keep: str) -> DataFrame:
+    """The catalogue rows of responses, each with the ``keep`` columns of its response."""
+    rows = raw.select(*keep, F.inline("data"))
+    out = rows.select(*[F.col(f"`{k}`").alias(v) for k, v in fields.items()], *keep)
     if "year" in out.columns:
         out = out.withColumn("year", F.col("year").try_cast("int"))
     return out
+
+
+def read_catalog(spark: SparkSession, path: str, fields: dict[str, str] | None = None) -> DataFrame:
+    """Unnest the ``data`` array of every response file into catalogue rows."""
+    fields = fields or DEFAULT_FIELDS
+    return unnest_responses(spark.read.schema(response_schema(fields)).json(path, multiLine=True), fields)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sylva.schemas import INPUTS
+
 ID_MAP_JSON = "MAP<STRING, STRUCT<treatment_qid: STRING, taxon_qid: STRING, publication_qid: STRING>>"
 
 
@@ -42,3 +45,29 @@ def read_id_map_json(spark: SparkSession, path: str) -> DataFrame:
                         "modified_at")
     return parsed.select("treatment_uri", "m.treatment_qid", "m.taxon_qid", "m.publication_qid",
                          F.to_date("modified_at").alias("file_date"))
+
+
+def import_id_maps(spark: SparkSession, files: str, log: str) -> DataFrame:
+    """Add the entries of ID map files to the log under ``log`` and return the whole log.
+
+    Each file lies in a folder that names its period and time, ``period=<text>/written_at=<time>``. An entry that
+    the log has already, with the same time, is not added again.
+    """
+    raw = (spark.read.schema("value STRING, period STRING, written_at TIMESTAMP").option("wholetext", True)
+           .format("text").load(files))
+    entries = (raw.select("period", "written_at", F.explode(F.from_json("value", ID_MAP_JSON)).alias("treatment_uri", "m"))
+               .select("treatment_uri", "period", "written_at", "m.treatment_qid", "m.taxon_qid", "m.publication_qid"))
+    known = read_id_map_log(spark, log)
+    new = entries.join(known, ["period", "treatment_uri", "written_at"], "left_anti")
+    new.select(*known.columns).write.mode("append").parquet(log)
+    return read_id_map_log(spark, log)
+
+
+def read_id_map_log(spark: SparkSession, log: str) -> DataFrame:
+    """The stored ID map log, empty if nothing was written yet."""
+    try:
+        return spark.read.schema(INPUTS["idmap_log"]).parquet(log)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], INPUTS["idmap_log"])

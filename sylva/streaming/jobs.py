@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sylva.functions.text import page_title_label
 from sylva.functions.times import parse_ymd
 from sylva.schemas import INPUTS
+from sylva.sources.catalog_json import DEFAULT_FIELDS, response_schema, unnest_responses
 from sylva.sources.ingest import PARSED_SCHEMA, QUAD_COLUMNS, parse_files
 from sylva.streaming.sinks import batch_writer, latest_per_key, read_log
 from sylva.vocab import DEFAULT, Vocab
@@ -95,6 +96,35 @@ def catalog_first_seen(spark: SparkSession, catalog_path: str, output: str, chec
     return latest_per_key(read_log(spark, output, FIRST_SEEN_SCHEMA), ["doc_id"])
 
 
+# -- catalogue responses ---------------------------------------------------------
+
+CATALOG_KEY = list(DEFAULT_FIELDS.values())
+LISTED_SCHEMA = ("doc_id STRING, pub_date STRING, year INT, taxon_name STRING, kingdom STRING, family STRING, "
+                 "status STRING, listed_on DATE")
+
+
+def catalog_responses(spark: SparkSession, responses: str, output: str, checkpoint: str,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Turn catalogue responses into the catalogue table as they arrive; return the current table.
+
+    Each response is a JSON file in a folder named after the day it was retrieved, ``listed_on=<date>``. A batch
+    stores its distinct rows with their earliest day, and a reader takes the earliest over all batches, so
+    neither the order of files nor repeated ones change the table.
+    """
+    schema = f"{response_schema(DEFAULT_FIELDS)}, listed_on DATE"
+    reader = spark.readStream.schema(schema).option("multiLine", True)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*CATALOG_KEY).agg(F.min("listed_on").alias("listed_on"))
+
+    rows = unnest_responses(reader.json(responses), DEFAULT_FIELDS, "listed_on")
+    run_until_caught_up(rows.writeStream.outputMode("append").foreachBatch(
+        batch_writer(output, lambda batch, _: earliest(batch))), checkpoint)
+    return earliest(read_log(spark, output, LISTED_SCHEMA))
+
+
 # -- latest landing page per treatment ----------------------------------------
 
 def latest_page_labels(fetches: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
