@@ -9,12 +9,14 @@ only see the few predicates they need.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.vocab import DEFAULT, DWC, FABIO, RDF_TYPE, Vocab
 
+Pattern = tuple[str, str | Sequence[str], str]
 TRIPLE = ("s", "p", "o", "o_kind", "o_datatype", "o_lang")
 
 
@@ -49,34 +51,57 @@ def edges(quads: DataFrame, predicate: str | Sequence[str], s_name: str, o_name:
     return df.select("doc_id", F.col("s").alias(s_name), F.col("o").alias(o_name)).distinct()
 
 
-def match_patterns(quads: DataFrame, patterns: Sequence[tuple[str, str, str]]) -> DataFrame:
+def _match_star(quads: DataFrame, subject: str, star: Sequence[Pattern]) -> DataFrame:
+    """Match patterns that share a subject: one scan, one grouped row per subject, one list per pattern."""
+    conditions, lists, variables = [], [], []
+    for _, predicate, obj in star:
+        names: dict[str, str] = {}
+        if isinstance(predicate, str) and predicate.startswith("?"):
+            names[predicate[1:]] = "p"
+            cond = F.lit(True)
+        else:
+            cond = F.col("p").isin([predicate] if isinstance(predicate, str) else list(predicate))
+        if not obj.startswith("?"):
+            cond = cond & (F.col("o") == F.lit(obj))
+        elif obj == subject or obj[1:] in names:
+            cond = cond & (F.col("o") == F.col("s" if obj == subject else names[obj[1:]]))
+        else:
+            names[obj[1:]] = "o"
+        values = [F.col(column).alias(name) for name, column in names.items()]
+        conditions.append(cond)
+        lists.append(F.collect_list(F.when(cond, F.struct(*(values or [F.lit(True).alias("found")])))))
+        variables.append(list(names))
+    rows = quads.filter(reduce(Column.__or__, conditions))
+    if not subject.startswith("?"):
+        rows = rows.filter(F.col("s") == F.lit(subject))
+    grouped = rows.groupBy("doc_id", "s").agg(*(found.alias(f"__{k}") for k, found in enumerate(lists)))
+    out = grouped.filter(reduce(Column.__and__, (F.size(f"__{k}") > 0 for k in range(len(star)))))
+    bound = {subject[1:]: F.col("s")} if subject.startswith("?") else {}
+    for k, names in enumerate(variables):
+        out = out.withColumn(f"__{k}", F.explode(f"__{k}"))
+        for name in names:
+            value = F.col(f"__{k}")[name]
+            if name in bound:
+                out = out.filter(value == bound[name])
+            else:
+                bound[name] = value
+    return out.select("doc_id", *(value.alias(name) for name, value in bound.items()))
+
+
+def match_patterns(quads: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """Match a basic graph pattern in every document.
 
     ``patterns`` are ``(subject, predicate, object)`` triples where terms starting
-    with ``?`` are variables and others are constants. Connected patterns are
-    joined in the given order on ``doc_id`` plus their shared variables. Rows keep
-    the multiplicity of the quads, as a graph query over a bag would.
+    with ``?`` are variables and others are constants; several predicates mean any of
+    them. Patterns on one subject are answered together from one scan of the quads, so
+    there is one join per further subject, on ``doc_id`` plus the shared variables.
+    Rows keep the multiplicity of the quads, as a graph query over a bag would.
     """
-    out: DataFrame | None = None
-    for s, p, o in patterns:
-        cond = F.lit(True)
-        names: dict[str, str] = {}
-        for term, column in ((s, "s"), (p, "p"), (o, "o")):
-            if term.startswith("?"):
-                if term[1:] in names:
-                    cond = cond & (F.col(column) == F.col(names[term[1:]]))
-                else:
-                    names[term[1:]] = column
-            else:
-                cond = cond & (F.col(column) == F.lit(term))
-        df = quads.filter(cond).select("doc_id", *[F.col(c).alias(n) for n, c in names.items()])
-        if out is None:
-            out = df
-        else:
-            shared = ["doc_id"] + [n for n in names if n in out.columns]
-            out = out.join(df, shared, "inner")
-    assert out is not None, "at least one pattern is required"
-    return out
+    stars: dict[str, list[Pattern]] = {}
+    for pattern in patterns:
+        stars.setdefault(pattern[0], []).append(pattern)
+    matched = [_match_star(quads, subject, star) for subject, star in stars.items()]
+    return reduce(lambda out, star: out.join(star, [c for c in star.columns if c in out.columns]), matched)
 
 
 def match_optional(bindings: DataFrame, quads: DataFrame, pattern: tuple[str, str, str]) -> DataFrame:
@@ -116,11 +141,10 @@ def typed_treatments(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
 
 def treatment_links(quads: DataFrame, vocab: Vocab = DEFAULT) -> DataFrame:
     """Distinct ``(doc_id, treatment, taxon, publication)`` per typed treatment."""
-    typed = typed_treatments(quads, vocab)
-    links = edges(quads, list(vocab.link_predicates), "treatment", "taxon")
-    pubs = edges(quads, vocab.published_in, "treatment", "publication")
-    return (typed.join(links, ["doc_id", "treatment"]).join(pubs, ["doc_id", "treatment"])
-            .select("doc_id", "treatment", "taxon", "publication").distinct())
+    return match_patterns(quads, [
+        ("?treatment", RDF_TYPE, vocab.treatment_class), ("?treatment", vocab.link_predicates, "?taxon"),
+        ("?treatment", vocab.published_in, "?publication"),
+    ]).select("doc_id", "treatment", "taxon", "publication").distinct()
 
 
 def _own_or(rows: DataFrame, focus: DataFrame | None, vocab: Vocab) -> DataFrame:

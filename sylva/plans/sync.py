@@ -43,7 +43,7 @@ from sylva.schemas import ID_MAP, INPUTS
 from sylva.session import bounded_broadcast, cut_lineage, scratch_path, write_back
 from sylva.sources.edits import edit_records, write_edits
 from sylva.sources.kbstore import KbVersion, advance_kb, open_kb, store_kb
-from sylva.sources.ingest import parse_files, read_corpus, store_corpus
+from sylva.sources.ingest import parse_files, read_corpus, store_corpus, write_quads
 from sylva.sources.tables import Tables
 from sylva.vocab import DEFAULT, DESCRIPTIONS, Vocab
 
@@ -135,8 +135,10 @@ class SyncRun:
             # directly, each with its own predicates and columns pushed down
             return self._loaded
         quads = self._loaded if not self.parse_fetched else self._loaded.unionByName(self._parsed[0])
-        # files of a size that adaptive execution chooses, sorted by document, so every later stage scans in parallel and skips row groups
-        return write_back(quads.hint("rebalance", "doc_id").sortWithinPartitions("doc_id", "p"), "run-quads")
+        # files of a size that adaptive execution chooses, so every later stage scans in parallel and skips row groups
+        path = scratch_path(self.spark, "run-quads")
+        write_quads(quads, path)
+        return self.spark.read.schema(quads.schema).parquet(path)
 
     @cached_property
     def load_rejects(self) -> DataFrame:

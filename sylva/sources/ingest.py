@@ -87,13 +87,27 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return quads, rejects
 
 
+# Small filters for few documents, at most a megabyte for many.
+BLOOM_FILTER = {"parquet.bloom.filter.enabled#doc_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
+def write_quads(quads: DataFrame, path: str, **options: str) -> None:
+    """Write quads so that scans skip what they don't need.
+
+    Each document is in one file, and files are sorted by predicate. A filter on ``p`` reads the row
+    groups of that predicate only, by their statistics; one on ``doc_id`` reads only files whose Bloom
+    filter may hold it.
+    """
+    (quads.hint("rebalance", "doc_id").sortWithinPartitions("p", "doc_id").write.mode("errorifexists")
+     .options(**BLOOM_FILTER, **options).parquet(path))
+
+
 def store_corpus(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store parsed rows once, partitioned by status, so later stages read quads,
-    markers or rejects without parsing again. Rows are sorted by document within
-    each file, so a filter on ``doc_id`` skips row groups by their statistics."""
+    markers or rejects without parsing again. Files are laid out as by :func:`write_quads`."""
     detail = F.when(F.col("status") != "parsed", F.col("detail"))
-    (parsed.withColumn("detail", detail).sortWithinPartitions("doc_id")
-     .write.mode(mode).partitionBy("status").parquet(path))
+    (parsed.withColumn("detail", detail).sortWithinPartitions("status", "p", "doc_id")
+     .write.mode(mode).options(**BLOOM_FILTER).partitionBy("status").parquet(path))
 
 
 def read_corpus(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

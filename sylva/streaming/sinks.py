@@ -4,8 +4,7 @@ Each micro-batch of updated rows is written under ``<path>/batch_id=<n>``,
 replacing that folder if the batch is replayed after a restart, so a batch is
 stored exactly once. Readers see the current table: for every key the row of
 the latest batch. No batch rewrites earlier ones, so a batch costs what it
-carries, not what the table holds; :func:`compact` folds the log into one
-snapshot when it has grown long.
+carries, not what the table holds.
 """
 
 from __future__ import annotations
@@ -46,8 +45,3 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the latest batch per key (an upsert log read as a table)."""
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     return log.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn", BATCH)
-
-
-def compact(spark: SparkSession, path: str, schema: str, keys: Sequence[str], output: str) -> None:
-    """Write the current table of the log at ``path`` as one snapshot at ``output``."""
-    latest_per_key(read_log(spark, path, schema), keys).write.mode("overwrite").parquet(output)
