@@ -2,7 +2,8 @@
 
 Non-negative positive-unlabelled learning: unlabelled texts stand for negatives, and the share
 of positives among them (the class prior) is taken out of their risk. When the corrected risk
-of the negatives falls below zero the model has begun to fit single texts, so it counts as zero.
+of the negatives falls below zero the model has begun to fit single texts; training then steps back
+until the risk is above zero again.
 """
 
 from __future__ import annotations
@@ -42,13 +43,15 @@ class _WordWeights(dict):
 
 
 class PUClassifier:
-    """Logistic model on the distinct words of a text, fitted from positive and unlabelled texts.
+    """Linear model on the distinct words of a text, fitted from positive and unlabelled texts.
+
+    Each text costs the probability of the wrong side (sigmoid loss), so no single text weighs much.
 
     It uses the features whose share of the positive texts differs from their share of the
     unlabelled ones by at least `min_z` standard errors, and pulls weights to zero by `decay`.
     """
 
-    def __init__(self, prior: float, steps: int = 200, rate: float = 0.1, decay: float = 1e-4, min_z: float = 8.0):
+    def __init__(self, prior: float, steps: int = 200, rate: float = 0.1, decay: float = 1e-4, min_z: float = 4.0):
         self.prior, self.steps, self.rate, self.decay, self.min_z = prior, steps, rate, decay, min_z
         self.bias, self.weights = float(np.log(max(prior, 1e-9) / max(1 - prior, 1e-9))), {}
 
@@ -80,11 +83,13 @@ class PUClassifier:
         for step in range(1, self.steps + 1):
             score = b + np.bincount(rows, w[cols], len(texts))
             toxic = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
-            as_negative = np.logaddexp(0, score)
-            negative_risk = as_negative[~positive].mean() - self.prior * as_negative[positive].mean()
-            slope = np.where(positive, self.prior * (toxic - 1) / n_pos, 0)
-            if negative_risk > 0:
-                slope += np.where(positive, -self.prior * toxic / n_pos, toxic / n_other)
+            steep = toxic * (1 - toxic)
+            negative_risk = toxic[~positive].mean() - self.prior * toxic[positive].mean()
+            negative_slope = np.where(positive, -self.prior / n_pos, 1 / n_other) * steep
+            if negative_risk >= 0:
+                slope = negative_slope - np.where(positive, self.prior / n_pos, 0) * steep
+            else:
+                slope = -negative_slope
             grad = np.append(np.bincount(cols, slope[rows], len(kept)) + self.decay * w, slope.sum())
             mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad ** 2
             move = self.rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
@@ -98,19 +103,27 @@ def _text_features(texts: list[bytes]) -> list[pa.Array]:
                       for t in texts], pa.binary())]
 
 
-def fit_toxicity(df: DataFrame, confirmed: str, prior: float, text: str = "text", key: str = "doc_id",
-                 max_positive: int = 3_000, max_unlabelled: int = 9_000) -> PUClassifier:
-    """Fit a classifier on the rows of `df`, where column `confirmed` is true for known toxic texts.
+def training_sample(df: DataFrame, confirmed: str, key: str = "doc_id", max_positive: int = 3_000,
+                    max_unlabelled: int = 9_000) -> DataFrame:
+    """About `max_positive` confirmed and `max_unlabelled` other rows of `df`, chosen by the hash of `key`.
 
-    The driver fits on a sample: about `max_positive` confirmed and `max_unlabelled` other rows,
-    chosen by the hash of `key`. Without rows of either kind every text scores the prior.
+    Texts aren't needed here, so a sample can be drawn from ids alone. Rows that share a key come together.
     """
     toxic = F.coalesce(F.col(confirmed), F.lit(False))
     count = df.groupBy(toxic.alias("t")).count().collect()
     bounds = {True: max_positive, False: max_unlabelled}
     share = {r["t"]: min(1.0, bounds[r["t"]] / r["count"]) for r in count}
     place = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1 << 20)) / (1 << 20)
-    sample = df.where(place < F.when(toxic, share.get(True, 0.0)).otherwise(share.get(False, 0.0)))
+    return df.where(place < F.when(toxic, share.get(True, 0.0)).otherwise(share.get(False, 0.0)))
+
+
+def fit_toxicity(sample: DataFrame, confirmed: str, prior: float, text: str = "text") -> PUClassifier:
+    """Fit a classifier on all rows of a `training_sample`, where `confirmed` is true for known toxic texts.
+
+    The driver gets two hashes for each distinct word of a text. Without rows of either kind every text
+    scores the prior.
+    """
+    toxic = F.coalesce(F.col(confirmed), F.lit(False))
     rows = add_text_columns(sample.withColumn("toxic_", toxic), lambda: _text_features, {"f_": T.BinaryType()},
                             text, ["toxic_"]).collect()
     texts = [np.frombuffer(r["f_"], np.uint32) for r in rows]
@@ -146,7 +159,9 @@ def document_toxicity(spark: SparkSession, folder: str, folds: int = 5) -> DataF
     labels = spark.read.parquet(table_path(folder, "labels")).where(remainder(F.col("doc_id"), folds) != 0)
     prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.01
     known = labels.where("toxic = 1").select("doc_id", F.lit(True).alias("confirmed"))
-    training = docs.where(remainder(F.col("doc_id"), folds) != 0).select("doc_id", "text").join(known, "doc_id", "left")
-    scored = score_toxicity(docs, fit_toxicity(training, "confirmed", prior), keep=["doc_id"])
+    training = docs.where(remainder(F.col("doc_id"), folds) != 0).select("doc_id").join(known, "doc_id", "left")
+    # the sample has a fixed size, so it goes to the texts and no text is shuffled
+    sample = docs.select("doc_id", "text").join(F.broadcast(training_sample(training, "confirmed")), "doc_id")
+    scored = score_toxicity(docs, fit_toxicity(sample, "confirmed", prior), keep=["doc_id"])
     return scored.select("doc_id", (remainder(F.col("doc_id"), folds) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

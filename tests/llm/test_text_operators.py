@@ -212,7 +212,7 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
         rng.shuffle(words)
         data.append((k, " ".join(words), toxic and k % 15 == 0 or None, toxic))
     df = spark.createDataFrame([*data, (-1, None, None, False)], "doc_id long, text string, confirmed boolean, toxic boolean")
-    found = toxicity.score_toxicity(df, toxicity.fit_toxicity(df, "confirmed", 0.2)).collect()
+    found = toxicity.score_toxicity(df, toxicity.fit_toxicity(toxicity.training_sample(df, "confirmed"), "confirmed", 0.2)).collect()
     assert all((r["score"] >= 0.5) == r["toxic"] for r in found)
     nothing = toxicity.fit_toxicity(df.limit(0), "confirmed", 0.2)
     assert {round(r["score"], 6) for r in toxicity.score_toxicity(df, nothing).collect()} == {0.2}
