@@ -7,6 +7,7 @@ item. Only runs of words that all occur in some item can match, so all others ar
 
 from __future__ import annotations
 
+import re
 from functools import partial
 from itertools import repeat
 
@@ -218,6 +219,26 @@ def with_contamination(found: DataFrame, min_share: float = 0.05) -> DataFrame:
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * (1 / min_share) >= F.col("n_words")))
 
 
+def _cut(text: str, spans: list) -> str:
+    data = text.encode()
+    starts = [m.start() for m in re.finditer(rb"[^ \t-\r]+", data.translate(WORD_BYTES))] + [len(data)]
+    kept, at = [], 0
+    for span in spans:
+        kept.append(data[at:starts[span["start"]]])
+        at = starts[span["stop"]]
+    return b"".join([*kept, data[at:]]).decode("utf-8", "replace")
+
+
+def without_spans(text: str = "text", spans: str = "spans") -> Column:
+    """The text without the words inside its spans and what follows each of them up to the next word.
+
+    Only texts that have spans are sent to Python.
+    """
+    hit = F.size(spans) > 0
+    cut = F.pandas_udf(lambda texts, found: texts.combine(found, lambda t, s: None if t is None else _cut(t, s)), "string")
+    return F.when(hit, cut(F.when(hit, F.col(text)), F.when(hit, F.col(spans)))).otherwise(F.col(text))
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 13-word windows of benchmark items, and of which items.
 
