@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.llm.batches import remainder
-from sylva.llm.decontaminate import find_benchmark_text, with_contamination
+from sylva.llm.decontaminate import find_benchmark_text, with_contamination, without_spans
 from sylva.llm.language import UNDETERMINED, identify_language, learn_profiles
 from sylva.llm.packing import pack_documents
 from sylva.llm.simhash import near_duplicates
@@ -21,14 +21,28 @@ from sylva.session import write_back
 from sylva.sources.tables import table_path
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """The texts with all other columns in one, so that no column of an operator takes the place of a document's."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row_"), "text")
+
+
+def _with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """Give documents a new text, and those whose text changes a new length."""
+    changed = ~text.eqNullSafe(F.col("text"))
+    return docs.withColumns({"text": text, "n_chars": F.when(changed, F.length(text).cast("long")).otherwise(F.col("n_chars"))})
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text has no letters, so that no language can be told.
+    """Fill in missing languages, and drop documents whose text has no letters, so that no language can be told.
 
     Texts with letters stay, also when no document names its language and there is nothing to compare them with.
     """
     profiles = learn_profiles(docs.where(remainder(F.col("doc_id"), 5) != 0))
     told = (F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")
-    return identify_language(docs, profiles).where(told).select(*docs.columns)
+    found = identify_language(_set_apart(docs), profiles).where(told).withColumn(
+        "found_", F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred")))
+    return (found.select("row_.*", "text", "found_").withColumn("lang", F.coalesce("lang", "found_"))
+            .select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,9 +71,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more; leave the others as they are."""
-    found = find_benchmark_text(docs, spark.read.parquet(table_path(folder, "benchmark")))
-    return with_contamination(found).where(~F.col("contaminated")).select(*docs.columns)
+    """Drop documents of which benchmark passages make up a twentieth or more; cut the passages from the others."""
+    found = find_benchmark_text(_set_apart(docs), spark.read.parquet(table_path(folder, "benchmark")))
+    clean = with_contamination(found).where(~F.col("contaminated")).withColumn("cut_", without_spans())
+    return _with_text(clean.select("row_.*", "text", "cut_"), F.col("cut_")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
