@@ -1,12 +1,15 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-Each document gets a sign: one of its words, drawn by a hash that favours words that are rare in
-the corpus. Two documents have the same sign the more often, the more weight their common words
+Each document gets two signs: words of its own, drawn by a hash that favours words that are rare in
+the corpus. Two documents have the same signs the more often, the more weight their common words
 have. Documents are sorted by sign and cut into shards of bounded size, so that related ones meet
 wherever they were in the input. Each shard has an inverted index with BM25 weights, which follow
 from counts over the whole corpus. The document at the end of a window asks it for its best unused neighbours, which fill
 the window; the one that crosses the window's end starts the next. No token is padding, and only
 a task's last few sequences are shorter than the window, at powers of two.
+
+Texts are read twice, once to count words and once to encode them. From then on only token ids and
+word counts travel, in as few bytes as they need.
 """
 
 from __future__ import annotations
@@ -23,77 +26,110 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sylva.llm.batches import text_bytes, text_slices
-from sylva.llm.exchange import in_blocks, parts_of, per_block, text_volume
-from sylva.llm.vocabulary import Counts, count_keys, look_up
 from sylva.llm.wordids import load_word_ids
 from sylva.session import write_back
 from sylva.sources.tables import table_path
 
 K1, B = 1.2, 0.75
-TASK_BYTES = 16 << 20  # of text that one task packs
+TASK_TOKENS = 4 << 20  # that one task packs
+BUCKETS = 1 << 21  # for words by hash, so that the table of their rarity has the same size for every corpus
 
 
 def word_hashes(split: list[bytes]) -> np.ndarray:
     return np.fromiter(map(crc32, split), np.uint32, len(split))
 
 
-def _distinct(texts: list[bytes]) -> np.ndarray:
-    """The distinct words of each text, spread over 64 bits."""
-    return np.concatenate([np.zeros(0, np.uint64), *(spread_bits(np.unique(word_hashes(t.split()))) for t in texts)])
-
-
-def spread_bits(words: np.ndarray) -> np.ndarray:
-    return words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+def narrow(numbers: np.ndarray) -> bytes:
+    """The numbers in the fewest bytes that hold them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()
 
 
-def sign(keys: np.ndarray, weight: np.ndarray) -> int:
-    """One of the words, each drawn with a chance in proportion to its weight; equal words draw alike."""
-    if not weight.any():
-        return 0
-    mixed = (keys ^ keys >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
-    wait = -np.log(((mixed >> np.uint64(11)).astype(np.float64) + 1) / (2 ** 53 + 1))
-    return int(keys.view(np.int64)[np.argmin(np.where(weight > 0, wait / np.maximum(weight, 1e-9), np.inf))])
+def widen(data: bytes, count: int) -> np.ndarray:
+    """The `count` numbers that `narrow` packed."""
+    return np.frombuffer(data, f"u{len(data) // count if count else 1}").astype(np.uint32)
 
 
-def _with_signs(total: int, names: list[str], block: int, table: pa.Table, found: pa.Table) -> pa.Table:
-    """Each document with its sign, a random number, its length and the rarity of its distinct words, in order."""
-    known, signs, lengths, rarity = Counts(found), [], [], []
-    for _, texts in parts_of(table):
-        for text in texts:
+def _text_frequencies(batches):
+    """The number of texts that have a word of each bucket."""
+    found = np.zeros(BUCKETS, np.int64)
+    for part in text_slices(batches, "text_"):
+        for text in text_bytes(part, "text_"):
+            found[word_hashes(text.split()) % BUCKETS] += 1  # once for all equal buckets
+    buckets = np.flatnonzero(found)
+    for a in range(0, len(buckets), 1 << 16):
+        some = buckets[a:a + (1 << 16)]
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], names=["bucket", "texts"])
+
+
+def word_rarity(texts: DataFrame, total: int) -> np.ndarray:
+    """The inverse document frequency of each bucket of words; 0 if only one text has such a word."""
+    counted = texts.mapInArrow(_text_frequencies, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("df"))
+    rarity = F.log1p((total - F.col("df") + 0.5) / (F.col("df") + 0.5)).cast("float")
+    found = counted.where("df > 1").select(F.col("bucket").cast("int"), rarity.alias("rarity")).toArrow()
+    table = np.zeros(BUCKETS, np.float32)
+    table[found["bucket"].to_numpy()] = found["rarity"].to_numpy()
+    return table
+
+
+def signs(words: np.ndarray, weight: np.ndarray) -> tuple[int, int]:
+    """Two of the words, each drawn with a chance in proportion to its weight; equal words draw alike."""
+    words, weight = words[weight > 0], weight[weight > 0]
+    if not len(words):
+        return 0, 0
+    mixed = words * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+    wait = -np.log(((mixed >> np.uint64(11)).astype(np.float64) + 1) / (2 ** 53 + 1)) / weight
+    first = int(wait.argmin())
+    wait[first] = np.inf
+    return int(words[first]), int(words[wait.argmin()])
+
+
+ENCODED = T.StructType([T.StructField(n, T.BinaryType()) for n in ("ids", "terms", "counts")]
+                       + [T.StructField(n, T.LongType()) for n in ("tokens", "distinct", "words", "sign", "second", "chance")])
+
+
+def _encode(path: str, end_id: int, shared, names: list[str], batches):
+    """Each document's token ids, its distinct words with their counts, and where it is sorted to."""
+    ids_of, rarity = load_word_ids(path), shared.value
+    chance = np.random.default_rng(TaskContext.get().partitionId())
+    end = np.array([end_id], "<u4").tobytes()
+    for part in text_slices(batches, "text_"):
+        rows = []
+        for text in text_bytes(part, "text_"):
             split = text.split()
-            keys = spread_bits(np.unique(word_hashes(split)))
-            df = known.of(keys).astype(np.float64)
-            idf = np.log1p((total - df + 0.5) / (df + 0.5))
-            signs.append(sign(keys, np.where(df > 1, idf, 0)))  # a word of one document relates it to none
-            lengths.append(len(split))
-            rarity.append(idf.astype(np.float32).tobytes())
-    chance = np.random.default_rng(block).integers(0, 1 << 62, len(signs))
-    return pa.table([table["c0"], table["text_"], pa.array(signs, pa.int64()), pa.array(chance, pa.int64()),
-                     pa.array(lengths, pa.int64()), pa.array(rarity, pa.binary())], names=names)
+            ids = np.frombuffer(ids_of.encode(text, split) + end, "<u4")
+            terms, counts = np.unique(word_hashes(split), return_counts=True)
+            rows.append((narrow(ids), terms.tobytes(), narrow(counts), len(ids), len(terms), len(split),
+                         *signs(terms.astype(np.uint64), rarity[terms % BUCKETS])))
+        columns = [pa.array(c, pa.binary() if k < 3 else pa.int64()) for k, c in enumerate(zip(*rows))]
+        yield pa.RecordBatch.from_arrays([part.column(0), *columns, pa.array(chance.integers(0, 1 << 62, len(rows)))], names=names)
+    ids_of.clear()  # the worker process lives on and may need the memory
 
 
 class ShardIndex:
-    """Inverted index over one shard's documents, given as arrays of word hashes.
+    """Inverted index over one shard's documents.
 
-    `rarity` has the inverse document frequencies of each document's distinct words, in their order.
+    `terms` has the distinct words of all documents, `distinct` of each, one after the other, with
+    their `counts` and inverse document frequencies (`rarity`); `lengths` are the documents' words.
     """
 
-    def __init__(self, docs: list[np.ndarray], rarity: list[np.ndarray], mean_length: float):
-        lengths = np.array([len(d) for d in docs])
-        doc = np.repeat(np.arange(len(docs)), lengths)
-        number = np.unique(np.concatenate(docs), return_inverse=True)[1]
-        keys, tf = np.unique(doc * (number.max(initial=0) + 1) + number, return_counts=True)
-        owner, term = np.divmod(keys, number.max(initial=0) + 1)
+    def __init__(self, terms: np.ndarray, counts: np.ndarray, rarity: np.ndarray, distinct: np.ndarray,
+                 lengths: np.ndarray, mean_length: float):
+        owner = np.repeat(np.arange(len(distinct)), distinct)
         norm = K1 * (1 - B + B * lengths / mean_length)
-        weight = np.concatenate(rarity) * tf * (K1 + 1) / (tf + norm[owner])
-        order = np.argsort(term, kind="stable")
+        weight = rarity * counts * (K1 + 1) / (counts + norm[owner])
+        order = np.argsort(terms, kind="stable")
+        ordered = terms[order]
+        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)]
         self.doc, self.weight = owner[order], weight[order]
-        self.df = np.bincount(term)
-        self.first = np.cumsum(self.df) - self.df
+        self.first = np.flatnonzero(new)
+        self.df = np.diff(self.first, append=len(ordered))
+        term = np.empty(len(terms), np.int64)
+        term[order] = np.cumsum(new) - 1
         # Each document asks for all of its words that other documents have too.
         shared = self.df[term] > 1
         term, owner = term[shared], owner[shared]
-        bounds = np.searchsorted(owner, np.arange(len(docs) + 1))
+        bounds = np.searchsorted(owner, np.arange(len(distinct) + 1))
         self.terms = [term[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def neighbours(self, doc: int, used: np.ndarray) -> np.ndarray:
@@ -134,35 +170,29 @@ def reading_order(index: ShardIndex, tokens: list[int], window: int, filled: int
     return order
 
 
-def _pack(path: str, end_id: int, window: int, mean_length: float, shard_bytes: int, with_ids: bool, names: list[str],
-          batches):
-    ids_of = load_word_ids(path)
-    end = np.array([end_id], "<u4").tobytes()
+def _pack(window: int, mean_length: float, shard_bytes: int, shared, with_ids: bool, names: list[str], batches):
+    rarity = shared.value
     sequence, filled = TaskContext.get().partitionId() << 40, 0
     pieces: list[tuple] = []  # of the open sequence
 
     def rows(done: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*done))
-        out = [pa.concat_arrays([c for c in column]) for column in zip(*columns[0])]
-        out += [pa.array(c, pa.int64()) for c in columns[2:]]
+        out = [pa.concat_arrays(columns[0]), *(pa.array(c, pa.int64()) for c in columns[2:])]
         if with_ids:
             out.append(pa.array([np.frombuffer(i, "<i4") for i in columns[1]], pa.list_(pa.int32())))
         return pa.RecordBatch.from_arrays(out, names=names)
 
-    for part in text_slices(batches, "text_", shard_bytes):
-        ids, docs = [], []
-        for text in text_bytes(part, "text_"):
-            split = text.split()
-            ids.append(ids_of.encode(text, split) + end)
-            docs.append(word_hashes(split))
-        tokens = [len(i) // 4 for i in ids]
-        rarity = [np.frombuffer(r, np.float32) for r in part.column("rarity").to_pylist()]
-        done = []
-        for doc in reading_order(ShardIndex(docs, rarity, mean_length), tokens, window, filled):
-            key, start = [part.column(0).slice(doc, 1)], 0
+    for part in text_slices(batches, "ids", shard_bytes):
+        tokens, distinct, lengths = (part.column(n).to_numpy() for n in ("tokens", "distinct", "words"))
+        terms = np.frombuffer(b"".join(part.column("terms").to_pylist()), np.uint32)
+        counts = np.concatenate([widen(c, n) for c, n in zip(part.column("counts").to_pylist(), distinct.tolist())])
+        index = ShardIndex(terms, counts, rarity[terms % BUCKETS], distinct, lengths, mean_length)
+        packed, tokens, done = part.column("ids"), tokens.tolist(), []
+        for doc in reading_order(index, tokens, window, filled):
+            key, ids, start = part.column(0).slice(doc, 1), widen(packed[doc].as_py(), tokens[doc]).tobytes(), 0
             while start < tokens[doc]:
                 length = min(tokens[doc] - start, window - filled)
-                piece = ids[doc][4 * start:4 * (start + length)]
+                piece = ids[4 * start:4 * (start + length)]
                 pieces.append((key, piece, start, length, crc32(piece), tokens[doc], sequence, filled))
                 start, filled = start + length, filled + length
                 if filled == window:
@@ -189,31 +219,29 @@ def _cut_to_powers(pieces: list[tuple], size: int) -> list[tuple]:
 
 
 def pack_documents(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", end_id: int = 2,
-                   window: int = 4096, shard_bytes: int = 4 << 20, with_ids: bool = True) -> DataFrame:
+                   window: int = 4096, shard_bytes: int = 2 << 20, with_ids: bool = True) -> DataFrame:
     """Pack texts into sequences of `window` tokens, each document near its lexical neighbours.
 
     Returns one row per piece of a document: `key`, `start` and `length` in the document's ids,
     `ids_crc32`, `doc_tokens`, `sequence_id`, `offset` in the sequence and, if asked for, the `ids`.
     Every document ends with `end_id`; a null or empty text has that token only. Repeated rows and
-    keys are packed each. The tokenizer file must lie at the same path on every executor.
+    keys are packed each. An index covers about `shard_bytes` of token ids (two bytes each in a
+    vocabulary of up to 65,536). The tokenizer file must lie at the same path on every executor.
     """
     fields = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = T.StructType([df.schema[key], *(T.StructField(n, T.LongType()) for n in fields)])
     if with_ids:
         schema = schema.add("ids", T.ArrayType(T.IntegerType()))
-    total, volume = df.count(), text_volume(df, text)
-    shards = volume // (64 << 20) + 1
-    frequencies = count_keys(df.select(df[text].alias("text_")), lambda b: _distinct(text_bytes(b, "text_")), shards)
-    blocks = in_blocks(df, volume, text, [key])
-    known = look_up(blocks, lambda t: _distinct([x for _, part in parts_of(t) for x in part]), frequencies, shards)
-    signed = T.StructType([T.StructField("key_", df.schema[key].dataType), T.StructField("text_", df.schema[text].dataType),
-                           *(T.StructField(n, T.LongType()) for n in ("sign", "chance", "words")), T.StructField("rarity", T.BinaryType())])
-    docs = write_back(per_block(blocks, partial(_with_signs, total, signed.names), signed, known), "signed")
-    mean_length = max(docs.agg(F.avg("words")).first()[0] or 0, 1.0)
-    pack = partial(_pack, tokenizer, end_id, window, mean_length, shard_bytes, with_ids, schema.names)
-    # Documents of a very common sign are split among tasks by chance.
-    return (docs.select("key_", "text_", "rarity", "sign", "chance").repartitionByRange(volume // TASK_BYTES + 1, "sign", "chance")
-            .sortWithinPartitions("sign", "chance").mapInArrow(pack, schema))
+    texts = df.select(df[key].alias("key_"), df[text].alias("text_"))
+    rarity = df.sparkSession.sparkContext.broadcast(word_rarity(texts.select("text_"), df.count()))
+    encoded = T.StructType([T.StructField("key_", df.schema[key].dataType), *ENCODED])
+    docs = write_back(texts.mapInArrow(partial(_encode, tokenizer, end_id, rarity, encoded.names), encoded), "encoded")
+    mean_length, tokens = docs.agg(F.avg("words"), F.sum("tokens")).first()
+    pack = partial(_pack, window, max(mean_length or 0, 1.0), shard_bytes, rarity, with_ids, schema.names)
+    # Documents of very common signs, such as copies of one text, are split among tasks by chance.
+    place = ["sign", "second", "chance"]
+    return (docs.repartitionByRange((tokens or 0) // TASK_TOKENS + 1, *place).sortWithinPartitions(*place)
+            .mapInArrow(pack, schema))
 
 
 def document_packing(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

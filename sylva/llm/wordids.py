@@ -8,6 +8,7 @@ from functools import cache
 
 # A word of Latin letters with punctuation after it, which splits between the two.
 LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?*#%&$|]*)")
+ENTRY_BYTES = 160  # of a word in the table, beside its letters and ids
 PROBES = ["Hello, WORLD it's 12.5%", " état  Größe! niño.\nşi ÆON x2 🎉 é İx ΣΑΣ", "don't <|endoftext|> a|b ...!! we'll", "日本 языки. ǅ"]
 
 
@@ -22,13 +23,14 @@ class WordIds(dict):
     """Maps a word's UTF-8 bytes to its token ids (32-bit), worked out when first met.
 
     Texts of a tokenizer that reads words apart are joined from them. When trial texts show that it
-    doesn't, `encode` gives each text to the library as a whole.
+    doesn't, `encode` gives each text to the library as a whole. The table starts again when it takes
+    about `max_bytes`.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_bytes: int = 96 << 20):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
+        self.tokenizer, self.max_bytes, self.taken = Tokenizer.from_file(path), max_bytes, 0
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model, self.letters = self.tokenizer.model, _byte_letters()
@@ -52,11 +54,16 @@ class WordIds(dict):
         else:
             letters = word.decode("latin-1").translate(self.letters)
             ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
-        if len(self) >= self.max_words:
+        self.taken += ENTRY_BYTES + len(word) + len(ids)
+        if self.taken > self.max_bytes:
             self.clear()
         self[word] = ids
         return ids
 
+    def clear(self) -> None:
+        super().clear()
+        self.taken = 0
+
     def encode(self, text: bytes, words: list[bytes]) -> bytes:
         """The ids of a text, given with its words."""
         if not self.by_word:
