@@ -7,9 +7,6 @@ wherever they were in the input. Each shard has an inverted index with BM25 weig
 from counts over the whole corpus. The document at the end of a window asks it for its best unused neighbours, which fill
 the window; the one that crosses the window's end starts the next. No token is padding, and only
 a task's last few sequences are shorter than the window, at powers of two.
-
-Texts are read twice, once to count words and once to encode them. From then on only token ids and
-word counts travel, in as few bytes as they need.
 """
 
 from __future__ import annotations
@@ -31,7 +28,7 @@ from sylva.session import write_back
 from sylva.sources.tables import table_path
 
 K1, B = 1.2, 0.75
-TASK_TOKENS = 4 << 20  # that one task packs
+TASK_BYTES = 16 << 20  # of text that one task packs
 BUCKETS = 1 << 21  # for words by hash, so that the table of their rarity has the same size for every corpus
 
 
@@ -39,16 +36,6 @@ def word_hashes(split: list[bytes]) -> np.ndarray:
     return np.fromiter(map(crc32, split), np.uint32, len(split))
 
 
-def narrow(numbers: np.ndarray) -> bytes:
-    """The numbers in the fewest bytes that hold them all."""
-    return numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()
-
-
-def widen(data: bytes, count: int) -> np.ndarray:
-    """The `count` numbers that `narrow` packed."""
-    return np.frombuffer(data, f"u{len(data) // count if count else 1}").astype(np.uint32)
-
-
 def _text_frequencies(batches):
     """The number of texts that have a word of each bucket."""
     found = np.zeros(BUCKETS, np.int64)
@@ -84,26 +71,18 @@ def signs(words: np.ndarray, weight: np.ndarray) -> tuple[int, int]:
     return int(words[first]), int(words[wait.argmin()])
 
 
-ENCODED = T.StructType([T.StructField(n, T.BinaryType()) for n in ("ids", "terms", "counts")]
-                       + [T.StructField(n, T.LongType()) for n in ("tokens", "distinct", "words", "sign", "second", "chance")])
-
-
-def _encode(path: str, end_id: int, shared, names: list[str], batches):
-    """Each document's token ids, its distinct words with their counts, and where it is sorted to."""
-    ids_of, rarity = load_word_ids(path), shared.value
+def _with_signs(shared, names: list[str], batches):
+    """Each document with what it is sorted by, its number of words and its size."""
+    rarity = shared.value
     chance = np.random.default_rng(TaskContext.get().partitionId())
-    end = np.array([end_id], "<u4").tobytes()
     for part in text_slices(batches, "text_"):
         rows = []
         for text in text_bytes(part, "text_"):
-            split = text.split()
-            ids = np.frombuffer(ids_of.encode(text, split) + end, "<u4")
-            terms, counts = np.unique(word_hashes(split), return_counts=True)
-            rows.append((narrow(ids), terms.tobytes(), narrow(counts), len(ids), len(terms), len(split),
-                         *signs(terms.astype(np.uint64), rarity[terms % BUCKETS])))
-        columns = [pa.array(c, pa.binary() if k < 3 else pa.int64()) for k, c in enumerate(zip(*rows))]
-        yield pa.RecordBatch.from_arrays([part.column(0), *columns, pa.array(chance.integers(0, 1 << 62, len(rows)))], names=names)
-    ids_of.clear()  # the worker process lives on and may need the memory
+            hashes = word_hashes(text.split())
+            terms = np.unique(hashes)
+            rows.append((*signs(terms.astype(np.uint64), rarity[terms % BUCKETS]), len(hashes), len(text)))
+        yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(c, pa.int64()) for c in zip(*rows)),
+                                          pa.array(chance.integers(0, 1 << 62, len(rows)))], names=names)
 
 
 class ShardIndex:
@@ -170,8 +149,10 @@ def reading_order(index: ShardIndex, tokens: list[int], window: int, filled: int
     return order
 
 
-def _pack(window: int, mean_length: float, shard_bytes: int, shared, with_ids: bool, names: list[str], batches):
-    rarity = shared.value
+def _pack(path: str, end_id: int, window: int, mean_length: float, shard_bytes: int, shared, with_ids: bool,
+          names: list[str], batches):
+    ids_of, rarity = load_word_ids(path), shared.value
+    end = np.array([end_id], "<u4").tobytes()
     sequence, filled = TaskContext.get().partitionId() << 40, 0
     pieces: list[tuple] = []  # of the open sequence
 
@@ -182,17 +163,22 @@ def _pack(window: int, mean_length: float, shard_bytes: int, shared, with_ids: b
             out.append(pa.array([np.frombuffer(i, "<i4") for i in columns[1]], pa.list_(pa.int32())))
         return pa.RecordBatch.from_arrays(out, names=names)
 
-    for part in text_slices(batches, "ids", shard_bytes):
-        tokens, distinct, lengths = (part.column(n).to_numpy() for n in ("tokens", "distinct", "words"))
-        terms = np.frombuffer(b"".join(part.column("terms").to_pylist()), np.uint32)
-        counts = np.concatenate([widen(c, n) for c, n in zip(part.column("counts").to_pylist(), distinct.tolist())])
-        index = ShardIndex(terms, counts, rarity[terms % BUCKETS], distinct, lengths, mean_length)
-        packed, tokens, done = part.column("ids"), tokens.tolist(), []
+    for part in text_slices(batches, "text_", shard_bytes):
+        ids, terms, counts, lengths = [], [], [], []
+        for text in text_bytes(part, "text_"):
+            split = text.split()
+            ids.append(ids_of.encode(text, split) + end)
+            for column, found in zip((terms, counts), np.unique(word_hashes(split), return_counts=True)):
+                column.append(found)
+            lengths.append(len(split))
+        tokens, done, distinct = [len(i) // 4 for i in ids], [], np.array([len(t) for t in terms])
+        terms = np.concatenate(terms)
+        index = ShardIndex(terms, np.concatenate(counts), rarity[terms % BUCKETS], distinct, np.array(lengths), mean_length)
         for doc in reading_order(index, tokens, window, filled):
-            key, ids, start = part.column(0).slice(doc, 1), widen(packed[doc].as_py(), tokens[doc]).tobytes(), 0
+            key, start = part.column(0).slice(doc, 1), 0
             while start < tokens[doc]:
                 length = min(tokens[doc] - start, window - filled)
-                piece = ids[4 * start:4 * (start + length)]
+                piece = ids[doc][4 * start:4 * (start + length)]
                 pieces.append((key, piece, start, length, crc32(piece), tokens[doc], sequence, filled))
                 start, filled = start + length, filled + length
                 if filled == window:
@@ -200,6 +186,7 @@ def _pack(window: int, mean_length: float, shard_bytes: int, shared, with_ids: b
                     pieces, sequence, filled = [], sequence + 1, 0
         if done:
             yield rows(done)
+    ids_of.clear()  # the worker process lives on and may need the memory
     if pieces:
         yield rows(_cut_to_powers(pieces, filled))
 
@@ -219,14 +206,14 @@ def _cut_to_powers(pieces: list[tuple], size: int) -> list[tuple]:
 
 
 def pack_documents(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", end_id: int = 2,
-                   window: int = 4096, shard_bytes: int = 2 << 20, with_ids: bool = True) -> DataFrame:
+                   window: int = 4096, shard_bytes: int = 4 << 20, with_ids: bool = True) -> DataFrame:
     """Pack texts into sequences of `window` tokens, each document near its lexical neighbours.
 
     Returns one row per piece of a document: `key`, `start` and `length` in the document's ids,
     `ids_crc32`, `doc_tokens`, `sequence_id`, `offset` in the sequence and, if asked for, the `ids`.
     Every document ends with `end_id`; a null or empty text has that token only. Repeated rows and
-    keys are packed each. An index covers about `shard_bytes` of token ids (two bytes each in a
-    vocabulary of up to 65,536). The tokenizer file must lie at the same path on every executor.
+    keys are packed each. An index covers about `shard_bytes` of text. The tokenizer file must lie at
+    the same path on every executor.
     """
     fields = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = T.StructType([df.schema[key], *(T.StructField(n, T.LongType()) for n in fields)])
@@ -234,14 +221,16 @@ def pack_documents(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str
         schema = schema.add("ids", T.ArrayType(T.IntegerType()))
     texts = df.select(df[key].alias("key_"), df[text].alias("text_"))
     rarity = df.sparkSession.sparkContext.broadcast(word_rarity(texts.select("text_"), df.count()))
-    encoded = T.StructType([T.StructField("key_", df.schema[key].dataType), *ENCODED])
-    docs = write_back(texts.mapInArrow(partial(_encode, tokenizer, end_id, rarity, encoded.names), encoded), "encoded")
-    mean_length, tokens = docs.agg(F.avg("words"), F.sum("tokens")).first()
-    pack = partial(_pack, window, max(mean_length or 0, 1.0), shard_bytes, rarity, with_ids, schema.names)
+    signed = T.StructType([T.StructField("key_", df.schema[key].dataType), T.StructField("text_", df.schema[text].dataType),
+                           *(T.StructField(n, T.LongType()) for n in ("sign", "second", "words", "size", "chance"))])
+    # Stored, as partitioning by range reads its input twice.
+    docs = write_back(texts.mapInArrow(partial(_with_signs, rarity, signed.names), signed), "signed")
+    mean_length, volume = docs.agg(F.avg("words"), F.sum("size")).first()
+    pack = partial(_pack, tokenizer, end_id, window, max(mean_length or 0, 1.0), shard_bytes, rarity, with_ids, schema.names)
     # Documents of very common signs, such as copies of one text, are split among tasks by chance.
     place = ["sign", "second", "chance"]
-    return (docs.repartitionByRange((tokens or 0) // TASK_TOKENS + 1, *place).sortWithinPartitions(*place)
-            .mapInArrow(pack, schema))
+    return (docs.select("key_", "text_", *place).repartitionByRange((volume or 0) // TASK_BYTES + 1, *place)
+            .sortWithinPartitions(*place).mapInArrow(pack, schema))
 
 
 def document_packing(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
