@@ -8,8 +8,9 @@ relative to now. Each transition carries the change in the token count.
 
 States are compiled when a text first reaches them and kept for the life of the worker, up
 to a bound; beyond it the table starts afresh. Texts are laid out in equal chunks which all
-run at once from the start state. Chunk results are then composed in order: a chunk whose
-true entry state differs is rerun only until it meets the path already taken.
+run at once from the start state. Each chunk then gets a map from the states in which it may be
+entered to those in which it is left. A parallel prefix scan composes the maps, which gives the
+true entry states, and chunks entered in another state than the first run took run once more.
 """
 
 from __future__ import annotations
@@ -155,20 +156,61 @@ class TokenTransducer:
         for k in range(self.chunk):
             states, added[k] = self._step(states, steps[k])
             path[k] = states
-        entered = np.zeros(rows, np.int32)
+        entries = self._entries(steps, path)
+        chunks = np.flatnonzero(entries)
+        states = entries[chunks]
+        for k in range(self.chunk):
+            if not len(chunks):
+                break
+            states, added[k, chunks] = self._step(states, steps[k, chunks])
+            differs = states != path[k, chunks]
+            chunks, states = chunks[differs], states[differs]
+        return added.T.ravel()[:len(classes)]
+
+    def _exits(self, steps: np.ndarray, path: np.ndarray, chunks: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """The state in which each chunk is left when entered in the given one; `path` is that from the start state."""
+        left, running = path[-1, chunks], np.arange(len(chunks))
+        for k in range(self.chunk):
+            states, _ = self._step(states, steps[k, chunks[running]])
+            differs = states != path[k, chunks[running]]  # once met, the paths stay together
+            running, states = running[differs], states[differs]
+            if not len(running):
+                return left
+        left[running] = states
+        return left
+
+    def _entries(self, steps: np.ndarray, path: np.ndarray) -> np.ndarray:
+        """The state in which each chunk is entered."""
+        rows = steps.shape[1]
+        # Equal chunks, as in long runs of one character, share a map.
+        kinds: dict[bytes, int] = {}
+        kind = np.array([kinds.setdefault(chunk.tobytes(), len(kinds)) for chunk in steps.T])
+        example = np.unique(kind, return_index=True)[1]
+        before, after = np.divmod(np.unique(kind[:-1] * rows + kind[1:]), rows)
+        # All maps together: kind and entry state in one number, and the exit state.
+        keys = new = np.arange(len(kinds), dtype=np.int64) << 32
+        exits = left = path[-1, example].astype(np.int64)
         while True:
-            entries = np.concatenate([[0], path[-1, :-1]]).astype(np.int32)
-            wrong = np.flatnonzero(entries != entered)
-            if not len(wrong):
-                return added.T.ravel()[:len(classes)]
-            entered, states = entries, entries[wrong]
-            for k in range(self.chunk):
-                states, added[k, wrong] = self._step(states, steps[k, wrong])
-                differs = states != path[k, wrong]
-                wrong, states = wrong[differs], states[differs]
-                if not len(wrong):
-                    break
-                path[k, wrong] = states
+            first, last = np.searchsorted(before, new >> 32), np.searchsorted(before, new >> 32, "right")
+            count = last - first
+            follower = after[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)]
+            new = np.setdiff1d((follower << 32) + np.repeat(left, count), keys)
+            if not len(new):
+                break
+            left = self._exits(steps, path, example[new >> 32], (new & 0xFFFFFFFF).astype(np.int32)).astype(np.int64)
+            keys, exits = np.concatenate([keys, new]), np.concatenate([exits, left])
+            order = np.argsort(keys)
+            keys, exits = keys[order], exits[order]
+        # Each chunk's map by the places of the states among those in which it and the next one may be entered.
+        first = np.searchsorted(keys, np.arange(len(kinds) + 1) << 32)
+        place = np.arange(np.diff(first).max())
+        pair = np.minimum(first[kind[:-1], None] + place, first[kind[:-1] + 1, None] - 1)
+        maps = np.searchsorted(keys, (kind[1:, None] << 32) + exits[pair]) - first[kind[1:], None]
+        reach = 1
+        while reach < len(maps):  # each map then covers twice as many chunks
+            maps[reach:] = np.take_along_axis(maps[reach:], maps[:-reach], axis=1)
+            reach *= 2
+        return (keys[first[kind] + np.concatenate([[0], maps[:, 0]])] & 0xFFFFFFFF).astype(np.int32)
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of each text; an empty text has none."""
