@@ -90,7 +90,14 @@ ADVICE = re.compile(r"^\W*(?:END OF TERMS AND CONDITIONS|(?:Appendix: )?How to a
 COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\n(©]*(?:(?i:copyright\b|\(c\)|©)[^\n]*\b[0-9]{4}\b[^\n]*"
     r"|(?:(?i:copyright)[ \t]*(?:\([cC]\)|©)|©|Copyright[ \t]+(?!(?i:licen[sc]e|notice|holder|owner|law|act\b|treat|statement))"
-    r"[\p{Lu}\[{<])[^\n]{0,120})$")
+    r"[\p{Lu}\[{<])[^\n]*)$")
+
+# Where a text on one line is broken, so that a copyright notice has a line of its own: before the notice, before the
+# words that licences begin with, and between sentences.
+LINE_BREAK = (
+    r"(?<![ \t])[ \t]++(?=(?i:copyright[ \t]+(?:\(c\)|©|[0-9]{4}))|©[ \t]*[0-9]{4}|Permission (?:is hereby|to use)"
+    r"|Redistribution and use|This software is provided|This is free and unencumbered|Licensed under)"
+    r"|(?<=[\p{Ll}0-9)>][\p{Ll}0-9)>]\.)[ \t]++(?=\p{Lu})(?!(?i:all rights reserved))")
 
 
 def license_forms(name: str, text: str) -> set[str]:
@@ -117,10 +124,11 @@ def common_licenses() -> list[tuple[str, str]]:
 def normal_text(text: Column) -> Column:
     """A text in the form in which licences are compared.
 
-    Copyright lines go, with or without a year; then letters are lower-cased, each run of other
+    Copyright notices go, with or without a year, up to the end of their line or sentence or to where a
+    licence begins; then letters are lower-cased, each run of other
     characters than letters and digits becomes one space, and equivalent spellings become one.
     """
-    body = F.regexp_replace(text, COPYRIGHT_LINE, "")
+    body = F.regexp_replace(F.regexp_replace(text, LINE_BREAK, "\n"), COPYRIGHT_LINE, "")
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     # Few texts have any of these words, so most skip the replacements.
     some = "|".join(sorted(EQUIVALENT_WORDS, key=len, reverse=True))
