@@ -18,7 +18,11 @@ Columns = Callable[[list[bytes]], list[pa.Array]]
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows whose texts take about `size` bytes; one row at least."""
+    """Cut batches into runs of rows whose texts take about `size` bytes; one row at least.
+
+    At the end, Arrow's unused memory goes back to the system, as worker processes outlive their tasks.
+    """
+    batch = None
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -27,6 +31,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_
         starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(starts, starts[1:]):
             yield batch.slice(a, b - a)
+    del batch
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(batch: pa.RecordBatch, text: str) -> list[bytes]:
