@@ -73,7 +73,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more; cut the passages from the others."""
     found = find_benchmark_text(_set_apart(docs), spark.read.parquet(table_path(folder, "benchmark")))
-    clean = with_contamination(found).where(~F.col("contaminated")).withColumn("cut_", without_spans())
+    # Stored in between, so that a task needs the memory of one Python process at a time, not two.
+    clean = write_back(with_contamination(found).where(~F.col("contaminated")), "clean").withColumn("cut_", without_spans())
     return _with_text(clean.select("row_.*", "text", "cut_"), F.col("cut_")).select(*docs.columns)
 
 
