@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from sylva.llm.batches import LOWER_ASCII, remainder, text_bytes, text_slices
 from sylva.llm.exchange import in_blocks, parts_of, per_block, text_volume
 from sylva.llm.vocabulary import Counts, count_keys, look_up
+from sylva.llm.wordhash import SPLIT, hash_words, pieces
 from sylva.sources.tables import table_path
 
 CLASSES = 64
@@ -29,28 +30,33 @@ END = np.uint64(0)  # the end of a text: the only member of class 0
 BATCH = 8192  # tokens of one gradient step
 
 
-class _WordKeys(dict):
-    """A word's 64-bit key, whose last six bits are its class (1-63); kept up to a bound."""
+WORDS = bytes(SPLIT[b] for b in LOWER_ASCII)
+MARK = np.isin(np.arange(256), list(b".,;:!?"))
+# The class (1-63) of each ending: two bytes, then one, then none.
+ENDING_CLASS = np.array([1 + xxh64_intdigest(e) % 63 for e in (*(n.to_bytes(2) for n in range(1 << 16)), *(bytes([n]) for n in range(256)), b"")],
+                        np.uint64)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
-            self.clear()
-        ending = word.rstrip(b".,;:!?")[-2:]
-        key = self[word] = xxh64_intdigest(word) & ~63 | 1 + xxh64_intdigest(ending) % 63
-        return key
 
-
-KEYS = _WordKeys()
+def _classes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The class of each word by its last two bytes before any punctuation."""
+    letter = np.maximum.accumulate(np.where(MARK[text], 0, np.arange(len(text))))
+    last = letter[end - 1]  # before the start if there is only punctuation
+    final = text[last].astype(np.int64)
+    ending = np.where(last > start, text[last - 1] * np.int64(256) + final, np.where(last == start, final + (1 << 16), (1 << 16) + 256))
+    return ENDING_CLASS[ending]
 
 
 def token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all words of some texts, each text followed by END, and the number of tokens of each."""
-    keys, lengths = [], []
-    for text in texts:
-        keys += map(KEYS.__getitem__, text.translate(LOWER_ASCII).split())
-        keys.append(0)
-        lengths.append(len(keys))
-    return np.array(keys, np.uint64), np.diff(lengths, prepend=0)
+    """Keys of all words of some texts, each text followed by END, and the number of tokens of each.
+
+    A word's 64-bit key has its class in the last six bits.
+    """
+    keys, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for text, start, end, words in pieces(texts, WORDS):
+        found = hash_words(text, start, end) & ~np.uint64(63) | _classes(text, start, end)
+        keys.append(np.insert(found, np.cumsum(words), END))
+        lengths.append(words + 1)
+    return np.concatenate(keys), np.concatenate(lengths)
 
 
 def context_features(keys: np.ndarray) -> np.ndarray:

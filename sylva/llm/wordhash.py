@@ -1,12 +1,16 @@
-"""XXH64 of all words of many texts at once, without an object for each word."""
+"""XXH64 or CRC-32 of all words of many texts at once, without an object for each word."""
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 from xxhash import xxh64_intdigest
 
 P1, P2, P3, P4, P5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
 PIECE = 1 << 18  # bytes of text at a time, few enough for the processor's cache
+CRC_OF_BYTE = np.array([crc32(bytes([b])) for b in range(256)], np.uint32)
+CRC_OF_BYTE = CRC_OF_BYTE[np.arange(256) ^ 255] ^ np.uint32(0xFF000000)  # without the inversion at both ends
 SPLIT = bytes(32 if b in b" \t\n\v\f\r" else b for b in range(256))
 
 
@@ -14,7 +18,7 @@ def _turn(x: np.ndarray, bits: int) -> np.ndarray:
     return x << np.uint64(bits) | x >> np.uint64(64 - bits)
 
 
-def _hash(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+def _xxh64(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """XXH64 of the words of one length, under 32 bytes, that start at `at`."""
     found, done = np.full(len(at), P5 + np.uint64(length)), 0
     while length - done >= 8:
@@ -32,6 +36,13 @@ def _hash(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return found ^ found >> np.uint64(32)
 
 
+def _crc32(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    found = np.full(len(at), 0xFFFFFFFF, np.uint32)
+    for k in range(length):
+        found = CRC_OF_BYTE[(found ^ text[at + k]) & np.uint32(255)] ^ found >> np.uint32(8)
+    return ~found
+
+
 def word_bounds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each word of a text that begins and ends with a space and has no other white space."""
     space = text == 32
@@ -39,17 +50,18 @@ def word_bounds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def hash_words(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """XXH64 of each word, given by its bounds."""
+def hash_words(text: np.ndarray, start: np.ndarray, end: np.ndarray, crc: bool = False) -> np.ndarray:
+    """XXH64 of each word, given by its bounds, or its CRC-32."""
+    several, single = (_crc32, crc32) if crc else (_xxh64, xxh64_intdigest)
     length = np.minimum(end - start, 32).astype(np.uint8)
     order, found = np.argsort(length, kind="stable"), np.empty(len(start), np.uint64)
     bounds = np.searchsorted(length[order], np.arange(34))
     for size in range(1, 32):
         words = order[bounds[size]:bounds[size + 1]]
         if len(words):
-            found[words] = _hash(text, start[words], size)
+            found[words] = several(text, start[words], size)
     for word in order[bounds[32]:].tolist():
-        found[word] = xxh64_intdigest(text[start[word]:end[word]])
+        found[word] = single(text[start[word]:end[word]])
     return found
 
 
@@ -68,10 +80,10 @@ def pieces(texts: list[bytes], table: bytes = SPLIT):
             yield text, start, end, np.diff(np.searchsorted(start, np.cumsum(sizes[a:b])), prepend=0)
 
 
-def word_hashes(texts: list[bytes], table: bytes = SPLIT) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], table: bytes = SPLIT, crc: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, text by text, and the number of words of each text."""
     found, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for text, start, end, words in pieces(texts, table):
-        found.append(hash_words(text, start, end))
+        found.append(hash_words(text, start, end, crc))
         counts.append(words)
     return np.concatenate(found), np.concatenate(counts)
