@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sylva.llm.batches import text_bytes, text_slices
+from sylva.llm.wordhash import word_hashes as hash_texts
 from sylva.llm.wordids import load_word_ids
 from sylva.session import write_back
 from sylva.sources.tables import table_path
@@ -40,8 +41,9 @@ def _text_frequencies(batches):
     """The number of texts that have a word of each bucket."""
     found = np.zeros(BUCKETS, np.int64)
     for part in text_slices(batches, "text_"):
-        for text in text_bytes(part, "text_"):
-            found[word_hashes(text.split()) % BUCKETS] += 1  # once for all equal buckets
+        hashes, lengths = hash_texts(text_bytes(part, "text_"), crc=True)
+        for of_text in np.split((hashes % np.uint64(BUCKETS)).astype(np.int64), np.cumsum(lengths)[:-1]):
+            found[of_text] += 1  # once for all equal buckets
     buckets = np.flatnonzero(found)
     for a in range(0, len(buckets), 1 << 16):
         some = buckets[a:a + (1 << 16)]
@@ -58,17 +60,26 @@ def word_rarity(texts: DataFrame, total: int) -> np.ndarray:
     return table
 
 
-def signs(words: np.ndarray, weight: np.ndarray) -> tuple[int, int]:
-    """Two of the words, each drawn with a chance in proportion to its weight; equal words draw alike."""
+def signs(words: np.ndarray, weight: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int]]:
+    """Two words of each text, drawn with a chance in proportion to their weight; equal words draw alike.
+
+    `words` has those of all texts one after the other, `lengths` their numbers.
+    """
+    ends = np.cumsum(np.bincount(np.repeat(np.arange(len(lengths)), lengths)[weight > 0], minlength=len(lengths)))
     words, weight = words[weight > 0], weight[weight > 0]
-    if not len(words):
-        return 0, 0
     mixed = words * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
     wait = -np.log(((mixed >> np.uint64(11)).astype(np.float64) + 1) / (2 ** 53 + 1)) / weight
-    first = int(wait.argmin())
-    wait[first] = np.inf
-    return int(words[first]), int(words[wait.argmin()])
+    drawn = []
+    for of_text, waits in zip(np.split(words, ends[:-1]), np.split(wait, ends[:-1])):
+        if not len(waits):
+            drawn.append((0, 0))
+            continue
+        first = of_text[waits.argmin()]
+        others = np.where(of_text == first, np.inf, waits)
+        second = others.argmin()
+        drawn.append((int(first), int(of_text[second])))
+    return drawn
 
 
 def _with_signs(shared, names: list[str], batches):
@@ -76,11 +87,10 @@ def _with_signs(shared, names: list[str], batches):
     rarity = shared.value
     chance = np.random.default_rng(TaskContext.get().partitionId())
     for part in text_slices(batches, "text_"):
-        rows = []
-        for text in text_bytes(part, "text_"):
-            hashes = word_hashes(text.split())
-            terms = np.unique(hashes)
-            rows.append((*signs(terms.astype(np.uint64), rarity[terms % BUCKETS]), len(hashes), len(text)))
+        texts = text_bytes(part, "text_")
+        hashes, lengths = hash_texts(texts, crc=True)
+        drawn = signs(hashes, rarity[(hashes % np.uint64(BUCKETS)).astype(np.int64)], lengths)
+        rows = [(*s, n, len(text)) for s, n, text in zip(drawn, lengths.tolist(), texts)]
         yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(c, pa.int64()) for c in zip(*rows)),
                                           pa.array(chance.integers(0, 1 << 62, len(rows)))], names=names)
 

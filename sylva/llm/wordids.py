@@ -45,9 +45,15 @@ class WordIds(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        parts = LATIN_WORD.fullmatch(text) if self.by_letters else None
-        if not parts:
+        base = word.rstrip(b".,;:!?")
+        plain = self.by_letters and base.isalpha()  # ASCII letters, which need no other spelling
+        text = "" if plain else word.decode("utf-8", "replace")
+        parts = LATIN_WORD.fullmatch(text) if self.by_letters and not plain else None
+        if plain and len(base) == len(word) and word.islower():
+            ids = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
+        elif plain:
+            ids = self[base.lower()] + (self[word[len(base):]] if len(base) < len(word) else b"")
+        elif not parts:
             ids = self._whole(text)
         elif parts[2] or not text.islower():  # put together from the lower-case word and the marks
             ids = self[parts[1].lower().encode()] + (self[parts[2].encode()] if parts[2] else b"")
