@@ -12,6 +12,7 @@ a task's last few sequences are shorter than the window, at powers of two.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import partial
 from zlib import crc32
 
@@ -23,25 +24,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sylva.llm.batches import text_bytes, text_slices
-from sylva.llm.wordhash import word_hashes as hash_texts
+from sylva.llm.wordhash import word_hashes
 from sylva.llm.wordids import load_word_ids
 from sylva.session import write_back
 from sylva.sources.tables import table_path
 
 K1, B = 1.2, 0.75
 TASK_BYTES = 16 << 20  # of text that one task packs
+FIRST = 32  # neighbours that are sorted before all others
 BUCKETS = 1 << 21  # for words by hash, so that the table of their rarity has the same size for every corpus
 
 
-def word_hashes(split: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(crc32, split), np.uint32, len(split))
-
-
 def _text_frequencies(batches):
     """The number of texts that have a word of each bucket."""
     found = np.zeros(BUCKETS, np.int64)
     for part in text_slices(batches, "text_"):
-        hashes, lengths = hash_texts(text_bytes(part, "text_"), crc=True)
+        hashes, lengths = word_hashes(text_bytes(part, "text_"), crc=True)
         for of_text in np.split((hashes % np.uint64(BUCKETS)).astype(np.int64), np.cumsum(lengths)[:-1]):
             found[of_text] += 1  # once for all equal buckets
     buckets = np.flatnonzero(found)
@@ -88,7 +86,7 @@ def _with_signs(shared, names: list[str], batches):
     chance = np.random.default_rng(TaskContext.get().partitionId())
     for part in text_slices(batches, "text_"):
         texts = text_bytes(part, "text_")
-        hashes, lengths = hash_texts(texts, crc=True)
+        hashes, lengths = word_hashes(texts, crc=True)
         drawn = signs(hashes, rarity[(hashes % np.uint64(BUCKETS)).astype(np.int64)], lengths)
         rows = [(*s, n, len(text)) for s, n, text in zip(drawn, lengths.tolist(), texts)]
         yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(c, pa.int64()) for c in zip(*rows)),
@@ -121,17 +119,22 @@ class ShardIndex:
         bounds = np.searchsorted(owner, np.arange(len(distinct) + 1))
         self.terms = [term[a:b] for a, b in zip(bounds, bounds[1:])]
 
-    def neighbours(self, doc: int, used: np.ndarray) -> np.ndarray:
+    def neighbours(self, doc: int, used: np.ndarray) -> Iterator[int]:
         """Unused documents that share a query word with `doc`, best first; ties in shard order."""
         terms = self.terms[doc]
         if not len(terms):
-            return terms
+            return
         df = self.df[terms]
         at = np.arange(df.sum()) + np.repeat(self.first[terms] - np.cumsum(df) + df, df)
         score = np.bincount(self.doc[at], self.weight[at], len(used))
         score[used] = 0
         found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")]
+        score = score[found]
+        if len(found) > FIRST:  # mostly enough to fill a window, so that the others need no sorting
+            best = score >= np.partition(score, -FIRST)[-FIRST]
+            yield from found[best][np.argsort(-score[best], kind="stable")].tolist()
+            found, score = found[~best], score[~best]
+        yield from found[np.argsort(-score, kind="stable")].tolist()
 
 
 def reading_order(index: ShardIndex, tokens: list[int], window: int, filled: int) -> list[int]:
@@ -141,7 +144,7 @@ def reading_order(index: ShardIndex, tokens: list[int], window: int, filled: int
     while len(order) < len(tokens):
         near = index.neighbours(seed, used) if seed is not None else ()
         before = len(order)
-        for doc in map(int, near):
+        for doc in near:
             used[doc] = True
             order.append(doc)
             filled += tokens[doc]
@@ -174,16 +177,14 @@ def _pack(path: str, end_id: int, window: int, mean_length: float, shard_bytes:
         return pa.RecordBatch.from_arrays(out, names=names)
 
     for part in text_slices(batches, "text_", shard_bytes):
-        ids, terms, counts, lengths = [], [], [], []
-        for text in text_bytes(part, "text_"):
-            split = text.split()
-            ids.append(ids_of.encode(text, split) + end)
-            for column, found in zip((terms, counts), np.unique(word_hashes(split), return_counts=True)):
-                column.append(found)
-            lengths.append(len(split))
-        tokens, done, distinct = [len(i) // 4 for i in ids], [], np.array([len(t) for t in terms])
-        terms = np.concatenate(terms)
-        index = ShardIndex(terms, np.concatenate(counts), rarity[terms % BUCKETS], distinct, np.array(lengths), mean_length)
+        texts = text_bytes(part, "text_")
+        ids = [ids_of.encode(text, text.split()) + end for text in texts]
+        tokens, done = [len(i) // 4 for i in ids], []
+        hashes, lengths = word_hashes(texts, crc=True)
+        owner = np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
+        found, counts = np.unique(owner << np.uint64(32) | hashes, return_counts=True)
+        terms, distinct = found.astype(np.uint32), np.bincount((found >> np.uint64(32)).astype(np.int64), minlength=len(texts))
+        index = ShardIndex(terms, counts, rarity[terms % BUCKETS], distinct, lengths, mean_length)
         for doc in reading_order(index, tokens, window, filled):
             key, start = part.column(0).slice(doc, 1), 0
             while start < tokens[doc]:

@@ -11,6 +11,8 @@ P1, P2, P3, P4, P5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x1
 PIECE = 1 << 18  # bytes of text at a time, few enough for the processor's cache
 CRC_OF_BYTE = np.array([crc32(bytes([b])) for b in range(256)], np.uint32)
 CRC_OF_BYTE = CRC_OF_BYTE[np.arange(256) ^ 255] ^ np.uint32(0xFF000000)  # without the inversion at both ends
+PAIR = np.arange(1 << 16, dtype=np.uint32)  # two bytes, the first one in the low half
+CRC_OF_PAIR = CRC_OF_BYTE[CRC_OF_BYTE[PAIR & 255] & 255 ^ PAIR >> 8] ^ CRC_OF_BYTE[PAIR & 255] >> 8
 SPLIT = bytes(32 if b in b" \t\n\v\f\r" else b for b in range(256))
 
 
@@ -38,8 +40,12 @@ def _xxh64(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 
 def _crc32(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     found = np.full(len(at), 0xFFFFFFFF, np.uint32)
-    for k in range(length):
-        found = CRC_OF_BYTE[(found ^ text[at + k]) & np.uint32(255)] ^ found >> np.uint32(8)
+    if length > 1:
+        pairs = np.ndarray(len(text) - 1, "<u2", text, strides=(1,))
+        for k in range(0, length - 1, 2):
+            found = CRC_OF_PAIR[(found ^ pairs[at + k]) & np.uint32(0xFFFF)] ^ found >> np.uint32(16)
+    if length % 2:
+        found = CRC_OF_BYTE[(found ^ text[at + length - 1]) & np.uint32(255)] ^ found >> np.uint32(8)
     return ~found
 
 

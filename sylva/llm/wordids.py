@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import re
 from array import array
+from codecs import charmap_decode
 from functools import cache
 
-# A word of Latin letters with punctuation after it, which splits between the two.
-LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?*#%&$|]*)")
+LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+MARKS = b".,;:!?*#%&$|"  # split from the letters before them
 ENTRY_BYTES = 160  # of a word in the table, beside its letters and ids
 PROBES = ["Hello, WORLD it's 12.5%", " état  Größe! niño.\nşi ÆON x2 🎉 é İx ΣΑΣ", "don't <|endoftext|> a|b ...!! we'll", "日本 языки. ǅ"]
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else one from U+0100 on."""
+def _byte_letters() -> str:
+    """The letters that stand for the bytes in a byte-level vocabulary: itself if printable, else one from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = (b for b in range(256) if b not in printable)
-    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(rest)}
+    letters = {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(rest)}
+    return "".join(letters[b] for b in range(256))
 
 
 class WordIds(dict):
@@ -45,21 +47,20 @@ class WordIds(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        base = word.rstrip(b".,;:!?")
-        plain = self.by_letters and base.isalpha()  # ASCII letters, which need no other spelling
-        text = "" if plain else word.decode("utf-8", "replace")
-        parts = LATIN_WORD.fullmatch(text) if self.by_letters and not plain else None
-        if plain and len(base) == len(word) and word.islower():
-            ids = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
-        elif plain:
-            ids = self[base.lower()] + (self[word[len(base):]] if len(base) < len(word) else b"")
-        elif not parts:
-            ids = self._whole(text)
-        elif parts[2] or not text.islower():  # put together from the lower-case word and the marks
-            ids = self[parts[1].lower().encode()] + (self[parts[2].encode()] if parts[2] else b"")
+        base = word.rstrip(MARKS) if self.by_letters else b""
+        if base.isalpha():  # ASCII letters, which need no other spelling
+            lower, letters = base.lower(), None
+        elif base and LATIN_LETTERS.fullmatch(text := base.decode("utf-8", "replace")):
+            lower, letters = text.lower().encode(), self.letters
         else:
-            letters = word.decode("latin-1").translate(self.letters)
-            ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+            lower = None
+        if lower is None:
+            ids = self._whole(word.decode("utf-8", "replace"))
+        elif lower == word:
+            spelled = charmap_decode(word, "strict", letters)[0] if letters else word.decode()
+            ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        else:  # put together from the lower-case word and the marks
+            ids = self[lower] + (self[word[len(base):]] if len(base) < len(word) else b"")
         self.taken += ENTRY_BYTES + len(word) + len(ids)
         if self.taken > self.max_bytes:
             self.clear()
