@@ -11,6 +11,8 @@ from sylva.operators.items import duplicate_redirects, redirect_items
 from sylva.operators.merge import merge_statements
 from sylva.operators.statements import registry_article_statements
 from sylva.plans import runs
+from sylva.plans.sync import SyncRun, monthly_run
+from sylva.sources.tables import Tables
 from sylva.streaming.jobs import current_corpus, parse_fetches
 
 STMT = ("qid STRING, property STRING, value_type STRING, value STRING, lang STRING, "
@@ -82,3 +84,13 @@ def test_every_listed_treatment_has_either_items_or_a_reason(spark, data_dir):
 def test_second_run_on_the_next_snapshot_creates_nothing(spark, data_dir):
     edits = runs.next_snapshot_rerun(spark, os.path.join(data_dir, "sf0.001"))
     assert edits.filter(F.col("kind") == "create").isEmpty()
+
+
+def test_second_run_takes_over_what_documents_hold(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    first = monthly_run(spark, folder, status="sp. nov.")
+    tables = Tables(spark, folder, first.store_next_kb(str(tmp_path / "kb"), "first"))
+    second, separate = first.again(tables), SyncRun(tables, first.docs)
+    assert second.quads is first.quads and second.validation is first.validation and second.named_taxa is first.named_taxa
+    assert second.edit_rows.exceptAll(separate.edit_rows).isEmpty() and separate.edit_rows.exceptAll(second.edit_rows).isEmpty()
+    assert second.outcomes.exceptAll(separate.outcomes).isEmpty() and separate.outcomes.exceptAll(second.outcomes).isEmpty()
