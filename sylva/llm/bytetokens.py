@@ -1,51 +1,36 @@
-"""Token ids of whole texts from a byte-level vocabulary, put together from the ids of their words."""
+"""Token ids of whole texts from a byte-level vocabulary."""
 
 from __future__ import annotations
 
-import re
-from array import array
 from functools import cache
 
-from sylva.llm.wordids import _byte_letters
+import numpy as np
 
-# White space as the vocabulary's split rule knows it: it lacks the four ASCII separators that Python counts.
-SPACE = r"[^\S\x1c-\x1f]"
-WORD = re.compile(rf" ?[^\W_]+|{SPACE}*(?:\S|[\x1c-\x1f])+|{SPACE}+")
+from sylva.llm.wordtable import WordTable
 
 
-class ByteTokens(dict):
-    """Maps a word with the white space before it to its ids (32-bit), worked out when first met.
+class ByteTokens(WordTable):
+    """The word table of a byte-level vocabulary, in which case and the space before a word count.
 
-    The split rule of byte-level vocabularies always parts a text where white space begins, so words can
-    be encoded apart. Texts of any other tokenizer go to the library as a whole. The table starts
-    again when it has `max_words`.
+    Its split rule always parts a text before the last white space that precedes a word. Texts of any other
+    tokenizer go to the library as a whole. The table starts again when it has about `max_words`.
     """
 
     def __init__(self, path: str, max_words: int = 600_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        super().__init__(path, 200 * max_words)
+        self.first = self.having(lambda token: token.startswith(self.letters[32]))
         rule = str(self.tokenizer.pre_tokenizer)
         self.by_word = (self.tokenizer.normalizer is None and rule.startswith("ByteLevel(add_prefix_space=False")
                         and "use_regex=True" in rule)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.max_words:
-            self.clear()
-        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):  # not split further, so the merges are all it takes
-            ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = self[word] = array("I", ids).tobytes()
-        return found
+    def plain(self, word: str) -> bool:
+        return word[0] == " " and word[1:].isalpha()
+
+    def last_tokens(self, ids: np.ndarray) -> np.ndarray:
+        return np.append(self.first[ids[1:]], True)  # each word begins with its space
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word:
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return b"".join(map(self.__getitem__, WORD.findall(text)))
+        return self.encode_texts([text.encode()])[0].tobytes()
 
 
 @cache

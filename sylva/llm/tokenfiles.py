@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sylva.llm.batches import text_slices
+from sylva.llm.batches import text_bytes, text_slices
 from sylva.llm.bytetokens import load_byte_tokens
 from sylva.session import scratch_path, write_back
 from sylva.sources.tables import table_path
@@ -43,12 +43,13 @@ class WaveletMatrix:
         width = int(ids.max()).bit_length() if len(ids) else 0
         size = -(-len(ids) // (8 * STEP)) * STEP
         planes, counts = np.zeros((width, size), np.uint8), np.zeros((width, size // STEP + 1), np.uint64)
+        length, ids = len(ids), ids.astype(np.uint16 if width <= 16 else np.uint32)
         for k in range(width):
             ones = (ids >> (width - 1 - k)) & 1 == 1
             planes[k, :-(-len(ids) // 8)] = np.packbits(ones)
             counts[k, 1:] = np.cumsum(np.bitwise_count(planes[k]).reshape(-1, STEP).sum(axis=1))
-            ids = np.concatenate([ids[~ones], ids[ones]])
-        return cls(ids.size, planes, counts)
+            ids = np.concatenate([ids[np.flatnonzero(~ones)], ids[np.flatnonzero(ones)]])
+        return cls(length, planes, counts)
 
     def _ones(self, k: int, end: int) -> int:
         """How many of the first `end` bits of plane k are set."""
@@ -104,13 +105,13 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids, in order."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for k in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[k], count=self.length).view(bool)
             before = np.empty_like(ids)
-            before[~ones], before[ones] = ids[:self.zeros[k]], ids[self.zeros[k]:]
-            ids = before | (ones.astype(np.uint32) << (len(self.planes) - 1 - k))
-        return ids
+            before[np.flatnonzero(~ones)], before[np.flatnonzero(ones)] = ids[:self.zeros[k]], ids[self.zeros[k]:]
+            ids = before | (ones.astype(ids.dtype) << (len(self.planes) - 1 - k))
+        return ids.astype(np.uint32)
 
     def dump(self, documents: list[tuple]) -> bytes:
         """The file: a header with each document's id and number of tokens, then counts and planes."""
@@ -154,7 +155,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             .select(F.spark_partition_id().alias("part"), "doc_id", "text_"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = load_byte_tokens(tokenizer), np.uint32(end_id).tobytes()
+        tokens = load_byte_tokens(tokenizer)
         storage, root = _storage(folder)
         storage.create_dir(root, recursive=True)
         part, number, ids, documents = 0, 0, bytearray(), []
@@ -170,10 +171,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
         for batch in text_slices(batches, "text_"):
             part = batch.column(0)[0].as_py()
-            for doc_id, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                found = tokens.encode(text) + end
-                ids += found
-                documents.append((doc_id, len(found) // 4))
+            found, sizes = tokens.encode_texts(text_bytes(batch, "text_"), [end_id])
+            ends = np.cumsum(sizes).tolist()
+            for doc_id, size, end in zip(batch.column(1).to_pylist(), sizes.tolist(), ends):
+                ids += found[end - size:end].data
+                documents.append((doc_id, size))
                 if len(ids) >= 4 * FILE_TOKENS:
                     yield store()
                     number, ids, documents = number + 1, bytearray(), []

@@ -78,3 +78,21 @@ def test_document_checksums(spark, data_dir):
         ids = np.array(LIBRARY.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
         assert tuple(got[doc_id]) == (doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([" ", "  ", "\n", " a", "B!", "é,", "×.", "ė;", "don't", "5%", "\xa0", " 日本", " Öl", "x", "<|endoftext|>"]),
+                         max_size=6).map("".join), max_size=6))
+def test_many_texts_give_the_ids_of_each(texts):
+    ids, sizes = WORDS.encode_texts([t.encode() for t in texts], [2])
+    each = [LIBRARY.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert (ids.tolist(), sizes.tolist()) == ([i for e in each for i in e], [len(e) for e in each])
+
+
+def test_new_words_are_learned_together(monkeypatch):
+    table, learned = ByteTokens(PATH), []
+    monkeypatch.setattr(table, "learn", lambda words: (learned.append(len(words)), ByteTokens.learn(table, words)))
+    text = " ".join(f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst")
+    for _ in range(2):
+        table.encode(text)
+    assert learned == [100]
