@@ -40,7 +40,7 @@ def _text_frequencies(batches):
     found = np.zeros(BUCKETS, np.int64)
     for part in text_slices(batches, "text_"):
         hashes, lengths = word_hashes(text_bytes(part, "text_"), crc=True)
-        for of_text in np.split((hashes % np.uint64(BUCKETS)).astype(np.int64), np.cumsum(lengths)[:-1]):
+        for of_text in np.split((hashes & np.uint64(BUCKETS - 1)).astype(np.int64), np.cumsum(lengths)[:-1]):
             found[of_text] += 1  # once for all equal buckets
     buckets = np.flatnonzero(found)
     for a in range(0, len(buckets), 1 << 16):
@@ -87,7 +87,7 @@ def _with_signs(shared, names: list[str], batches):
     for part in text_slices(batches, "text_"):
         texts = text_bytes(part, "text_")
         hashes, lengths = word_hashes(texts, crc=True)
-        drawn = signs(hashes, rarity[(hashes % np.uint64(BUCKETS)).astype(np.int64)], lengths)
+        drawn = signs(hashes, rarity[(hashes & np.uint64(BUCKETS - 1)).astype(np.int64)], lengths)
         rows = [(*s, n, len(text)) for s, n, text in zip(drawn, lengths.tolist(), texts)]
         yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(c, pa.int64()) for c in zip(*rows)),
                                           pa.array(chance.integers(0, 1 << 62, len(rows)))], names=names)
@@ -165,7 +165,6 @@ def reading_order(index: ShardIndex, tokens: list[int], window: int, filled: int
 def _pack(path: str, end_id: int, window: int, mean_length: float, shard_bytes: int, shared, with_ids: bool,
           names: list[str], batches):
     ids_of, rarity = load_word_ids(path), shared.value
-    end = np.array([end_id], "<u4").tobytes()
     sequence, filled = TaskContext.get().partitionId() << 40, 0
     pieces: list[tuple] = []  # of the open sequence
 
@@ -178,8 +177,9 @@ def _pack(path: str, end_id: int, window: int, mean_length: float, shard_bytes:
 
     for part in text_slices(batches, "text_", shard_bytes):
         texts = text_bytes(part, "text_")
-        ids = [ids_of.encode(text, text.split()) + end for text in texts]
-        tokens, done = [len(i) // 4 for i in ids], []
+        ids, sizes = ids_of.encode_texts(texts, [end_id])
+        ids, first = ids.astype("<u4", copy=False).tobytes(), (np.cumsum(sizes) - sizes).tolist()
+        tokens, done = sizes.tolist(), []
         hashes, lengths = word_hashes(texts, crc=True)
         owner = np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
         found, counts = np.unique(owner << np.uint64(32) | hashes, return_counts=True)
@@ -189,7 +189,7 @@ def _pack(path: str, end_id: int, window: int, mean_length: float, shard_bytes:
             key, start = part.column(0).slice(doc, 1), 0
             while start < tokens[doc]:
                 length = min(tokens[doc] - start, window - filled)
-                piece = ids[doc][4 * start:4 * (start + length)]
+                piece = ids[4 * (first[doc] + start):4 * (first[doc] + start + length)]
                 pieces.append((key, piece, start, length, crc32(piece), tokens[doc], sequence, filled))
                 start, filled = start + length, filled + length
                 if filled == window:
@@ -197,7 +197,6 @@ def _pack(path: str, end_id: int, window: int, mean_length: float, shard_bytes:
                     pieces, sequence, filled = [], sequence + 1, 0
         if done:
             yield rows(done)
-    ids_of.clear()  # the worker process lives on and may need the memory
     if pieces:
         yield rows(_cut_to_powers(pieces, filled))
 

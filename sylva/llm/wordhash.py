@@ -13,6 +13,7 @@ CRC_OF_BYTE = np.array([crc32(bytes([b])) for b in range(256)], np.uint32)
 CRC_OF_BYTE = CRC_OF_BYTE[np.arange(256) ^ 255] ^ np.uint32(0xFF000000)  # without the inversion at both ends
 PAIR = np.arange(1 << 16, dtype=np.uint32)  # two bytes, the first one in the low half
 CRC_OF_PAIR = CRC_OF_BYTE[CRC_OF_BYTE[PAIR & 255] & 255 ^ PAIR >> 8] ^ CRC_OF_BYTE[PAIR & 255] >> 8
+CRC_OF_FIRST_PAIR = CRC_OF_PAIR[CRC_OF_PAIR & 0xFFFF] ^ CRC_OF_PAIR >> 16  # with two more bytes to come
 SPLIT = bytes(32 if b in b" \t\n\v\f\r" else b for b in range(256))
 
 
@@ -40,10 +41,14 @@ def _xxh64(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 
 def _crc32(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     found = np.full(len(at), 0xFFFFFFFF, np.uint32)
-    if length > 1:
+    if length > 3:
+        fours = np.ndarray(len(text) - 3, "<u4", text, strides=(1,))
+        for k in range(0, length - 3, 4):
+            found = found ^ fours[at + k]
+            found = CRC_OF_FIRST_PAIR[found & np.uint32(0xFFFF)] ^ CRC_OF_PAIR[found >> np.uint32(16)]
+    if length % 4 > 1:
         pairs = np.ndarray(len(text) - 1, "<u2", text, strides=(1,))
-        for k in range(0, length - 1, 2):
-            found = CRC_OF_PAIR[(found ^ pairs[at + k]) & np.uint32(0xFFFF)] ^ found >> np.uint32(16)
+        found = CRC_OF_PAIR[(found ^ pairs[at + length // 4 * 4]) & np.uint32(0xFFFF)] ^ found >> np.uint32(16)
     if length % 2:
         found = CRC_OF_BYTE[(found ^ text[at + length - 1]) & np.uint32(255)] ^ found >> np.uint32(8)
     return ~found

@@ -1,75 +1,57 @@
-"""Token ids of whole texts, put together from the ids of their words."""
+"""Token ids of whole texts from a vocabulary of lower-case words."""
 
 from __future__ import annotations
 
 import re
-from array import array
-from codecs import charmap_decode
 from functools import cache
 
-LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
-MARKS = b".,;:!?*#%&$|"  # split from the letters before them
-ENTRY_BYTES = 160  # of a word in the table, beside its letters and ids
-PROBES = ["Hello, WORLD it's 12.5%", " état  Größe! niño.\nşi ÆON x2 🎉 é İx ΣΑΣ", "don't <|endoftext|> a|b ...!! we'll", "日本 языки. ǅ"]
+import numpy as np
 
+from sylva.llm.wordtable import WordTable, byte_kinds
 
-def _byte_letters() -> str:
-    """The letters that stand for the bytes in a byte-level vocabulary: itself if printable, else one from U+0100 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = (b for b in range(256) if b not in printable)
-    letters = {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(rest)}
-    return "".join(letters[b] for b in range(256))
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+").fullmatch
+PROBES = ["Hello, WORLD it's 12.5%", " état  Größe! niño.\nşi ÆON x2 🎉 é İx ΣΑΣ", "don't <|endoftext|> a|b ...!! we'll", "日本 языки. ǅ"]
 
 
-class WordIds(dict):
-    """Maps a word's UTF-8 bytes to its token ids (32-bit), worked out when first met.
+class WordIds(WordTable):
+    """The word table of a tokenizer that ignores case and white space, as trial texts have to show.
 
-    Texts of a tokenizer that reads words apart are joined from them. When trial texts show that it
-    doesn't, `encode` gives each text to the library as a whole. The table starts again when it takes
-    about `max_bytes`.
+    When they don't, words go to the library one by one or, if that fails too, texts as a whole.
     """
 
+    plain = staticmethod(LATIN_WORD)
+
     def __init__(self, path: str, max_bytes: int = 96 << 20):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.max_bytes, self.taken = Tokenizer.from_file(path), max_bytes, 0
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
-        self.by_word = self.by_letters = True
-        for self.by_letters in (True, False):
+        super().__init__(path, max_bytes)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.last = self.having(lambda token: bool(suffix) and token.endswith(suffix))
+        for self.by_letters in (bool(suffix), False):
             self.clear()
-            self.by_word = all(b"".join(map(self.__getitem__, p.encode().split())) == self._whole(p) for p in PROBES)
+            self.by_word = all(self.encode_texts([p.encode()])[0].tobytes() == self._whole(p) for p in PROBES)
             if self.by_word:
                 break
+            self.kinds = byte_kinds(b"")
 
-    def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def spelling(self, words: list[bytes]) -> bytes:
+        return b"\n".join(words).replace(b" ", b"").decode().lower().encode()
 
-    def __missing__(self, word: bytes) -> bytes:
-        base = word.rstrip(MARKS) if self.by_letters else b""
-        if base.isalpha():  # ASCII letters, which need no other spelling
-            lower, letters = base.lower(), None
-        elif base and LATIN_LETTERS.fullmatch(text := base.decode("utf-8", "replace")):
-            lower, letters = text.lower().encode(), self.letters
-        else:
-            lower = None
-        if lower is None:
-            ids = self._whole(word.decode("utf-8", "replace"))
-        elif lower == word:
-            spelled = charmap_decode(word, "strict", letters)[0] if letters else word.decode()
-            ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
-        else:  # put together from the lower-case word and the marks
-            ids = self[lower] + (self[word[len(base):]] if len(base) < len(word) else b"")
-        self.taken += ENTRY_BYTES + len(word) + len(ids)
-        if self.taken > self.max_bytes:
-            self.clear()
-        self[word] = ids
-        return ids
+    def fold(self, data: bytes) -> bytes | np.ndarray:
+        """The texts with small letters for A-Z, except where an accent may follow: some go with small letters only."""
+        if not self.by_letters:
+            return data
+        text = np.frombuffer(data, np.uint8).copy()
+        capital = text - np.uint8(65) < 26
+        capital[:-1] &= text[1:] < 128
+        text[capital] += np.uint8(32)
+        folded = text.tobytes()
+        return folded if all(data.count(t) == folded.count(t) for t in self.added) else data
 
-    def clear(self) -> None:
-        super().clear()
-        self.taken = 0
+    def last_tokens(self, ids: np.ndarray) -> np.ndarray:
+        return self.last[ids]
+
+    def __missing__(self, word: bytes) -> bytes:
+        self.learn([word])
+        return self[word]
 
     def encode(self, text: bytes, words: list[bytes]) -> bytes:
         """The ids of a text, given with its words."""

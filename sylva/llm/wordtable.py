@@ -48,8 +48,10 @@ def cut_words(texts: list[bytes], kinds: bytes) -> tuple[bytes, np.ndarray, np.n
     cut[ends[sizes > 0] - 1] = False  # what follows there is another text
     cut[1:-1] |= (kind[:-1] == BREAK) & before_solid
     letter = kind == LETTER
-    # Latin letters of two bytes, from U+00C0 to U+023F without the signs for times and division
-    letter[1:] |= (raw[:-1] - np.uint8(0xC3) < 6) & ((raw[:-1] != 0xC3) | (raw[1:] & 0xDF != 0x97))
+    # Latin letters of two bytes, from U+00C0 to U+023F, without the signs for times and division and without
+    # U+0130, whose small letter ends with an accent that the mark would join
+    letter[1:] |= ((raw[:-1] - np.uint8(0xC3) < 6) & ((raw[:-1] != 0xC3) | (raw[1:] & 0xDF != 0x97))
+                   & ((raw[:-1] != 0xC4) | (raw[1:] != 0xB0)))
     cut[1:-1] |= letter[:-1] & (kind[1:] == MARK)
     cut[ends - sizes] = cut[-1] = True
     bounds = np.flatnonzero(cut)

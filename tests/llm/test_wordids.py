@@ -3,10 +3,15 @@
 import os
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sylva.llm.packing import ShardIndex
 from sylva.llm.wordids import WordIds
 
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+WORDS = WordIds(PATH, max_bytes=20_000)
+
 
 def test_ids_equal_the_library():
     ids = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -24,3 +29,28 @@ def test_neighbours_come_best_first_and_ties_in_order():
     used[[3, 40]] = True
     expected = sorted((d for d in range(n) if not used[d]), key=lambda d: (lengths[d], d))
     assert list(index.neighbours(3, used)) == expected
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([" ", "  ", "\n", " a", "B!", "É,", "×.", "ė;", "DON'T", "5%", "\xa0", " 日本", " Öl", "X", "H̱",
+                                          "<|endoftext|>", "<|ENDOFTEXT|>", "́", "İ", "Σ"]) | st.characters(codec="utf-8"),
+                         max_size=6).map("".join), max_size=6))
+def test_many_texts_give_the_ids_of_each(texts):
+    ids, sizes = WORDS.encode_texts([t.encode() for t in texts], [2])
+    each = [WORDS.tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert (ids.tolist(), sizes.tolist()) == ([i for e in each for i in e], [len(e) for e in each])
+
+
+def test_new_words_are_learned_together(monkeypatch):
+    table, learned = WordIds(PATH), []
+    table.clear()
+    monkeypatch.setattr(table, "learn", lambda words: (learned.append(len(words)), WordIds.learn(table, words)))
+    text = " ".join(f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst").encode()
+    for copy in (text, text.upper()):
+        table.encode_texts([b" " + copy])
+    assert learned == [100]
+
+
+def test_an_accent_joins_the_mark_after_it():
+    for text in ["İ.", "İİ, x", "aİ!"]:
+        assert WORDS.encode_texts([text.encode()])[0].tobytes() == WORDS._whole(text), text
