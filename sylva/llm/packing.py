@@ -137,6 +137,15 @@ class ShardIndex:
         yield from found[np.argsort(-score, kind="stable")].tolist()
 
 
+def index_texts(texts: list[bytes], rarity: np.ndarray, mean_length: float) -> ShardIndex:
+    """The index of one shard's texts; `rarity` has the inverse document frequency of each bucket of words."""
+    hashes, lengths = word_hashes(texts, crc=True)
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
+    found, counts = np.unique(owner << np.uint64(32) | hashes, return_counts=True)
+    terms, distinct = found.astype(np.uint32), np.bincount((found >> np.uint64(32)).astype(np.int64), minlength=len(texts))
+    return ShardIndex(terms, counts, rarity[terms % BUCKETS], distinct, lengths, mean_length)
+
+
 def reading_order(index: ShardIndex, tokens: list[int], window: int, filled: int) -> list[int]:
     """All documents of a shard in the order in which they fill windows; `filled`: tokens in the open one."""
     used, order, waiting = np.zeros(len(tokens), bool), [], iter(range(len(tokens)))
@@ -180,11 +189,7 @@ def _pack(path: str, end_id: int, window: int, mean_length: float, shard_bytes:
         ids, sizes = ids_of.encode_texts(texts, [end_id])
         ids, first = ids.astype("<u4", copy=False).tobytes(), (np.cumsum(sizes) - sizes).tolist()
         tokens, done = sizes.tolist(), []
-        hashes, lengths = word_hashes(texts, crc=True)
-        owner = np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
-        found, counts = np.unique(owner << np.uint64(32) | hashes, return_counts=True)
-        terms, distinct = found.astype(np.uint32), np.bincount((found >> np.uint64(32)).astype(np.int64), minlength=len(texts))
-        index = ShardIndex(terms, counts, rarity[terms % BUCKETS], distinct, lengths, mean_length)
+        index = index_texts(texts, rarity, mean_length)
         for doc in reading_order(index, tokens, window, filled):
             key, start = part.column(0).slice(doc, 1), 0
             while start < tokens[doc]:

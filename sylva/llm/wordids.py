@@ -21,7 +21,7 @@ class WordIds(WordTable):
 
     plain = staticmethod(LATIN_WORD)
 
-    def __init__(self, path: str, max_bytes: int = 96 << 20):
+    def __init__(self, path: str, max_bytes: int = 48 << 20):
         super().__init__(path, max_bytes)
         suffix = self.tokenizer.model.end_of_word_suffix
         self.last = self.having(lambda token: bool(suffix) and token.endswith(suffix))

@@ -13,6 +13,7 @@ import pyarrow as pa
 MARKS = b".,;:!?*#%&$|"  # split from the letters and digits before them
 ENTRY_BYTES = 160  # of a word in the table, beside its letters and ids
 WORDS = 1 << 20  # words of a text that are looked up together
+NEW_WORDS = 1 << 15  # that are worked out together, as the library takes much memory for each
 OTHER_SPACE, BREAK, SPACE, OTHER, LETTER, MARK = range(6)  # kinds of bytes; the first may begin white space beyond ASCII
 
 
@@ -148,8 +149,9 @@ class WordTable(dict):
         distinct, which = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
         if self.taken > self.max_bytes:
             self.clear()
-        if new := [*filterfalse(self.__contains__, distinct)]:
-            self.learn(new)
+        new = [*filterfalse(self.__contains__, distinct)]
+        for a in range(0, len(new), NEW_WORDS):
+            self.learn(new[a:a + NEW_WORDS])
         found = [*map(self.__getitem__, distinct)]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         shift, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]

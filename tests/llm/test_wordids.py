@@ -51,6 +51,16 @@ def test_new_words_are_learned_together(monkeypatch):
     assert learned == [100]
 
 
+def test_many_new_words_take_bounded_memory(monkeypatch):
+    table, learned = WordIds(PATH), []
+    monkeypatch.setattr(table, "learn", lambda words: (learned.append(len(words)), WordIds.learn(table, words)))
+    for first in range(0, 600_000, 100_000):  # made-up words, all different
+        words = "".join(f" {n}x" for n in range(first, first + 100_000)).encode()
+        table.encode_texts([words])
+        assert table.taken < 72 << 20
+    assert sum(learned) == 600_000 and max(learned) < 40_000
+
+
 def test_an_accent_joins_the_mark_after_it():
     for text in ["İ.", "İİ, x", "aİ!"]:
         assert WORDS.encode_texts([text.encode()])[0].tobytes() == WORDS._whole(text), text
