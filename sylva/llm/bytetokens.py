@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
@@ -29,6 +30,15 @@ class ByteTokens(WordTable):
     def last_tokens(self, ids: np.ndarray) -> np.ndarray:
         return np.append(self.first[ids[1:]], True)  # each word begins with its space
 
+    def encode_texts(self, texts: list[bytes], end: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """As in any table, but texts with an added token go to the library whole: white space before it isn't parted."""
+        whole = [any(token in t for token in self.added) for t in texts]
+        if not any(whole):
+            return super().encode_texts(texts, end)
+        each = [np.append(np.frombuffer(self._whole(t.decode("utf-8", "replace")), np.uint32), np.array(end, np.uint32)) if w
+                else WordTable.encode_texts(self, [t], end)[0] for t, w in zip(texts, whole)]
+        return np.concatenate(each), np.array([len(ids) for ids in each], np.int64)
+
     def encode(self, text: str) -> bytes:
         return self.encode_texts([text.encode()])[0].tobytes()
 

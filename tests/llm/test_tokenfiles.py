@@ -89,6 +89,11 @@ def test_many_texts_give_the_ids_of_each(texts):
     assert (ids.tolist(), sizes.tolist()) == ([i for e in each for i in e], [len(e) for e in each])
 
 
+def test_white_space_before_an_added_token_stays_together():
+    text = "\n\n<|endoftext|>"
+    assert np.frombuffer(WORDS.encode(text), "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+
+
 def test_new_words_are_learned_together(monkeypatch):
     table, learned = ByteTokens(PATH), []
     monkeypatch.setattr(table, "learn", lambda words: (learned.append(len(words)), ByteTokens.learn(table, words)))
